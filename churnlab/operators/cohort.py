@@ -103,8 +103,8 @@ def spread_method_flags(df: DataFrame) -> DataFrame:
 
 EXPIRY_COHORT_FEATURE_EXPORT_SQL = """
 WITH mem AS (
-  SELECT msno, arg_min(city, (registration_init_time, city, registered_via, bd, gender)) AS city,
-         arg_min(bd, (registration_init_time, city, registered_via, bd, gender)) AS bd,
+  SELECT msno, first(city ORDER BY registration_init_time, city) AS city,
+         first(bd ORDER BY registration_init_time, city, registered_via, bd) AS bd,
          min(registration_init_time) AS reg
   FROM members GROUP BY msno),
 pay AS (
@@ -138,8 +138,8 @@ FROM mem JOIN pay USING (msno) JOIN lg USING (msno),
 
 LEAK_FREE_FEATURE_EXPORT_SQL = """
 WITH mem AS (
-  SELECT msno, arg_min(city, (registration_init_time, city, registered_via, bd, gender)) AS city,
-         arg_min(bd, (registration_init_time, city, registered_via, bd, gender)) AS bd,
+  SELECT msno, first(city ORDER BY registration_init_time, city) AS city,
+         first(bd ORDER BY registration_init_time, city, registered_via, bd) AS bd,
          min(registration_init_time) AS reg
   FROM members GROUP BY msno),
 pay AS (

@@ -11,13 +11,15 @@ def _d(col: str) -> str:
     return _D.format(col)
 
 
-_ONE_MEMBER = """
+_MEMBER_ORDER = ("ORDER BY registration_init_time NULLS LAST, city NULLS LAST, "
+                 "registered_via NULLS LAST, bd NULLS LAST, gender NULLS LAST")
+
+_ONE_MEMBER = f"""
   SELECT msno,
-         arg_min(city, (registration_init_time, city, registered_via, bd, gender)) AS city,
-         arg_min(bd, (registration_init_time, city, registered_via, bd, gender)) AS bd,
-         arg_min(gender, (registration_init_time, city, registered_via, bd, gender)) AS gender,
-         arg_min(registered_via, (registration_init_time, city, registered_via, bd, gender))
-           AS registered_via,
+         first(city {_MEMBER_ORDER}) AS city,
+         first(bd {_MEMBER_ORDER}) AS bd,
+         first(gender {_MEMBER_ORDER}) AS gender,
+         first(registered_via {_MEMBER_ORDER}) AS registered_via,
          min(registration_init_time) AS registration_init_time,
          count(*) AS rows
   FROM members GROUP BY msno

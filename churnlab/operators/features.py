@@ -25,7 +25,9 @@ def one_member_row(members: DataFrame, with_count: bool = False) -> DataFrame:
     """One member row per ``msno``: the earliest registration, then the
     smallest city, channel, age and gender.  Exact copies and conflicting
     rows collapse deterministically in one map-side-combined aggregate."""
-    aggs = [F.min(F.struct(*_MEMBER_ORDER)).alias("m")]
+    # Nulls sort after values: a stated attribute wins over a missing one.
+    order = [x for c in _MEMBER_ORDER for x in (F.col(c).isNull().alias(f"{c}_null"), F.col(c))]
+    aggs = [F.min(F.struct(*order)).alias("m")]
     if with_count:
         aggs.append(F.count(F.lit(1)).alias("rows"))
     out = members.groupBy("msno").agg(*aggs)
