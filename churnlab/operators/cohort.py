@@ -177,3 +177,7 @@ SELECT mem.msno, mem.city, mem.bd,
          AS payment_method_flags
 FROM mem JOIN pay USING (msno) JOIN lg USING (msno)
 """
+
+RANDOM_SPLIT_ASSIGNMENT_SQL = f"""
+SELECT msno, split FROM ({EXPIRY_COHORT_FEATURE_EXPORT_SQL})
+"""
