@@ -70,3 +70,15 @@ new AS (SELECT DISTINCT {', '.join(c for c, _ in _LOG)} FROM r WHERE reason IS N
         EXCEPT SELECT * FROM user_logs)
 SELECT * FROM user_logs UNION ALL SELECT * FROM new
 """
+
+INCREMENTAL_LOG_FEATURES_SQL = f"""
+WITH {_parse('user_logs', _LOG)},
+f AS (SELECT {', '.join(c for c, _ in _LOG)} FROM r WHERE reason IS NULL),
+fresh AS (SELECT * FROM f WHERE NOT EXISTS (
+  SELECT 1 FROM user_logs u WHERE {' AND '.join(f'u.{c} = f.{c}' for c, _ in _LOG)})),
+a AS (SELECT * FROM user_logs UNION ALL SELECT * FROM fresh)
+SELECT msno, count(*) AS user_log_entries,
+       {', '.join(f'trunc(avg({m}))::INT AS avg_{m}' for m in ['num_25', 'num_50', 'num_75', 'num_985', 'num_100', 'num_unq'])},
+       {', '.join(f'sum({m})::BIGINT AS sum_{m}' for m in ['num_25', 'num_50', 'num_75', 'num_985', 'num_100', 'num_unq'])}
+FROM a GROUP BY msno
+"""
