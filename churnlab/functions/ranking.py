@@ -37,3 +37,32 @@ def exact_rank(df: DataFrame, draw: Column, tie: str, rank_col: str = "rank",
     ranked = (keyed.join(F.broadcast(offsets), [*partition, "_bucket"])
               .withColumn(rank_col, F.col("_offset") + F.row_number().over(inner)))
     return ranked.drop("_draw", "_bucket", "_offset")
+
+
+def running_totals_desc(df: DataFrame, order_col: str, cols: list[str], buckets: int = 1024,
+                        rel_error: float = 1e-3) -> DataFrame:
+    """Add running sums ``cum_<col>`` of ``cols`` over rows ordered by
+    ``order_col`` descending (inclusive of the row).
+
+    ``order_col`` must be distinct per row (aggregate first).  Approximate
+    quantiles of the order column cut it into ranges of similar size, so a
+    crowded region of values still spreads over many tasks; offsets come
+    from per-range totals, a frame bounded by ``buckets`` rows.
+    """
+    from pyspark.ml.feature import Bucketizer
+    probs = [i / buckets for i in range(1, buckets)]
+    cuts = sorted(set(v for v in df.approxQuantile(order_col, probs, rel_error) if v is not None))
+    splits = [float("-inf")] + cuts + [float("inf")]
+    if len(splits) < 3:
+        splits = [float("-inf"), 0.0, float("inf")]
+    b = Bucketizer(splits=splits, inputCol=order_col, outputCol="_bucket", handleInvalid="keep")
+    keyed = b.transform(df)
+    totals = keyed.groupBy("_bucket").agg(*[F.sum(c).alias(f"_t_{c}") for c in cols])
+    higher = Window.orderBy(F.desc("_bucket")).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_bucket", *[F.coalesce(F.sum(f"_t_{c}").over(higher), F.lit(0))
+                                         .alias(f"_o_{c}") for c in cols])
+    inner = (Window.partitionBy("_bucket").orderBy(F.desc(order_col))
+             .rowsBetween(Window.unboundedPreceding, 0))
+    out = keyed.join(F.broadcast(offsets), "_bucket")
+    out = out.withColumns({f"cum_{c}": F.col(f"_o_{c}") + F.sum(c).over(inner) for c in cols})
+    return out.drop("_bucket", *[f"_o_{c}" for c in cols])
