@@ -52,6 +52,27 @@ MERGED_CATEGORICAL = ["city", "gender", "registered_via", "payment_method_id_mos
                       "free_binary_has"]
 
 
+ROWS_PER_PARTITION = 200_000
+
+
+def right_sized(df: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
+    """Checkpoint a training table into the shared checkpoint folder with a
+    partition count that fits its size.
+
+    Iterative fits run one Spark job per optimiser step over every
+    partition, so a small table in many partitions pays scheduling overhead
+    on every step while a large one needs enough partitions to use the
+    cluster.  Checkpointing also cuts lineage, so a lost executor re-reads
+    the table instead of recomputing it.
+    """
+    saved = df.checkpoint()
+    n = saved.count()
+    parts = max(1, -(-n // rows_per_partition))
+    if parts < saved.rdd.getNumPartitions():
+        saved = saved.coalesce(parts)
+    return saved
+
+
 def encoder_stages(categorical: list[str], scaled: list[str], passthrough: list[str],
                    scale: bool = True) -> list:
     """Index and one-hot encode categoricals (levels learned on the fitting

@@ -32,7 +32,7 @@ def cohort_rows(spark: SparkSession, tables_dir: str, seed: int = DEFAULT_SEED)
     because every fit of a search reads it."""
     t = Tables(spark, tables_dir)
     rows = spread_method_flags(cohort_feature_rows(t.members, t.payments, t.logs, seed=seed))
-    return MD.prepare_cohort(rows).checkpoint()
+    return MD.right_sized(MD.prepare_cohort(rows))
 
 
 def train_cohort_model(spark: SparkSession, tables_dir: str, c: float = DEFAULT_C,
@@ -132,7 +132,7 @@ def merged_split(spark: SparkSession, tables_dir: str, seed: int = DEFAULT_SEED)
     split = user_holdout_split(t.labels, t.members, seed).select("msno", "split")
     merged = merged_training_table(t.labels, t.members, t.logs, t.payments).join(split, "msno")
     numeric = MD.merged_numeric(merged)
-    return MD.prepare_inputs(merged, MD.MERGED_CATEGORICAL, numeric).checkpoint(), \
+    return MD.right_sized(MD.prepare_inputs(merged, MD.MERGED_CATEGORICAL, numeric)), \
         MD.MERGED_CATEGORICAL, numeric
 
 
@@ -202,7 +202,7 @@ def feature_set_comparison(spark: SparkSession, tables_dir: str, seed: int = DEF
         table = table.join(split, "msno")
         cat = [x for x in MD.MERGED_CATEGORICAL if x in table.columns]
         num = [x for x in MD.merged_numeric(table)]
-        rows = MD.prepare_inputs(table, cat, num).checkpoint()
+        rows = MD.right_sized(MD.prepare_inputs(table, cat, num))
         train = rows.filter(F.col("split") == "train")
         model = MD.fit_merged(train, cat, num, c)
         for part in ("val", "test"):
@@ -220,7 +220,7 @@ def forest_random_search(spark: SparkSession, tables_dir: str, trials: int = 10,
     class on unscaled training rows; the best is refitted and saved."""
     from pyspark.ml import Pipeline
     rows, cat, num = merged_split(spark, tables_dir, seed)
-    train = MD.assign_folds(rows.filter(F.col("split") == "train"), 2, seed).checkpoint()
+    train = MD.right_sized(MD.assign_folds(rows.filter(F.col("split") == "train"), 2, seed))
     draws = MD.random_forest_trials(trials, seed)
 
     def pipeline(params):
@@ -255,7 +255,7 @@ def member_glm_inference(spark: SparkSession, tables_dir: str, seed: int = DEFAU
     enc = encoded_member_features(assignment, t.members)
     train_labels = assignment.filter(F.col("split") == "train").select("msno", "is_churn")
     kept = undersampled_user_set(train_labels, 1.0, seed)
-    data = enc.join(kept, "msno").checkpoint()
+    data = MD.right_sized(enc.join(kept, "msno"))
     cols = [c for c in enc.columns if c not in ("msno", "split")]
     table, report = MD.glm_inference(data, cols)
     log.warning("member GLM: deviance %.4f, null deviance %.4f, AIC %.4f, aliased %s",
@@ -274,7 +274,8 @@ def sequence_churn_classifier(spark: SparkSession, tables_dir: str, seed: int =
     monthly = monthly_payment_sequences(t.payments, t.members)
     enc = encoded_member_features(assignment, t.members)
     flat = MD.flatten_sequences(weekly, enc, monthly).join(
-        assignment.select("msno", "is_churn"), "msno").checkpoint()
+        assignment.select("msno", "is_churn"), "msno")
+    flat = MD.right_sized(flat)
     n_inputs = len(flat.select("features").first()[0])
     model = MD.sequence_classifier(n_inputs, seed).fit(flat.filter(F.col("split") == "train"))
     for part in ("val", "test"):
