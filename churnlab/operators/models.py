@@ -157,24 +157,54 @@ def fit_cohort_model(train: DataFrame, c: float, tol: float, seed: int) -> Pipel
     return cohort_pipeline(c, n, tol).fit(balanced)
 
 
-def cross_validated_f1(train: DataFrame, c: float, tol: float, seed: int, k: int = 3,
-                       fit=None) -> list[tuple[int, float, int]]:
-    """k folds by user within each class; each fold's model is fitted on
-    the other folds after resampling them, and scored on the held-out fold
-    as it is.  Returns (fold, f1, held-out rows) per fold."""
-    fit = fit or (lambda rows: fit_cohort_model(rows, c, tol, seed))
+def cohort_encoder() -> Pipeline:
+    return Pipeline(stages=encoder_stages(COHORT_CATEGORICAL, COHORT_SCALED, COHORT_PASSTHROUGH))
+
+
+def prepare_folds(train: DataFrame, seed: int, k: int = 3, encoder=cohort_encoder,
+                  resample: bool = True) -> list[tuple[int, DataFrame, DataFrame, int]]:
+    """Per fold: the other folds resampled and encoded (encoders and
+    scalers fitted on them only) and the held-out fold encoded as it is.
+
+    None of this depends on the model's hyperparameters, so a search
+    prepares the folds once and only fits the classifier per trial.  Each
+    prepared table is checkpointed at a size-appropriate partition count.
+    """
     folded = assign_folds(train, k, seed)
 
     def one(fold: int):
-        model = fit(folded.filter(F.col("fold") != fold).drop("fold"))
-        held = folded.filter(F.col("fold") == fold)
-        scored = churn_probability(model.transform(held))
-        m = f1_of(scored)
-        return fold, float(m["f1"]), int(m["tp"] + m["fp"] + m["fn"] + m["tn"])
+        rest = folded.filter(F.col("fold") != fold).drop("fold")
+        rest = oversample_minority(rest, seed) if resample else rest
+        enc = encoder().fit(rest)
+        tr = right_sized(enc.transform(rest).select("features", "is_churn"))
+        held = right_sized(enc.transform(folded.filter(F.col("fold") == fold))
+                           .select("msno", "features", "is_churn"))
+        return fold, tr, held, tr.count()
     with ThreadPoolExecutor(max_workers=k) as pool:
         return list(pool.map(one, range(1, k + 1)))
 
 
+def fold_scores(prepared, make_classifier) -> list[tuple[int, float, int]]:
+    """(fold, churn-class F1, held-out rows) of a classifier built by
+    ``make_classifier(n_train)`` on each prepared fold."""
+    def one(item):
+        fold, tr, held, n = item
+        model = make_classifier(n).fit(tr)
+        m = f1_of(churn_probability(model.transform(held)))
+        return fold, float(m["f1"]), int(m["tp"] + m["fp"] + m["fn"] + m["tn"])
+    with ThreadPoolExecutor(max_workers=len(prepared)) as pool:
+        return list(pool.map(one, prepared))
+
+
+def cross_validated_f1(train: DataFrame, c: float, tol: float, seed: int, k: int = 3,
+                       prepared=None) -> list[tuple[int, float, int]]:
+    """k folds by user within each class; each fold's model is fitted on
+    the other folds after resampling them, and scored on the held-out fold
+    as it is.  Returns (fold, f1, held-out rows) per fold."""
+    prepared = prepared or prepare_folds(train, seed, k)
+    return fold_scores(prepared, lambda n: logistic(c, n, tol))
+
+
 def cv_frame(spark, folds: list[tuple[int, float, int]]) -> DataFrame:
     """Fold rows plus the mean row (fold 0, total held-out rows)."""
     rows = [(f, f1, n) for f, f1, n in folds]

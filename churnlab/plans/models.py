@@ -107,11 +107,13 @@ def logistic_hyperparameter_search(spark: SparkSession, tables_dir: str, trials:
     train = rows.filter(F.col("split") == "train")
     draws = MD.random_logistic_trials(trials, seed)
 
+    prepared = MD.prepare_folds(train, seed)
+
     def run(trial):
         t, c, tol = trial
-        folds = MD.cross_validated_f1(train, c, tol, seed)
+        folds = MD.cross_validated_f1(train, c, tol, seed, prepared=prepared)
         return t, c, tol, sum(f for _, f, _ in folds) / len(folds)
-    with ThreadPoolExecutor(max_workers=3) as pool:
+    with ThreadPoolExecutor(max_workers=4) as pool:
         results = list(pool.map(run, draws))
     best = max(results, key=lambda r: (r[3], -r[0]))
     model = MD.fit_cohort_model(train, best[1], best[2], seed)
@@ -140,20 +142,33 @@ SWEEP = [("l2", c) for c in (0.1, 1.0, 10.0, 100.0, 1000.0)] + \
         [("l1", c) for c in (0.1, 1.0, 10.0, 100.0)]
 
 
+_SWEEPS: dict = {}
+
+
 def _sweep(spark: SparkSession, tables_dir: str, seed: int) -> tuple:
+    """Fit every (penalty, C) on the encoded training split and score the
+    validation split; encoders are fitted once on train."""
+    key = (tables_dir, seed)
+    if key in _SWEEPS:
+        return _SWEEPS[key]
+    from pyspark.ml import Pipeline
     rows, cat, num = merged_split(spark, tables_dir, seed)
     train = rows.filter(F.col("split") == "train")
-    val = rows.filter(F.col("split") == "val")
-    n = train.count()
+    enc = Pipeline(stages=MD.encoder_stages(cat, num, [])).fit(train)
+    tr = MD.right_sized(enc.transform(train).select("features", "is_churn"))
+    val = MD.right_sized(enc.transform(rows.filter(F.col("split") == "val"))
+                         .select("msno", "features", "is_churn"))
+    n = tr.count()
 
     def run(item):
         penalty, c = item
-        model = MD.fit_merged(train, cat, num, c, 7e-4, penalty, 1500, n)
+        model = MD.logistic(c, n, 7e-4, penalty, 1500).fit(tr)
         m = MD.f1_of(MD.churn_probability(model.transform(val)))
         return penalty, c, float(m["f1"]), float(m["precision"]), float(m["recall"])
-    with ThreadPoolExecutor(max_workers=3) as pool:
+    with ThreadPoolExecutor(max_workers=4) as pool:
         results = list(pool.map(run, SWEEP))
-    return results, rows, cat, num, n
+    _SWEEPS[key] = (results, rows, cat, num, n)
+    return _SWEEPS[key]
 
 
 def lr_validation_sweep(spark: SparkSession, tables_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -220,21 +235,20 @@ def forest_random_search(spark: SparkSession, tables_dir: str, trials: int = 10,
     class on unscaled training rows; the best is refitted and saved."""
     from pyspark.ml import Pipeline
     rows, cat, num = merged_split(spark, tables_dir, seed)
-    train = MD.right_sized(MD.assign_folds(rows.filter(F.col("split") == "train"), 2, seed))
+    train = rows.filter(F.col("split") == "train")
     draws = MD.random_forest_trials(trials, seed)
 
     def pipeline(params):
         return Pipeline(stages=MD.encoder_stages(cat, num, [], scale=False)
                         + [MD.forest(params, seed)])
+    prepared = MD.prepare_folds(
+        train, seed, 2, encoder=lambda: Pipeline(stages=MD.encoder_stages(cat, num, [], scale=False)),
+        resample=False)
 
     def run(params):
-        f1s = []
-        for fold in (1, 2):
-            model = pipeline(params).fit(train.filter(F.col("fold") != fold))
-            scored = MD.churn_probability(model.transform(train.filter(F.col("fold") == fold)))
-            f1s.append(float(MD.f1_of(scored)["f1"]))
-        return params, sum(f1s) / 2
-    with ThreadPoolExecutor(max_workers=3) as pool:
+        folds = MD.fold_scores(prepared, lambda n: MD.forest(params, seed))
+        return params, sum(f for _, f, _ in folds) / len(folds)
+    with ThreadPoolExecutor(max_workers=4) as pool:
         results = list(pool.map(run, draws))
     best = max(results, key=lambda r: (r[1], -r[0]["trial"]))[0]
     path = model_dir or scratch_dir(spark, "forest-best")
