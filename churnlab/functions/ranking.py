@@ -16,6 +16,17 @@ from pyspark.sql import functions as F
 DEFAULT_BUCKETS = 4096
 
 
+def _offsets_frame(spark, rows, key: str, count: str, out: str, ascending: bool):
+    """Exclusive running totals of at most ``buckets`` per-bucket counts,
+    computed on the driver and returned as a small frame to broadcast."""
+    ordered = sorted(((r[key], r[count]) for r in rows), reverse=not ascending)
+    total, data = 0, []
+    for k, n in ordered:
+        data.append((k, total))
+        total += n
+    return spark.createDataFrame(data, f"{key} int, {out} long")
+
+
 def exact_rank(df: DataFrame, draw: Column, tie: str, rank_col: str = "rank",
                partition: list[str] | None = None, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Add ``rank_col``: the 1-based position of each row ordered by
@@ -28,11 +39,15 @@ def exact_rank(df: DataFrame, draw: Column, tie: str, rank_col: str = "rank",
     b = F.least(F.floor(draw * buckets).cast("int"), F.lit(buckets - 1))
     keyed = df.withColumns({"_draw": draw, "_bucket": b})
     counts = keyed.groupBy(*partition, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    # Bounded by (number of partition groups) x buckets rows.
-    w = (Window.partitionBy(*partition).orderBy("_bucket")
-         .rowsBetween(Window.unboundedPreceding, -1))
-    offsets = counts.select(*partition, "_bucket",
-                            F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_offset"))
+    if partition:
+        # Bounded by (number of partition groups) x buckets rows.
+        w = (Window.partitionBy(*partition).orderBy("_bucket")
+             .rowsBetween(Window.unboundedPreceding, -1))
+        offsets = counts.select(*partition, "_bucket",
+                                F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_offset"))
+    else:
+        offsets = _offsets_frame(df.sparkSession, counts.collect(), "_bucket", "_n", "_offset",
+                                 ascending=True)
     inner = Window.partitionBy(*partition, "_bucket").orderBy("_draw", tie)
     ranked = (keyed.join(F.broadcast(offsets), [*partition, "_bucket"])
               .withColumn(rank_col, F.col("_offset") + F.row_number().over(inner)))
@@ -57,10 +72,17 @@ def running_totals_desc(df: DataFrame, order_col: str, cols: list[str], buckets:
         splits = [float("-inf"), 0.0, float("inf")]
     b = Bucketizer(splits=splits, inputCol=order_col, outputCol="_bucket", handleInvalid="keep")
     keyed = b.transform(df)
-    totals = keyed.groupBy("_bucket").agg(*[F.sum(c).alias(f"_t_{c}") for c in cols])
-    higher = Window.orderBy(F.desc("_bucket")).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select("_bucket", *[F.coalesce(F.sum(f"_t_{c}").over(higher), F.lit(0))
-                                         .alias(f"_o_{c}") for c in cols])
+    totals = keyed.groupBy("_bucket").agg(*[F.sum(c).alias(f"_t_{c}") for c in cols]).collect()
+    # At most ``buckets`` rows: offsets are summed on the driver.
+    ordered = sorted(totals, key=lambda r: -r["_bucket"])
+    running = {c: 0 for c in cols}
+    data = []
+    for r in ordered:
+        data.append((float(r["_bucket"]), *[running[c] for c in cols]))
+        for c in cols:
+            running[c] += r[f"_t_{c}"] or 0
+    offsets = df.sparkSession.createDataFrame(
+        data, "_bucket double, " + ", ".join(f"_o_{c} long" for c in cols))
     inner = (Window.partitionBy("_bucket").orderBy(F.desc(order_col))
              .rowsBetween(Window.unboundedPreceding, 0))
     out = keyed.join(F.broadcast(offsets), "_bucket")

@@ -57,3 +57,8 @@ def weekly_class_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def play_count_long_form(spark: SparkSession, tables_dir: str) -> DataFrame:
     return SQ.play_count_long_form(Tables(spark, tables_dir).logs)
+
+
+def user_week_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return SQ.user_week_matrix(t.logs, t.members)

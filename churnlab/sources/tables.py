@@ -73,3 +73,38 @@ def log_observation(name: str, observation: Observation) -> dict:
 def load(spark: SparkSession, base_dir: str, *names: str) -> list[DataFrame]:
     """Scan several tables at once (no validation beyond the schema)."""
     return [read_table(spark, base_dir, n) for n in names]
+
+
+def read_csv(spark: SparkSession, path: str, name: str, header: bool = True) -> DataFrame:
+    """A CSV export of table ``name`` typed by its declared schema.
+
+    Fields are read as text (no inference) and cast with ``try_cast`` so a
+    bad value becomes null instead of failing the job.  A leading unnamed
+    index column, as dataframe libraries write it, is dropped.
+    """
+    schema = schemas.TABLES[name]
+    raw = spark.read.option("header", str(header).lower()).csv(path)
+    cols = raw.columns
+    if len(cols) == len(schema.fields) + 1:
+        raw = raw.drop(cols[0])
+    raw = raw.toDF(*[f.name for f in schema.fields])
+    return raw.select(*[F.trim(F.col(f.name)).try_cast(f.dataType).alias(f.name)
+                        for f in schema.fields])
+
+
+def head(df: DataFrame, n: int, *order: str) -> DataFrame:
+    """The first ``n`` rows in a stated order (repeatable, unlike a bare limit)."""
+    return df.orderBy(*order).limit(n)
+
+
+def sql_source(spark: SparkSession, base_dir: str, text: str, **params) -> DataFrame:
+    """Run parameterised SQL over the tables below ``base_dir``.
+
+    Each table is registered as a temporary view under its name; values are
+    bound as named parameters (``:cutoff``) and table names can be chosen
+    with ``IDENTIFIER(:table)``, so nothing is formatted into the text.
+    """
+    for name in schemas.TABLES:
+        if os.path.exists(table_path(base_dir, name)) or "://" in base_dir:
+            read_table(spark, base_dir, name).createOrReplaceTempView(name)
+    return spark.sql(text, args=params)
