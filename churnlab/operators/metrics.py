@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnlab.functions.ranking import running_totals_desc
+from churnlab.session import materialize
 
 EPS = 1e-15
 
@@ -70,10 +71,10 @@ def roc_curve(scored: DataFrame, label: str = "is_churn", prob: str = "probabili
     each trapezoid is built from a point and its own counts (the previous
     point is the running total minus them) and the AUC is one sum.
     """
-    counts = (scored.filter(F.col(prob).isNotNull())
-              .groupBy(F.col(prob).alias("threshold"))
-              .agg(F.count_if(F.col(label) == 1).alias("pos"),
-                   F.count_if(F.col(label) == 0).alias("neg")))
+    counts = materialize(scored.filter(F.col(prob).isNotNull())
+                         .groupBy(F.col(prob).alias("threshold"))
+                         .agg(F.count_if(F.col(label) == 1).alias("pos"),
+                              F.count_if(F.col(label) == 0).alias("neg")))
     cum = running_totals_desc(counts, "threshold", ["pos", "neg"])
     totals = counts.agg(F.sum("pos").alias("P"), F.sum("neg").alias("N")).first()
     P, N = totals["P"] or 0, totals["N"] or 0

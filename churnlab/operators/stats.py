@@ -20,6 +20,7 @@ from churnlab.functions.dates import ymd_to_date
 from churnlab.functions.quantiles import QUARTILES, box_stats, quantiles_from_counts
 from churnlab.operators.features import clean_gender, one_member_row
 from churnlab.schemas import LOG_MEASURES
+from churnlab.session import materialize
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -345,7 +346,7 @@ def correlated_feature_pairs(df: DataFrame, threshold: float = 0.8,
     """
     feats = sorted(f.name for f in df.schema.fields
                    if isinstance(f.dataType, NumericType) and f.name not in exclude)
-    data = df.select(*[F.col(c).cast("double").alias(c) for c in feats])
+    data = materialize(df.select(*[F.col(c).cast("double").alias(c) for c in feats]))
     means = data.agg(*[F.avg(c).alias(c) for c in feats]).first()
     shifts = [float(means[c]) if means[c] is not None else 0.0 for c in feats]
     schema = "i int, j int, n double, sa double, sb double, saa double, sbb double, sab double"
@@ -491,8 +492,9 @@ def approx_daily_active_users(logs: DataFrame, rsd: float = 0.01,
     sketch's ~1% standard error.
     """
     day = ymd_to_date(F.col("date")).alias("day")
-    est = logs.groupBy(day).agg(F.approx_count_distinct("msno", rsd).alias("est"),
-                                F.count(F.lit(1)).alias("rows"))
+    # One row per calendar day, read twice below.
+    est = materialize(logs.groupBy(day).agg(F.approx_count_distinct("msno", rsd).alias("est"),
+                                            F.count(F.lit(1)).alias("rows")))
     small = est.filter(F.col("est") < exact_below).select("day")
     # At most one row per calendar day.
     exact = (logs.withColumn("day", day).join(F.broadcast(small), "day", "left_semi")

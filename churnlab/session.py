@@ -64,3 +64,14 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
 def set_timezone_utc(spark: SparkSession) -> None:
     """Dates are calendar days; keep the session in UTC so they never shift."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def materialize(df):
+    """Write ``df`` once into the shared checkpoint folder and read it back.
+
+    Used where a job runs several actions over the same intermediate (fitted
+    statistics first, then the main pass): the intermediate is computed once
+    instead of once per action, and its lineage is cut so a lost executor
+    re-reads it rather than recomputing it from the raw tables.
+    """
+    return df.checkpoint(eager=True)
