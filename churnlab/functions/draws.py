@@ -22,6 +22,6 @@ def uniform(key: Column, seed: int) -> Column:
 
 
 def uniform_sql(key_sql: str, seed: int) -> str:
-    """The same draw as DuckDB SQL text, for reference queries."""
+    """The same draw as DuckDB SQL text, for the result SQL of sampled queries."""
     return (f"(('0x' || substr(md5('{seed}:' || CAST({key_sql} AS VARCHAR)), 1, 8))::UBIGINT"
             f" / {_SCALE})")

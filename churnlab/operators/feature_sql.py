@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the feature tables, over the tables as views.
+"""Result SQL (DuckDB) for the feature tables, over the tables as views.
 
 Each statement says in plain SQL what the matching operator in
 :mod:`churnlab.operators.features` returns; the tests compare the two.

@@ -324,7 +324,7 @@ def members_without_logs_table(labels: DataFrame, members: DataFrame, payments:
                       ymd_to_date(first["transaction_date"]))).cast("long").alias("membership_days"),
         F.count(F.lit(1)).alias("payment_rows"))
     return (labels.select("msno", "is_churn")
-            .join(logs.select("msno"), "msno", "left_anti")
+            .join(logs.select("msno").distinct(), "msno", "left_anti")
             .join(mem, "msno").join(pay, "msno")
             .select("msno", "is_churn", "city", "bd", "gender", "registered_via",
                     "register_days", "membership_days", "payment_rows"))

@@ -146,7 +146,7 @@ def established_member_extract(labels: DataFrame, members: DataFrame, logs: Data
         "num_unq", "total_secs", "is_churn")
 
 
-# Reference SQL (DuckDB) for the label queries, over the tables as views.
+# Result SQL (DuckDB) for the label queries, over the tables as views.
 CALENDAR_CHURN_LABELS_SQL = """
 SELECT msno,
        CASE WHEN bool_or(is_cancel = 0 AND transaction_date BETWEEN 20170201 AND 20170331

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the metric queries over the stand-in scores."""
+"""Result SQL (DuckDB) for the metric queries over the stand-in scores."""
 
 from churnlab.operators.cohort import EXPIRY_COHORT_FEATURE_EXPORT_SQL
 

@@ -152,7 +152,7 @@ def prepare_cohort(rows: DataFrame) -> DataFrame:
 def fit_cohort_model(train: DataFrame, c: float, tol: float, seed: int) -> PipelineModel:
     """Rebalance the training rows (class 1 replaced by round(n0 / 3)
     draws) and fit the cohort pipeline."""
-    balanced = oversample_minority(train, seed)
+    balanced = right_sized(oversample_minority(train, seed))
     n = balanced.count()
     return cohort_pipeline(c, n, tol).fit(balanced)
 
@@ -174,7 +174,7 @@ def prepare_folds(train: DataFrame, seed: int, k: int = 3, encoder=cohort_encode
 
     def one(fold: int):
         rest = folded.filter(F.col("fold") != fold).drop("fold")
-        rest = oversample_minority(rest, seed) if resample else rest
+        rest = right_sized(oversample_minority(rest, seed) if resample else rest)
         enc = encoder().fit(rest)
         tr = right_sized(enc.transform(rest).select("features", "is_churn"))
         held = right_sized(enc.transform(folded.filter(F.col("fold") == fold))

@@ -143,9 +143,9 @@ def split_audit(assignment: DataFrame, tables: dict[str, DataFrame]) -> DataFram
     """
     parts = []
     for name, table in tables.items():
-        per_user = (table.select("msno").join(assignment.select("msno", "split", "is_churn"), "msno")
-                    .groupBy("split", "msno")
-                    .agg(F.count(F.lit(1)).alias("rows"), F.max("is_churn").alias("is_churn")))
+        # Rows per user first (map-side combined), then the assignment join.
+        per_user = (table.groupBy("msno").agg(F.count(F.lit(1)).alias("rows"))
+                    .join(assignment.select("msno", "split", "is_churn"), "msno"))
         per_split = (per_user.groupBy("split")
                      .agg(F.sum("rows").cast("long").alias("rows"),
                           F.count(F.lit(1)).alias("users"),
@@ -176,11 +176,14 @@ def aligned_user_tables(labels: DataFrame, members: DataFrame, logs: DataFrame,
     after = {k: v.join(users.select("msno"), "msno", "left_semi") for k, v in before.items()}
     reports = []
     for name, table in before.items():
-        tagged = table.select("msno").join(users, "msno", "left")
+        # Rows per user first (map-side combined), then tag the kept users.
+        tagged = (table.groupBy("msno").agg(F.count(F.lit(1)).alias("_rows"))
+                  .join(users, "msno", "left"))
+        kept = F.col("_kept") == 1
         reports.append(tagged.agg(
-            F.count(F.lit(1)).alias("rows_before"),
-            F.count("_kept").alias("rows_after"),
-            F.count_distinct(F.when(F.col("_kept") == 1, F.col("msno"))).alias("users_after"))
+            F.sum("_rows").cast("long").alias("rows_before"),
+            F.coalesce(F.sum(F.when(kept, F.col("_rows"))), F.lit(0)).cast("long").alias("rows_after"),
+            F.count_if(kept).alias("users_after"))
             .withColumn("table_name", F.lit(name)))
     report = reports[0]
     for r in reports[1:]:

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the split and sampling queries.
+"""Result SQL (DuckDB) for the split and sampling queries.
 
 The draw is the same md5-based uniform as
 :func:`churnlab.functions.draws.uniform` with seed 42.

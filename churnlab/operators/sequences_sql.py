@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the sequence queries, over the tables as views."""
+"""Result SQL (DuckDB) for the sequence queries, over the tables as views."""
 
 _M = ["num_25", "num_50", "num_75", "num_985", "num_100", "num_unq", "total_secs"]
 _D = "strptime(CAST({} AS VARCHAR), '%Y%m%d')::DATE"

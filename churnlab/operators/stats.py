@@ -182,20 +182,23 @@ def male_share_by_city_method(members: DataFrame) -> DataFrame:
 def user_behaviour_by_class(labels: DataFrame, logs: DataFrame, payments: DataFrame) -> DataFrame:
     """Per labelled user: log rows, means and exact medians of unique songs
     and seconds, total paid and mean plan length, with the label."""
-    logs_l = logs.join(labels.select("msno"), "msno", "left_semi")
-    means = logs_l.groupBy("msno").agg(F.count(F.lit(1)).alias("log_rows"),
-                                       F.avg("num_unq").alias("mean_num_unq"),
-                                       F.avg("total_secs").alias("mean_total_secs"))
+    # Aggregate first and join labelled keys after, so partial aggregates
+    # (not raw log rows) are what the shuffle moves.
+    labelled = labels.select("msno").distinct()
+    means = (logs.groupBy("msno").agg(F.count(F.lit(1)).alias("log_rows"),
+                                      F.avg("num_unq").alias("mean_num_unq"),
+                                      F.avg("total_secs").alias("mean_total_secs"))
+             .join(labelled, "msno"))
     med_unq = quantiles_from_counts(
-        logs_l.groupBy("msno", "num_unq").agg(F.count(F.lit(1)).alias("_cnt")),
+        logs.groupBy("msno", "num_unq").agg(F.count(F.lit(1)).alias("_cnt")).join(labelled, "msno"),
         ["msno"], "num_unq", {"median_num_unq": 0.5}).drop("n")
     med_secs = quantiles_from_counts(
-        logs_l.filter(F.col("total_secs").isNotNull())
-        .groupBy("msno", "total_secs").agg(F.count(F.lit(1)).alias("_cnt")),
+        logs.filter(F.col("total_secs").isNotNull())
+        .groupBy("msno", "total_secs").agg(F.count(F.lit(1)).alias("_cnt")).join(labelled, "msno"),
         ["msno"], "total_secs", {"median_total_secs": 0.5}).drop("n")
-    pay = (payments.join(labels.select("msno"), "msno", "left_semi").groupBy("msno")
+    pay = (payments.groupBy("msno")
            .agg(F.sum("actual_amount_paid").alias("total_paid"),
-                F.avg("payment_plan_days").alias("mean_plan_days")))
+                F.avg("payment_plan_days").alias("mean_plan_days")).join(labelled, "msno"))
     out = (labels.select("msno", "is_churn").join(means, "msno", "left")
            .join(med_unq, "msno", "left").join(med_secs, "msno", "left")
            .join(pay, "msno", "left"))
@@ -416,7 +419,7 @@ def activity_vs_payment_profile(logs: DataFrame, labels: DataFrame, payments: Da
     counted per user and group and their product becomes a weight.
     """
     ct = logs.groupBy("msno").agg(F.count(F.lit(1)).alias("ct"))
-    users = ct.join(labels.select("msno"), "msno", "left_semi")
+    users = ct.join(labels.select("msno").distinct(), "msno")
     pay = payments.groupBy("msno", "payment_method_id", "is_auto_renew").agg(
         F.count(F.lit(1)).alias("kp"))
     mem = (members.filter(F.col("registered_via") != 13)
@@ -519,9 +522,11 @@ def top_active_users(logs: DataFrame, members: DataFrame, k: int = 1000,
     ``orderBy().limit(k)`` runs as a per-partition top-k merged at the end,
     so only k rows per partition move; the rank is numbered on those k.
     """
-    established = members.filter(F.col("registration_init_time") < registered_before).select("msno")
-    counts = (logs.join(established, "msno", "left_semi").groupBy("msno")
-              .agg(F.count(F.lit(1)).alias("log_rows")))
+    established = (members.filter(F.col("registration_init_time") < registered_before)
+                   .select("msno").distinct())
+    # Count first, then keep established users: partial counts move, not log rows.
+    counts = (logs.groupBy("msno").agg(F.count(F.lit(1)).alias("log_rows"))
+              .join(established, "msno"))
     top = counts.orderBy(F.desc("log_rows"), F.asc("msno")).limit(k)
     # At most k rows.
     w = Window.orderBy(F.desc("log_rows"), F.asc("msno"))

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the descriptive statistics, over the tables
+"""Result SQL (DuckDB) for the descriptive statistics, over the tables
 as views.  Quantiles use ``quantile_cont``: linear interpolation between
 order statistics, as the Spark operators do."""
 

@@ -30,7 +30,7 @@ def grace_period_labels(spark: SparkSession, tables_dir: str, **params) -> DataF
 def write_grace_period_labels(spark: SparkSession, tables_dir: str, out_path: str,
                               **params) -> str:
     """Write the grace-period labels table."""
-    grace_period_labels(spark, tables_dir, **params).write.mode("overwrite").parquet(out_path)
+    grace_period_labels(spark, tables_dir, **params).write.mode("errorifexists").parquet(out_path)
     return out_path
 
 
@@ -64,12 +64,12 @@ def write_established_member_extract(spark: SparkSession, tables_dir: str, out_d
     established = t.labels.join(
         t.members.filter(F.col("registration_init_time") < registered_before).select("msno"),
         "msno", "left_semi")
-    established.write.mode("overwrite").parquet(os.path.join(out_dir, "labels"))
+    established.write.mode("errorifexists").parquet(os.path.join(out_dir, "labels"))
     t.members.join(established.select("msno"), "msno", "left_semi") \
-        .write.mode("overwrite").parquet(os.path.join(out_dir, "members"))
+        .write.mode("errorifexists").parquet(os.path.join(out_dir, "members"))
     L.established_member_extract(t.labels, t.members, t.logs, registered_before,
                                  log_from, log_to) \
-        .write.mode("overwrite").parquet(os.path.join(out_dir, "user_logs"))
+        .write.mode("errorifexists").parquet(os.path.join(out_dir, "user_logs"))
     return out_dir
 
 
@@ -122,5 +122,5 @@ def export_leak_free_features(spark: SparkSession, tables_dir: str, out_dir: str
     df = leak_free_feature_export(spark, tables_dir, feature_cutoff=feature_cutoff, **params)
     path = os.path.join(out_dir, f"feature_cutoff={feature_cutoff}")
     C.spread_method_flags(df).withColumn("feature_cutoff", F.lit(feature_cutoff)) \
-        .write.mode("overwrite").parquet(path)
+        .write.mode("errorifexists").parquet(path)
     return path

@@ -20,7 +20,7 @@ def write_validated_members(spark: SparkSession, tables_dir: str, out_path: str)
     """Write the cleaned member table and return how many users had repeated
     rows and how many of those disagreed on their attributes."""
     members = Tables(spark, tables_dir).members
-    FT.validated_members(members).write.mode("overwrite").parquet(out_path)
+    FT.validated_members(members).write.mode("errorifexists").parquet(out_path)
     stats = (members.groupBy("msno")
              .agg(F.count(F.lit(1)).alias("n"),
                   F.count_distinct("city", "bd", "gender", "registered_via",
@@ -90,5 +90,5 @@ def write_feature_tables(spark: SparkSession, tables_dir: str, out_dir: str) ->
     for name, fn in (("member_features", member_feature_table),
                      ("log_features", log_feature_table),
                      ("transaction_features", transaction_feature_table)):
-        fn(spark, tables_dir).write.mode("overwrite").parquet(os.path.join(out_dir, name))
+        fn(spark, tables_dir).write.mode("errorifexists").parquet(os.path.join(out_dir, name))
     return out_dir

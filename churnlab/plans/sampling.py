@@ -47,7 +47,7 @@ def write_holdout_split(spark: SparkSession, tables_dir: str, out_dir: str,
     tables = {"labels": t.labels, "members": t.members, "user_logs": t.logs,
               "payment_txns": t.payments}
     for name, table in tables.items():
-        (S.carry_split(table, assignment).write.mode("overwrite")
+        (S.carry_split(table, assignment).write.mode("errorifexists")
          .partitionBy("split").parquet(os.path.join(out_dir, name)))
     audit = S.split_audit(assignment, tables)
     for row in audit.orderBy("table_name", "split").collect():
@@ -68,10 +68,10 @@ def write_undersampled_tables(spark: SparkSession, tables_dir: str, out_dir: str
     the kept users."""
     t = Tables(spark, tables_dir)
     kept = S.undersampled_user_set(t.labels, ratio, seed).checkpoint()
-    kept.write.mode("overwrite").parquet(os.path.join(out_dir, "labels"))
+    kept.write.mode("errorifexists").parquet(os.path.join(out_dir, "labels"))
     for name, table in (("members", t.members), ("user_logs", t.logs), ("payment_txns", t.payments)):
         table.join(kept.select("msno"), "msno", "left_semi") \
-            .write.mode("overwrite").parquet(os.path.join(out_dir, name))
+            .write.mode("errorifexists").parquet(os.path.join(out_dir, name))
     return out_dir
 
 
@@ -90,7 +90,7 @@ def oversampled_training_rows(spark: SparkSession, tables_dir: str,
 def write_oversampled_rows(spark: SparkSession, tables_dir: str, out_path: str,
                            seed: int = S.DEFAULT_SEED) -> str:
     """Write the rebalanced training rows with every export column."""
-    oversampled_rows(spark, tables_dir, seed).write.mode("overwrite").parquet(out_path)
+    oversampled_rows(spark, tables_dir, seed).write.mode("errorifexists").parquet(out_path)
     return out_path
 
 
@@ -112,7 +112,7 @@ def write_aligned_tables(spark: SparkSession, tables_dir: str, out_dir: str) ->
     t = Tables(spark, tables_dir)
     report, after = S.aligned_user_tables(t.labels, t.members, t.logs, t.payments)
     for name, df in after.items():
-        df.write.mode("overwrite").parquet(os.path.join(out_dir, name))
+        df.write.mode("errorifexists").parquet(os.path.join(out_dir, name))
     return report
 
 

@@ -21,7 +21,7 @@ def write_daily_sequences(spark: SparkSession, tables_dir: str, out_path: str,
     from pyspark.sql import functions as F
     df = daily_activity_sequences(spark, tables_dir)
     df.withColumn("split", split_column(F.col("msno"), seed)) \
-        .write.mode("overwrite").partitionBy("split").parquet(out_path)
+        .write.mode("errorifexists").partitionBy("split").parquet(out_path)
     return out_path
 
 

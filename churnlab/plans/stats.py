@@ -110,9 +110,9 @@ def write_plausible_rows(spark: SparkSession, tables_dir: str, out_dir: str) ->
     |total_secs| < 1e5."""
     t = Tables(spark, tables_dir)
     t.members.filter(ST.outlier_rules()["age_kept"][1]) \
-        .write.mode("overwrite").parquet(os.path.join(out_dir, "members"))
+        .write.mode("errorifexists").parquet(os.path.join(out_dir, "members"))
     t.logs.filter(ST.outlier_rules()["secs_kept"][1]) \
-        .write.mode("overwrite").parquet(os.path.join(out_dir, "user_logs"))
+        .write.mode("errorifexists").parquet(os.path.join(out_dir, "user_logs"))
     return out_dir
 
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the feed ingest queries."""
+"""Result SQL (DuckDB) for the feed ingest queries."""
 
 _NUM = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
 
