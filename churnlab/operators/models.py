@@ -287,11 +287,15 @@ def forest(params: dict, seed: int) -> RandomForestClassifier:
     counterpart and is recorded only."""
     depth = params["max_depth"]
     depth = FOREST_DEPTH_CAP if depth is None else min(depth, FOREST_DEPTH_CAP)
+    # Larger node groups per pass mean fewer passes over the data when
+    # hundreds of trees grow level by level; node ids are cached between
+    # levels instead of being recomputed from the tree.
     return RandomForestClassifier(featuresCol="features", labelCol="is_churn",
                                   numTrees=params["num_trees"], maxDepth=depth,
                                   minInstancesPerNode=params["min_per_leaf"],
                                   featureSubsetStrategy=params["features_per_split"],
-                                  bootstrap=params["bootstrap"], seed=seed)
+                                  bootstrap=params["bootstrap"], seed=seed,
+                                  maxMemoryInMB=1024, cacheNodeIds=True)
 
 
 # -------------------------------------------------------------- GLM

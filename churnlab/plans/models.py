@@ -248,7 +248,9 @@ def forest_random_search(spark: SparkSession, tables_dir: str, trials: int = 10,
     def run(params):
         folds = MD.fold_scores(prepared, lambda n: MD.forest(params, seed))
         return params, sum(f for _, f, _ in folds) / len(folds)
-    with ThreadPoolExecutor(max_workers=4) as pool:
+    # Forest fits spend most of their time building trees on the driver, so
+    # all trials run at once and their Spark jobs share the executors.
+    with ThreadPoolExecutor(max_workers=len(draws)) as pool:
         results = list(pool.map(run, draws))
     best = max(results, key=lambda r: (r[1], -r[0]["trial"]))[0]
     path = model_dir or scratch_dir(spark, "forest-best")

@@ -22,3 +22,15 @@ def test_lookup_filter_is_pushed_to_the_scan(spark, small_dir):
 def test_projection_prunes_columns(spark, small_dir):
     plan = _plan(cohort.activity_history_cohort(spark, small_dir))
     assert "total_secs" not in plan.split("ReadSchema:")[1].split("\n")[0]
+
+
+def test_fact_table_queries_never_gather_into_one_partition(spark, small_dir):
+    from churnlab.plans import sampling, sequences
+    jobs = (cohort.expiry_cohort_feature_export, features.transaction_feature_table,
+            features.log_feature_table, sequences.daily_activity_sequences,
+            sequences.padded_recent_activity, sampling.user_holdout_split,
+            stats.user_behaviour_by_class, stats.unknown_member_keys)
+    for job in jobs:
+        df = job(spark, small_dir)
+        plan = df._jdf.queryExecution().sparkPlan().toString()
+        assert "SinglePartition" not in plan, job.__name__
