@@ -1,14 +1,17 @@
 """A per-user listening summary kept current from a stream of feed rows.
 
-The summary (row count and sums per user) starts from the warehouse log
-table.  Each micro-batch of valid, first-delivery feed rows drops rows that
-already exist in the log table (same values in every column; the probe is
-restricted to the batch's dates, which the Parquet scan prunes), sums the
-rest per user, and upserts the changed users into a new version of the
-summary.  Versions are committed atomically and tagged with the batch id: a
-batch replayed after a failure finds its commit and is skipped, one that
-failed before committing is redone from the previous version, so rows are
-never lost or counted twice.
+The summary (row count and sums per user) is a base snapshot plus a log of
+per-batch deltas.  Each micro-batch of valid, first-delivery feed rows drops
+rows that already exist in the log table (same values in every column; the
+probe is restricted to the batch's dates, which the Parquet scan prunes),
+sums the rest per user and commits that delta, tagged with the batch id, as
+one atomic commit.  A batch costs O(its own rows), not O(all users).  A
+replayed batch finds its tag and is skipped; one that failed before
+committing is simply redone, so rows are never lost or counted twice.
+
+Readers fold base and deltas with one grouped sum, which returns one current
+row per user (the upserted view).  :func:`compact` folds the deltas into a
+new base off the stream's path.
 """
 
 from __future__ import annotations
@@ -21,6 +24,8 @@ from churnlab.sources.sinks import VersionedTable
 from churnlab.streaming.feed_stream import feed_line_stream
 
 MEASURES = ["num_25", "num_50", "num_75", "num_985", "num_100", "num_unq"]
+_SUMS = ["user_log_entries"] + [f"sum_{m}" for m in MEASURES]
+SUMMARY_SCHEMA = "msno string, " + ", ".join(f"{c} bigint" for c in _SUMS)
 
 
 def summarise(logs: DataFrame) -> DataFrame:
@@ -30,13 +35,12 @@ def summarise(logs: DataFrame) -> DataFrame:
         *[F.sum(m).cast("long").alias(f"sum_{m}") for m in MEASURES])
 
 
-def add_summaries(old: DataFrame, delta: DataFrame) -> DataFrame:
-    """Upsert: users in ``delta`` get old + delta, others keep their row."""
-    cols = ["user_log_entries"] + [f"sum_{m}" for m in MEASURES]
-    j = old.alias("o").join(delta.alias("d"), "msno", "full_outer")
-    return j.select("msno", *[(F.coalesce(F.col(f"o.{c}"), F.lit(0))
-                               + F.coalesce(F.col(f"d.{c}"), F.lit(0))).cast("long").alias(c)
-                              for c in cols])
+def fold(parts: list[DataFrame]) -> DataFrame:
+    """Add summaries per user (an upsert of every later part into the first)."""
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.groupBy("msno").agg(*[F.sum(c).cast("long").alias(c) for c in _SUMS])
 
 
 def feature_view(summary: DataFrame) -> DataFrame:
@@ -48,10 +52,52 @@ def feature_view(summary: DataFrame) -> DataFrame:
         *[f"sum_{m}" for m in MEASURES])
 
 
-def _process_batch(spark: SparkSession, table: VersionedTable, logs: DataFrame):
+class Summary:
+    """Base snapshot and delta log below ``root``."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.base = VersionedTable(spark, f"{root}/base")
+        self.deltas = VersionedTable(spark, f"{root}/deltas")
+
+    def folded_through(self) -> int:
+        """Last delta version contained in the current base."""
+        commits = self.base.committed()
+        if not commits:
+            return 0
+        tag = commits[-1][1]
+        return int(tag.split("-")[-1]) if tag.startswith("compact-") else 0
+
+    def parts(self) -> list[DataFrame]:
+        done = self.folded_through()
+        base = self.spark.read.schema(SUMMARY_SCHEMA).parquet(self.base.current_path())
+        paths = [p for v, _, p in self.deltas.committed() if v > done]
+        if not paths:
+            return [base]
+        # All deltas in one scan with the declared schema: no per-folder inference.
+        return [base, self.spark.read.schema(SUMMARY_SCHEMA).parquet(*paths)]
+
+    def current(self) -> DataFrame:
+        parts = self.parts()
+        return parts[0] if len(parts) == 1 else fold(parts)
+
+    def has_base(self) -> bool:
+        return self.base.current_path() is not None
+
+    def has_batch(self, batch_id: int) -> bool:
+        return self.deltas.has_tag(f"batch-{batch_id}")
+
+
+def compact(spark: SparkSession, root: str) -> str:
+    """Fold every committed delta into a new base version."""
+    s = Summary(spark, root)
+    last = s.deltas.version()
+    return s.base.commit(s.current(), tag=f"compact-{last}")
+
+
+def _process_batch(summary: Summary, logs: DataFrame):
     def process(batch: DataFrame, batch_id: int) -> None:
-        tag = f"batch-{batch_id}"
-        if table.has_tag(tag):
+        if summary.has_batch(batch_id):
             return
         rows = FD.valid_rows(batch, "user_logs").drop("file_name", "line_no")
         bounds = rows.agg(F.min("date"), F.max("date")).first()
@@ -60,7 +106,7 @@ def _process_batch(spark: SparkSession, table: VersionedTable, logs: DataFrame):
         existing = logs.filter(F.col("date").between(bounds[0], bounds[1]))
         cond = [rows[c].eqNullSafe(existing[c]) for c in rows.columns]
         fresh = rows.join(existing, cond, "left_anti")
-        table.commit(add_summaries(table.read(), summarise(fresh)), tag=tag)
+        summary.deltas.commit(summarise(fresh), tag=f"batch-{batch_id}")
     return process
 
 
@@ -68,11 +114,11 @@ def start_incremental_features(spark: SparkSession, logs: DataFrame, landing_dir
                                table_root: str, checkpoint_dir: str,
                                max_files_per_trigger: int = 1, available_now: bool = True):
     """Seed the summary from ``logs`` (once) and start the update stream."""
-    table = VersionedTable(spark, table_root)
-    if table.read() is None:
-        table.commit(summarise(logs), tag="seed")
+    summary = Summary(spark, table_root)
+    if not summary.has_base():
+        summary.base.commit(summarise(logs), tag="seed")
     parsed = FD.parse_lines(feed_line_stream(spark, landing_dir, max_files_per_trigger), "user_logs")
-    writer = (parsed.writeStream.foreachBatch(_process_batch(spark, table, logs))
+    writer = (parsed.writeStream.foreachBatch(_process_batch(summary, logs))
               .option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now \
         else writer.trigger(processingTime="1 minute")
@@ -81,4 +127,4 @@ def start_incremental_features(spark: SparkSession, logs: DataFrame, landing_dir
 
 def current_features(spark: SparkSession, table_root: str) -> DataFrame:
     """The feature table as of the latest committed batch."""
-    return feature_view(VersionedTable(spark, table_root).read())
+    return feature_view(Summary(spark, table_root).current())
