@@ -54,8 +54,7 @@ def quantiles_from_counts(counts: DataFrame, groups: list[str], value: str,
 def group_quantiles(df: DataFrame, groups: list[str], value: str,
                     probs: dict[str, float]) -> DataFrame:
     """Exact quantiles of ``value`` per group over raw rows (nulls ignored)."""
-    return quantiles_from_counts(counted(df.filter(F.col(value).isNotNull()), groups, value),
-                                 groups, value, probs)
+    return exact_quantiles(df, groups, value, probs)
 
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
@@ -68,10 +67,11 @@ def box_stats(values: DataFrame, groups: list[str], value: str,
     values beyond them.  ``count_col`` gives each row a weight."""
     if count_col is None:
         counts = counted(values.filter(F.col(value).isNotNull()), groups, value)
+        q = exact_quantiles(values, groups, value, QUARTILES)
     else:
         counts = (values.filter(F.col(value).isNotNull())
                   .groupBy(*groups, value).agg(F.sum(count_col).alias("_cnt")))
-    q = quantiles_from_counts(counts, groups, value, QUARTILES)
+        q = quantiles_from_counts(counts, groups, value, QUARTILES)
     q = q.withColumn("iqr", F.col("q3") - F.col("q1"))
     # One row per group: bounded by the number of groups.
     j = counts.join(F.broadcast(q), groups)
@@ -90,3 +90,67 @@ def quantile_positions(n: int, p: float) -> tuple[int, int, float]:
     """0-based order statistics and weight for probability p of n values."""
     h = (n - 1) * p
     return math.floor(h), math.ceil(h), h - math.floor(h)
+
+
+def exact_quantiles(df: DataFrame, groups: list[str], value: str, probs: dict[str, float],
+                    accuracy: int = 10000) -> DataFrame:
+    """Exact quantiles of raw ``value`` rows per group that stay cheap for
+    huge groups.
+
+    A mergeable ``percentile_approx`` sketch per group (rank error at most
+    n / accuracy) brackets each target rank between two values.  Values
+    below a bracket are only counted; values inside it (about 8 n / accuracy
+    of them) are ranked exactly.  So a group holding a large share of all
+    rows never sorts all of its values in one task.  A group whose bracket
+    misses its target (not expected, by the sketch's guarantee) is computed
+    by :func:`quantiles_from_counts` instead, so results are always exact.
+    """
+    names = list(probs)
+    delta = 4.0 / accuracy
+    bounds = []
+    for name in names:
+        p = probs[name]
+        bounds += [max(p - delta, 0.0), min(p + delta, 1.0)]
+    vals = df.filter(F.col(value).isNotNull()).select(*groups, F.col(value).alias("_v"))
+    sketch = vals.groupBy(*groups).agg(F.count(F.lit(1)).alias("_n"),
+                                       F.percentile_approx("_v", bounds, accuracy).alias("_q"))
+    counts = vals.groupBy(*groups, "_v").agg(F.count(F.lit(1)).alias("_cnt"))
+    j = counts.join(sketch, groups)
+
+    def lo(i):
+        return F.element_at(F.col("_q"), i * 2 + 1)
+
+    def hi(i):
+        return F.element_at(F.col("_q"), i * 2 + 2)
+    below = j.groupBy(*groups).agg(*[
+        F.coalesce(F.sum(F.when(F.col("_v") < lo(i), F.col("_cnt"))), F.lit(0)).alias(f"_b{i}")
+        for i in range(len(names))])
+    inside = F.filter(F.sequence(F.lit(0), F.lit(len(names) - 1)),
+                      lambda i: (F.col("_v") >= F.element_at(F.col("_q"), i * 2 + 1))
+                      & (F.col("_v") <= F.element_at(F.col("_q"), i * 2 + 2)))
+    kept = (j.select(*groups, "_v", "_cnt", "_n", F.explode(inside).alias("_pi"))
+            .join(below, groups))
+    probs_arr = F.array(*[F.lit(float(probs[n])) for n in names])
+    offset = F.element_at(F.array(*[F.col(f"_b{i}") for i in range(len(names))]), F.col("_pi") + 1)
+    w = (Window.partitionBy(*groups, "_pi").orderBy("_v")
+         .rowsBetween(Window.unboundedPreceding, 0))
+    ranked = kept.withColumns({"_end": offset + F.sum("_cnt").over(w)}) \
+        .withColumn("_start", F.col("_end") - F.col("_cnt")) \
+        .withColumn("_h", (F.col("_n") - 1) * F.element_at(probs_arr, F.col("_pi") + 1))
+    lo_r, hi_r = F.floor("_h"), F.ceil("_h")
+    picked = ranked.groupBy(*groups, "_pi").agg(
+        F.max(F.when((F.col("_start") <= lo_r) & (lo_r < F.col("_end")), F.col("_v"))).alias("_xl"),
+        F.max(F.when((F.col("_start") <= hi_r) & (hi_r < F.col("_end")), F.col("_v"))).alias("_xh"),
+        F.max(F.col("_h") - lo_r).alias("_f"), F.max("_n").alias("_n"))
+    q = (F.col("_xl") + F.col("_f") * (F.col("_xh") - F.col("_xl"))).cast("double")
+    per_group = picked.groupBy(*groups).agg(
+        F.max("_n").cast("long").alias("n"),
+        *[F.max(F.when(F.col("_pi") == i, q)).alias(n) for i, n in enumerate(names)])
+    complete = per_group
+    for n in names:
+        complete = complete.filter(F.col(n).isNotNull())
+    # Groups whose brackets missed (normally none) take the full path.
+    missed = sketch.select(*groups).join(complete.select(*groups), groups, "left_anti")
+    fallback = quantiles_from_counts(
+        counts.join(missed, groups).withColumnRenamed("_v", value), groups, value, probs)
+    return complete.unionByName(fallback)

@@ -17,7 +17,9 @@ from pyspark.sql.types import NumericType
 
 from churnlab.functions.binomial import clopper_pearson_pct, normal_cdf
 from churnlab.functions.dates import ymd_to_date
-from churnlab.functions.quantiles import QUARTILES, box_stats, quantiles_from_counts
+from churnlab.functions.quantiles import (
+    QUARTILES, box_stats, exact_quantiles, quantiles_from_counts,
+)
 from churnlab.operators.features import clean_gender, one_member_row
 from churnlab.schemas import LOG_MEASURES
 from churnlab.session import materialize
@@ -52,9 +54,7 @@ def table_profile(df: DataFrame) -> DataFrame:
         F.count_if(F.col("txt").isNull()).alias("nulls"),
         F.count_distinct("txt").alias("distinct_values"),
         F.min("num").alias("min"), F.avg("num").alias("mean"), F.max("num").alias("max"))
-    nums = long.filter(F.col("num").isNotNull())
-    q = quantiles_from_counts(nums.groupBy("ordinal", "num").agg(F.count(F.lit(1)).alias("_cnt")),
-                              ["ordinal"], "num", QUARTILES).drop("n")
+    q = exact_quantiles(long, ["ordinal"], "num", QUARTILES).drop("n")
     types = df.sparkSession.createDataFrame(
         [(i, f.dataType.simpleString()) for i, f in enumerate(fields)],
         "ordinal int, data_type string")
@@ -189,13 +189,10 @@ def user_behaviour_by_class(labels: DataFrame, logs: DataFrame, payments: DataFr
                                       F.avg("num_unq").alias("mean_num_unq"),
                                       F.avg("total_secs").alias("mean_total_secs"))
              .join(labelled, "msno"))
-    med_unq = quantiles_from_counts(
-        logs.groupBy("msno", "num_unq").agg(F.count(F.lit(1)).alias("_cnt")).join(labelled, "msno"),
-        ["msno"], "num_unq", {"median_num_unq": 0.5}).drop("n")
-    med_secs = quantiles_from_counts(
-        logs.filter(F.col("total_secs").isNotNull())
-        .groupBy("msno", "total_secs").agg(F.count(F.lit(1)).alias("_cnt")).join(labelled, "msno"),
-        ["msno"], "total_secs", {"median_total_secs": 0.5}).drop("n")
+    med_unq = exact_quantiles(logs, ["msno"], "num_unq", {"median_num_unq": 0.5}) \
+        .drop("n").join(labelled, "msno")
+    med_secs = exact_quantiles(logs, ["msno"], "total_secs", {"median_total_secs": 0.5}) \
+        .drop("n").join(labelled, "msno")
     pay = (payments.groupBy("msno")
            .agg(F.sum("actual_amount_paid").alias("total_paid"),
                 F.avg("payment_plan_days").alias("mean_plan_days")).join(labelled, "msno"))

@@ -95,3 +95,28 @@ def test_padding_length_and_last_value(spark, small_dir):
             .filter(F.col("date") == F.col("_m")).collect()}
     for r in out.collect():
         assert r.recent[-1] == last[r.msno]
+
+
+def test_exact_quantiles_on_a_large_group_use_the_bracket(spark, monkeypatch):
+    import numpy as np
+    from churnlab.functions import quantiles as Q
+    rng = np.random.default_rng(3)
+    big = rng.normal(size=100_000).round(3)  # rounding makes many ties
+    small = np.array([5.0, 1.0, 3.0])
+    rows = [("big", float(v)) for v in big] + [("small", float(v)) for v in small]
+    df = spark.createDataFrame(rows, "g string, v double").repartition(8)
+    fell_back = []
+    original = Q.quantiles_from_counts
+
+    def spy(counts, *args, **kwargs):
+        fell_back.extend(r.g for r in counts.select("g").distinct().collect())
+        return original(counts, *args, **kwargs)
+    monkeypatch.setattr(Q, "quantiles_from_counts", spy)
+    probs = {"q1": 0.25, "median": 0.5, "q3": 0.75, "p99": 0.99}
+    got = {r.g: r for r in Q.exact_quantiles(df, ["g"], "v", probs).collect()}
+    # Tiny groups cannot bracket two adjacent ranks and take the full path.
+    assert fell_back == ["small"]
+    for g, data in (("big", big), ("small", small)):
+        for name, p in probs.items():
+            assert abs(got[g][name] - np.quantile(data, p)) < 1e-9
+        assert got[g].n == len(data)
