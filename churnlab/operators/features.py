@@ -94,33 +94,75 @@ PAYMENT_ORDER = ["transaction_date", "membership_expire_date", "payment_method_i
                  "is_auto_renew", "is_cancel"]
 
 
-def _gap(col: str, w) -> Column:
-    """Days since the previous row's value; null for the first row or a gap under 1."""
-    d = F.datediff(ymd_to_date(F.col(col)), ymd_to_date(F.lag(col).over(w)))
-    return F.when(d >= 1, d)
-
-
-def _gap_zero(col: str, w) -> Column:
-    """Gap variant that turns negative gaps into 0 and keeps zero gaps."""
-    d = F.datediff(ymd_to_date(F.col(col)), ymd_to_date(F.lag(col).over(w)))
-    return F.when(d.isNotNull(), F.greatest(d, F.lit(0)))
+def _days(later: Column, earlier: Column) -> Column:
+    return F.datediff(ymd_to_date(later), ymd_to_date(earlier))
+
+
+def payment_gaps(payments: DataFrame, gap_policy: str = "null") -> DataFrame:
+    """Every payment row (copies kept) with ``d_transaction`` and
+    ``d_expire_date``: days since the previous row's transaction date and
+    expiry, rows of a user ordered by transaction date, expiry, then every
+    other column.
+
+    No window runs over a user's raw rows, so an account with a large share
+    of all payments is not one task.  The previous row of the first row of a
+    payment day is the last row of the user's previous payment day (its
+    expiry is that day's largest); any other row's previous row shares its
+    day, and its expiry too unless it is the first row of its expiry, so
+    those gaps are 0.  Windows therefore run only over distinct (user, day)
+    and (user, day, expiry) keys, which the calendar bounds, and identical
+    copies are counted, with only the first copy carrying the gap.
+    ``gap_policy='null'`` turns gaps under 1 into null; ``'zero'`` clips
+    negative gaps to 0 and keeps zero gaps.
+    """
+    td, exp = F.col("transaction_date"), F.col("membership_expire_date")
+    rest = PAYMENT_ORDER[2:]
+    copies = payments.groupBy("msno", *PAYMENT_ORDER).agg(F.count(F.lit(1)).alias("_k"))
+    by_day = payments.groupBy("msno", "transaction_date").agg(
+        F.min("membership_expire_date").alias("_min_exp"),
+        F.max("membership_expire_date").alias("_max_exp"))
+    # Distinct payment days of a user: bounded by the calendar.
+    days_w = Window.partitionBy("msno").orderBy("transaction_date")
+    by_day = by_day.withColumns({"_prev_td": F.lag("transaction_date").over(days_w),
+                                 "_prev_day_exp": F.lag("_max_exp").over(days_w)})
+    by_exp = payments.groupBy("msno", "transaction_date", "membership_expire_date").agg(
+        F.min(F.struct(*rest)).alias("_first"))
+    # Distinct expiries of one user-day: a handful of rows.
+    exp_w = Window.partitionBy("msno", "transaction_date").orderBy("membership_expire_date")
+    by_exp = by_exp.withColumn("_prev_exp", F.lag("membership_expire_date").over(exp_w))
+    j = (copies.join(by_exp, ["msno", "transaction_date", "membership_expire_date"])
+         .join(by_day, ["msno", "transaction_date"]))
+    first_of_exp = F.struct(*rest) == F.col("_first")
+    first_of_day = first_of_exp & (exp == F.col("_min_exp"))
+    dt_first = F.when(first_of_day, _days(td, F.col("_prev_td"))).otherwise(F.lit(0))
+    de_first = (F.when(first_of_day, _days(exp, F.col("_prev_day_exp")))
+                .when(first_of_exp, _days(exp, F.col("_prev_exp"))).otherwise(F.lit(0)))
+    copy = F.col("_c")
+    d_t = F.when(copy == 1, dt_first).otherwise(F.lit(0))
+    d_e = F.when(copy == 1, de_first).otherwise(F.lit(0))
+    if gap_policy == "null":
+        d_t, d_e = F.when(d_t >= 1, d_t), F.when(d_e >= 1, d_e)
+    else:
+        d_t = F.when(d_t.isNotNull(), F.greatest(d_t, F.lit(0)))
+        d_e = F.when(d_e.isNotNull(), F.greatest(d_e, F.lit(0)))
+    expanded = j.withColumn("_c", F.explode(F.sequence(F.lit(1), F.col("_k").cast("int"))))
+    return expanded.select("msno", "payment_method_id", "payment_plan_days", "plan_list_price",
+                           "actual_amount_paid", "is_auto_renew", "transaction_date",
+                           "membership_expire_date", "is_cancel",
+                           d_t.cast("int").alias("d_transaction"),
+                           d_e.cast("int").alias("d_expire_date"))
 
 
 def transaction_row_features(payments: DataFrame, gap_policy: str = "null",
                              month: tuple[int, int] = POTENTIAL_CHURN_MONTH) -> DataFrame:
-    """Per-payment features.
-
-    Rows of a user are ordered by transaction date, expiry and then every
-    other column, a total order, so gaps never depend on input order; exact
-    copies sit next to each other and the second gets null gaps.
-    ``gap_policy='zero'`` keeps zero gaps and clips negative ones to 0.
-    """
-    w = Window.partitionBy("msno").orderBy(*PAYMENT_ORDER)
-    gap = _gap if gap_policy == "null" else _gap_zero
+    """Per-payment features: discount, free flag, price per day, plan
+    length, gaps since the previous payment (:func:`payment_gaps`) and the
+    potential-churn flag."""
     paid, days = F.col("actual_amount_paid"), F.col("payment_plan_days")
     discount = F.col("plan_list_price") - paid
     amtperday = F.when(days != 0, paid / days).when(paid > 0, F.lit(0.0))
-    return payments.withColumns({
+    rows = payment_gaps(payments, gap_policy)
+    return rows.withColumns({
         "discount_amount": discount,
         "discount_positive": F.greatest(discount, F.lit(0.0)),
         "is_discount": (discount > 0).cast("int"),
@@ -128,11 +170,12 @@ def transaction_row_features(payments: DataFrame, gap_policy: str = "null",
         "amtperday": amtperday.cast("double"),
         "length": F.datediff(ymd_to_date(F.col("membership_expire_date")),
                              ymd_to_date(F.col("transaction_date"))),
-        "d_transaction": gap("transaction_date", w),
-        "d_expire_date": gap("membership_expire_date", w),
         "potential_churn": ((F.col("is_auto_renew") == 0)
                             & F.col("membership_expire_date").between(*month)).cast("int"),
-    })
+    }).select("msno", "payment_method_id", "payment_plan_days", "plan_list_price",
+              "actual_amount_paid", "is_auto_renew", "transaction_date", "membership_expire_date",
+              "is_cancel", "discount_amount", "discount_positive", "is_discount", "free",
+              "amtperday", "length", "d_transaction", "d_expire_date", "potential_churn")
 
 
 def _zero(c: Column) -> Column:

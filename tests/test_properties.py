@@ -120,3 +120,46 @@ def test_exact_quantiles_on_a_large_group_use_the_bracket(spark, monkeypatch):
         for name, p in probs.items():
             assert abs(got[g][name] - np.quantile(data, p)) < 1e-9
         assert got[g].n == len(data)
+
+
+def _scan_gaps(rows, policy):
+    """Sequential scan of each user's payments in full order."""
+    out = []
+    by_user = {}
+    for r in rows:
+        by_user.setdefault(r[0], []).append(r)
+    for user_rows in by_user.values():
+        ordered = sorted(user_rows, key=lambda r: (r[6], r[7], r[1], r[2], r[3], r[4], r[5], r[8]))
+        prev = None
+        for r in ordered:
+            if prev is None:
+                dt = de = None
+            else:
+                dt = (py_date(r[6]) - py_date(prev[6])).days
+                de = (py_date(r[7]) - py_date(prev[7])).days
+                if policy == "null":
+                    dt = dt if dt >= 1 else None
+                    de = de if de >= 1 else None
+                else:
+                    dt, de = max(dt, 0), max(de, 0)
+            out.append((*r, dt, de))
+            prev = r
+    return sorted(out, key=repr)
+
+
+def test_payment_gaps_match_a_sequential_scan(spark):
+    from churnlab.operators.features import payment_gaps
+    rnd = random.Random(5)
+    days = [20170101 + d for d in range(10)]
+    rows = []
+    for u in range(40):
+        for _ in range(rnd.randint(1, 8)):
+            r = (f"u{u}", rnd.choice([36, 41]), 30, 149.0, rnd.choice([149.0, 0.0]), 0,
+                 rnd.choice(days), rnd.choice(days + [20170301]), rnd.choice([0, 1]))
+            rows.append(r)
+            if rnd.random() < 0.2:
+                rows.append(r)  # an exact copy
+    df = spark.createDataFrame(rows, schemas.PAYMENT_TXNS)
+    for policy in ("null", "zero"):
+        got = sorted((tuple(r) for r in payment_gaps(df, policy).collect()), key=repr)
+        assert got == _scan_gaps(rows, policy), policy
