@@ -116,9 +116,3 @@ def clopper_pearson_pct(x: Column, n: Column) -> Column:
 def normal_cdf(z: pd.Series) -> pd.Series:
     """Standard normal probability below z."""
     return z.map(lambda v: None if v is None or np.isnan(v) else 0.5 * math.erfc(-v / math.sqrt(2)))
-
-
-@F.pandas_udf(DoubleType())
-def normal_two_sided_p(z: pd.Series) -> pd.Series:
-    """Two-sided normal p-value of z."""
-    return z.map(lambda v: None if v is None or np.isnan(v) else math.erfc(abs(v) / math.sqrt(2)))

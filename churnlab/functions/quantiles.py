@@ -9,7 +9,6 @@ Quantiles use linear interpolation between order statistics.
 
 from __future__ import annotations
 
-import math
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -51,12 +50,6 @@ def quantiles_from_counts(counts: DataFrame, groups: list[str], value: str,
     return out.select(*cols)
 
 
-def group_quantiles(df: DataFrame, groups: list[str], value: str,
-                    probs: dict[str, float]) -> DataFrame:
-    """Exact quantiles of ``value`` per group over raw rows (nulls ignored)."""
-    return exact_quantiles(df, groups, value, probs)
-
-
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
 
@@ -86,42 +79,60 @@ def box_stats(values: DataFrame, groups: list[str], value: str,
     return q.join(whisk, groups)
 
 
-def quantile_positions(n: int, p: float) -> tuple[int, int, float]:
-    """0-based order statistics and weight for probability p of n values."""
-    h = (n - 1) * p
-    return math.floor(h), math.ceil(h), h - math.floor(h)
+LARGE_GROUP_ROWS = 5_000_000
 
 
 def exact_quantiles(df: DataFrame, groups: list[str], value: str, probs: dict[str, float],
-                    accuracy: int = 10000) -> DataFrame:
+                    accuracy: int = 10000, large_group_rows: int = LARGE_GROUP_ROWS,
+                    keys: DataFrame | None = None) -> DataFrame:
     """Exact quantiles of raw ``value`` rows per group that stay cheap for
     huge groups.
 
-    A mergeable ``percentile_approx`` sketch per group (rank error at most
-    n / accuracy) brackets each target rank between two values.  Values
-    below a bracket are only counted; values inside it (about 8 n / accuracy
-    of them) are ranked exactly.  So a group holding a large share of all
-    rows never sorts all of its values in one task.  A group whose bracket
-    misses its target (not expected, by the sketch's guarantee) is computed
-    by :func:`quantiles_from_counts` instead, so results are always exact.
+    Values are counted per group first.  Groups up to ``large_group_rows``
+    rows are ranked directly (:func:`quantiles_from_counts`).  For larger
+    groups (at most total rows / ``large_group_rows`` of them, so their keys
+    broadcast with a proven bound) a mergeable ``percentile_approx`` sketch
+    (rank error at most n / accuracy) brackets each target rank between two
+    values; values below a bracket are only counted and values inside it
+    (about 8 n / accuracy) are ranked exactly, so such a group never sorts
+    all of its values in one task.  A large group whose bracket misses its
+    target (not expected, by the sketch's guarantee) is ranked directly, so
+    results are always exact.  ``keys`` (distinct group keys) restricts the
+    result to those groups; it is joined to the counted values, after the
+    map-side aggregation, rather than to the raw rows.
     """
     names = list(probs)
+    vals = df.filter(F.col(value).isNotNull()).select(*groups, F.col(value).alias("_v"))
+    counts = vals.groupBy(*groups, "_v").agg(F.count(F.lit(1)).alias("_cnt"))
+    if keys is not None:
+        counts = counts.join(keys, groups)
+    # A map-side combined count per group; at most total rows /
+    # large_group_rows keys reach the driver.
+    sizes = vals.groupBy(*groups).agg(F.count(F.lit(1)).alias("_n"))
+    large_rows = sizes.filter(F.col("_n") > large_group_rows).select(*groups).collect()
+    if not large_rows:
+        return quantiles_from_counts(counts.withColumnRenamed("_v", value), groups, value, probs)
+    # Large groups exist: the counted values are read by several branches.
+    counts = counts.checkpoint(eager=True)
+    spark = df.sparkSession
+    large = spark.createDataFrame(large_rows, sizes.select(*groups).schema)
+    direct = quantiles_from_counts(
+        counts.join(F.broadcast(large), groups, "left_anti").withColumnRenamed("_v", value),
+        groups, value, probs)
     delta = 4.0 / accuracy
     bounds = []
     for name in names:
         p = probs[name]
         bounds += [max(p - delta, 0.0), min(p + delta, 1.0)]
-    vals = df.filter(F.col(value).isNotNull()).select(*groups, F.col(value).alias("_v"))
-    sketch = vals.groupBy(*groups).agg(F.count(F.lit(1)).alias("_n"),
-                                       F.percentile_approx("_v", bounds, accuracy).alias("_q"))
-    counts = vals.groupBy(*groups, "_v").agg(F.count(F.lit(1)).alias("_cnt"))
-    j = counts.join(sketch, groups)
+    # Bounded by total rows / large_group_rows keys.
+    big_keys = F.broadcast(large)
+    sketch = (vals.join(big_keys, groups).groupBy(*groups)
+              .agg(F.count(F.lit(1)).alias("_n"),
+                   F.percentile_approx("_v", bounds, accuracy).alias("_q")))
+    j = counts.join(big_keys, groups).join(sketch, groups)
 
     def lo(i):
         return F.element_at(F.col("_q"), i * 2 + 1)
-
-    def hi(i):
-        return F.element_at(F.col("_q"), i * 2 + 2)
     below = j.groupBy(*groups).agg(*[
         F.coalesce(F.sum(F.when(F.col("_v") < lo(i), F.col("_cnt"))), F.lit(0)).alias(f"_b{i}")
         for i in range(len(names))])
@@ -143,14 +154,12 @@ def exact_quantiles(df: DataFrame, groups: list[str], value: str, probs: dict[st
         F.max(F.when((F.col("_start") <= hi_r) & (hi_r < F.col("_end")), F.col("_v"))).alias("_xh"),
         F.max(F.col("_h") - lo_r).alias("_f"), F.max("_n").alias("_n"))
     q = (F.col("_xl") + F.col("_f") * (F.col("_xh") - F.col("_xl"))).cast("double")
-    per_group = picked.groupBy(*groups).agg(
+    bracketed = picked.groupBy(*groups).agg(
         F.max("_n").cast("long").alias("n"),
         *[F.max(F.when(F.col("_pi") == i, q)).alias(n) for i, n in enumerate(names)])
-    complete = per_group
     for n in names:
-        complete = complete.filter(F.col(n).isNotNull())
-    # Groups whose brackets missed (normally none) take the full path.
-    missed = sketch.select(*groups).join(complete.select(*groups), groups, "left_anti")
+        bracketed = bracketed.filter(F.col(n).isNotNull())
+    missed = large.join(bracketed.select(*groups), groups, "left_anti")
     fallback = quantiles_from_counts(
         counts.join(missed, groups).withColumnRenamed("_v", value), groups, value, probs)
-    return complete.unionByName(fallback)
+    return direct.unionByName(bracketed).unionByName(fallback)

@@ -118,14 +118,15 @@ def payment_gaps(payments: DataFrame, gap_policy: str = "null") -> DataFrame:
     td, exp = F.col("transaction_date"), F.col("membership_expire_date")
     rest = PAYMENT_ORDER[2:]
     copies = payments.groupBy("msno", *PAYMENT_ORDER).agg(F.count(F.lit(1)).alias("_k"))
-    by_day = payments.groupBy("msno", "transaction_date").agg(
+    # Day and expiry summaries come from the distinct rows, not the raw table.
+    by_day = copies.groupBy("msno", "transaction_date").agg(
         F.min("membership_expire_date").alias("_min_exp"),
         F.max("membership_expire_date").alias("_max_exp"))
     # Distinct payment days of a user: bounded by the calendar.
     days_w = Window.partitionBy("msno").orderBy("transaction_date")
     by_day = by_day.withColumns({"_prev_td": F.lag("transaction_date").over(days_w),
                                  "_prev_day_exp": F.lag("_max_exp").over(days_w)})
-    by_exp = payments.groupBy("msno", "transaction_date", "membership_expire_date").agg(
+    by_exp = copies.groupBy("msno", "transaction_date", "membership_expire_date").agg(
         F.min(F.struct(*rest)).alias("_first"))
     # Distinct expiries of one user-day: a handful of rows.
     exp_w = Window.partitionBy("msno", "transaction_date").orderBy("membership_expire_date")

@@ -207,3 +207,118 @@ FROM user_logs l JOIN churn_labels c ON l.msno = c.msno
 WHERE l.date BETWEEN 20170101 AND 20170131
   AND c.msno IN (SELECT msno FROM members WHERE registration_init_time < 20160101)
 """
+
+
+GRACE_CHOICES = (7, 14, 30, 60, 90)
+
+
+def grace_period_sensitivity(payments: DataFrame, target_month: int = 201702,
+                             grace_choices=GRACE_CHOICES) -> DataFrame:
+    """Churn rate of the grace-period label for several grace lengths.
+
+    Each user's smallest renewal gap after the anchor expiry is found once;
+    a user churns under grace G when there is no renewal or the smallest gap
+    is G days or more.  One row per G: users, churned and churn_pct.
+    """
+    t_start, t_end = month_bounds(target_month)
+    live = payments.filter(F.col("is_cancel") == 0).select(
+        "msno", "transaction_date", "membership_expire_date")
+    anchors = (live
+               .filter(F.col("membership_expire_date").between(t_start, t_end)
+                       & (F.col("transaction_date") < t_start))
+               .groupBy("msno")
+               .agg(F.max(F.struct("transaction_date", "membership_expire_date")).alias("a"))
+               .select("msno", F.col("a.transaction_date").alias("a_td"),
+                       F.col("a.membership_expire_date").alias("a_exp")))
+    gap = F.datediff(ymd_to_date(F.col("transaction_date")), ymd_to_date(F.col("a_exp")))
+    renews = ((F.col("transaction_date") >= F.col("a_td"))
+              & (F.col("membership_expire_date") > F.col("a_exp")))
+    per_user = (anchors.join(live, "msno", "left").groupBy("msno")
+                .agg(F.min(F.when(renews, gap)).alias("min_gap")))
+    g = F.explode(F.array(*[F.lit(x) for x in grace_choices])).alias("grace_days")
+    churned = F.col("min_gap").isNull() | (F.col("min_gap") >= F.col("grace_days"))
+    return (per_user.select("msno", "min_gap", g)
+            .groupBy("grace_days")
+            .agg(F.count(F.lit(1)).alias("users"), F.count_if(churned).alias("churned"))
+            .withColumn("churn_pct", 100.0 * F.col("churned") / F.col("users")))
+
+
+def monthly_churn_rate(payments: DataFrame, first_month: int = 201501,
+                       last_month: int = 201702) -> DataFrame:
+    """Calendar churn rate of every monthly expiry cohort.
+
+    The target month T runs from ``first_month`` to ``last_month``; the
+    renewal month is the month after T.  A payment joins the cohort of its
+    expiry month, and an uncancelled payment can renew only the cohorts of
+    its own month and the month before, so each row is exploded into at most
+    three (user, month) keys before one aggregate per key.
+    """
+    def month(c):
+        return F.floor(F.col(c) / 100).cast("int")
+
+    def prev_month(m):
+        return F.when(m % 100 == 1, m - 89).otherwise(m - 1)
+
+    def month_start(m):
+        return m * 100 + 1
+    exp_m, td_m = month("membership_expire_date"), month("transaction_date")
+    live = F.col("is_cancel") == 0
+    cohort = F.struct(exp_m.alias("t"), F.lit(True).alias("in_cohort"), F.lit(False).alias("renews"))
+
+    def renewal_for(t):
+        # Paid in T or T+1 and carrying the membership into T+1.
+        nxt = F.when(t % 100 == 12, t + 89).otherwise(t + 1)
+        ok = live & (F.col("membership_expire_date") >= month_start(nxt))
+        return F.struct(t.alias("t"), F.lit(False).alias("in_cohort"), ok.alias("renews"))
+    keyed = payments.select("msno", F.explode(F.array(
+        cohort, renewal_for(td_m), renewal_for(prev_month(td_m)))).alias("k")).select("msno", "k.*")
+    per_user = (keyed.filter(F.col("t").between(first_month, last_month))
+                .groupBy("msno", "t")
+                .agg(F.bool_or("in_cohort").alias("in_cohort"), F.bool_or("renews").alias("renewed"))
+                .filter("in_cohort"))
+    return (per_user.groupBy(F.col("t").alias("target_month"))
+            .agg(F.count(F.lit(1)).alias("users"),
+                 F.count_if(~F.col("renewed")).alias("churned"))
+            .withColumn("churn_pct", 100.0 * F.col("churned") / F.col("users")))
+
+
+GRACE_PERIOD_SENSITIVITY_SQL = """
+WITH live AS (SELECT * FROM payment_txns WHERE is_cancel = 0),
+anchor AS (
+  SELECT msno, arg_max(transaction_date, (transaction_date, membership_expire_date)) AS a_td,
+         arg_max(membership_expire_date, (transaction_date, membership_expire_date)) AS a_exp
+  FROM live
+  WHERE membership_expire_date BETWEEN 20170201 AND 20170228 AND transaction_date < 20170201
+  GROUP BY msno),
+u AS (
+  SELECT a.msno, min(CASE WHEN l.transaction_date >= a.a_td AND l.membership_expire_date > a.a_exp
+         THEN date_diff('day', strptime(CAST(a.a_exp AS VARCHAR), '%Y%m%d')::DATE,
+                        strptime(CAST(l.transaction_date AS VARCHAR), '%Y%m%d')::DATE) END) AS min_gap
+  FROM anchor a LEFT JOIN live l ON a.msno = l.msno GROUP BY a.msno)
+SELECT g AS grace_days, count(*) AS users,
+       count(*) FILTER (WHERE min_gap IS NULL OR min_gap >= g) AS churned,
+       100.0 * count(*) FILTER (WHERE min_gap IS NULL OR min_gap >= g) / count(*) AS churn_pct
+FROM u, (VALUES (7), (14), (30), (60), (90)) v(g)
+GROUP BY g
+"""
+
+MONTHLY_CHURN_RATE_SQL = """
+WITH months AS (
+  SELECT DISTINCT (membership_expire_date // 100) AS t FROM payment_txns
+  WHERE membership_expire_date // 100 BETWEEN 201501 AND 201702),
+bounds AS (
+  SELECT t, t * 100 + 1 AS t_start,
+         (CASE WHEN t % 100 = 12 THEN t + 89 ELSE t + 1 END) * 100 + 1 AS r_start,
+         (CASE WHEN t % 100 = 12 THEN t + 89 ELSE t + 1 END) * 100 + 31 AS r_end
+  FROM months),
+cohort AS (SELECT DISTINCT p.msno, b.t, b.t_start, b.r_start, b.r_end
+           FROM payment_txns p JOIN bounds b ON p.membership_expire_date // 100 = b.t),
+lab AS (
+  SELECT c.t, c.msno,
+         bool_or(p.is_cancel = 0 AND p.transaction_date BETWEEN c.t_start AND c.r_end
+                 AND p.membership_expire_date >= c.r_start) AS renewed
+  FROM cohort c JOIN payment_txns p ON p.msno = c.msno GROUP BY c.t, c.msno)
+SELECT t AS target_month, count(*) AS users, count(*) FILTER (WHERE NOT renewed) AS churned,
+       100.0 * count(*) FILTER (WHERE NOT renewed) / count(*) AS churn_pct
+FROM lab GROUP BY t
+"""

@@ -11,7 +11,6 @@ in a few driver threads so their Spark jobs overlap.
 from __future__ import annotations
 
 import logging
-import math
 import random
 import time
 from concurrent.futures import ThreadPoolExecutor
@@ -391,8 +390,4 @@ def timed(label: str):
         def __exit__(self, *exc):
             self.elapsed = time.time() - self.t
             log.warning("%s took %.1f s", label, self.elapsed)
-    return _T()
-
-
-def log_uniform_ok(c: float) -> bool:
-    return 0.01 <= c <= 1000 and math.isfinite(c)
+    return _T()
\ No newline at end of file

@@ -189,10 +189,10 @@ def user_behaviour_by_class(labels: DataFrame, logs: DataFrame, payments: DataFr
                                       F.avg("num_unq").alias("mean_num_unq"),
                                       F.avg("total_secs").alias("mean_total_secs"))
              .join(labelled, "msno"))
-    med_unq = exact_quantiles(logs, ["msno"], "num_unq", {"median_num_unq": 0.5}) \
-        .drop("n").join(labelled, "msno")
-    med_secs = exact_quantiles(logs, ["msno"], "total_secs", {"median_total_secs": 0.5}) \
-        .drop("n").join(labelled, "msno")
+    med_unq = exact_quantiles(logs, ["msno"], "num_unq", {"median_num_unq": 0.5},
+                              keys=labelled).drop("n")
+    med_secs = exact_quantiles(logs, ["msno"], "total_secs", {"median_total_secs": 0.5},
+                               keys=labelled).drop("n")
     pay = (payments.groupBy("msno")
            .agg(F.sum("actual_amount_paid").alias("total_paid"),
                 F.avg("payment_plan_days").alias("mean_plan_days")).join(labelled, "msno"))

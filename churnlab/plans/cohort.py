@@ -124,3 +124,13 @@ def export_leak_free_features(spark: SparkSession, tables_dir: str, out_dir: str
     C.spread_method_flags(df).withColumn("feature_cutoff", F.lit(feature_cutoff)) \
         .write.mode("errorifexists").parquet(path)
     return path
+
+
+def grace_period_sensitivity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Churn rate of the grace-period label for grace lengths 7 to 90 days."""
+    return L.grace_period_sensitivity(Tables(spark, tables_dir).payments)
+
+
+def monthly_churn_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Calendar churn rate of every monthly expiry cohort."""
+    return L.monthly_churn_rate(Tables(spark, tables_dir).payments)

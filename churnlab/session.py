@@ -61,11 +61,6 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
     return path
 
 
-def set_timezone_utc(spark: SparkSession) -> None:
-    """Dates are calendar days; keep the session in UTC so they never shift."""
-    spark.conf.set("spark.sql.session.timeZone", "UTC")
-
-
 def materialize(df):
     """Write ``df`` once into the shared checkpoint folder and read it back.
 

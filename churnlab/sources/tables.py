@@ -70,11 +70,6 @@ def log_observation(name: str, observation: Observation) -> dict:
     return metrics
 
 
-def load(spark: SparkSession, base_dir: str, *names: str) -> list[DataFrame]:
-    """Scan several tables at once (no validation beyond the schema)."""
-    return [read_table(spark, base_dir, n) for n in names]
-
-
 def read_csv(spark: SparkSession, path: str, name: str, header: bool = True) -> DataFrame:
     """A CSV export of table ``name`` typed by its declared schema.
 

@@ -113,9 +113,10 @@ def test_exact_quantiles_on_a_large_group_use_the_bracket(spark, monkeypatch):
         return original(counts, *args, **kwargs)
     monkeypatch.setattr(Q, "quantiles_from_counts", spy)
     probs = {"q1": 0.25, "median": 0.5, "q3": 0.75, "p99": 0.99}
-    got = {r.g: r for r in Q.exact_quantiles(df, ["g"], "v", probs).collect()}
-    # Tiny groups cannot bracket two adjacent ranks and take the full path.
-    assert fell_back == ["small"]
+    got = {r.g: r for r in Q.exact_quantiles(df, ["g"], "v", probs,
+                                             large_group_rows=1000).collect()}
+    # The small group is ranked directly; the large one never falls back.
+    assert sorted(set(fell_back)) == ["small"]
     for g, data in (("big", big), ("small", small)):
         for name, p in probs.items():
             assert abs(got[g][name] - np.quantile(data, p)) < 1e-9
