@@ -211,19 +211,24 @@ def feature_set_comparison(spark: SparkSession, tables_dir: str, seed: int = DEF
         "logs": (logs_only_training_table(t.labels, t.members, t.logs), 1.0),
         "no_logs": (members_without_logs_table(t.labels, t.members, t.payments, t.logs), 1000.0),
     }
-    out = []
-    for name, (table, c) in sets.items():
+    def run(item):
+        name, (table, c) = item
         table = table.join(split, "msno")
         cat = [x for x in MD.MERGED_CATEGORICAL if x in table.columns]
         num = [x for x in MD.merged_numeric(table)]
         rows = MD.right_sized(MD.prepare_inputs(table, cat, num))
         train = rows.filter(F.col("split") == "train")
         model = MD.fit_merged(train, cat, num, c)
+        found = []
         for part in ("val", "test"):
             scored = MD.churn_probability(model.transform(rows.filter(F.col("split") == part)))
             m = MD.evaluate(scored)
-            out.append((name, part, m["n_rows"], m["f1"], m["precision"], m["recall"],
-                        m["log_loss"], m["auc"]))
+            found.append((name, part, m["n_rows"], m["f1"], m["precision"], m["recall"],
+                          m["log_loss"], m["auc"]))
+        return found
+    # The three fits are independent; their Spark jobs overlap.
+    with ThreadPoolExecutor(max_workers=len(sets)) as pool:
+        out = [row for rows in pool.map(run, sets.items()) for row in rows]
     return spark.createDataFrame(out, "feature_set string, split string, n_rows bigint, f1 double, "
                                       "precision double, recall double, log_loss double, auc double")
 
