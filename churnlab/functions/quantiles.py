@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from churnlab.session import materialize
+
 
 def counted(df: DataFrame, groups: list[str], value: str) -> DataFrame:
     """Rows per group and value: the input of :func:`quantiles_from_counts`."""
@@ -113,7 +115,7 @@ def exact_quantiles(df: DataFrame, groups: list[str], value: str, probs: dict[st
     if not large_rows:
         return quantiles_from_counts(counts.withColumnRenamed("_v", value), groups, value, probs)
     # Large groups exist: the counted values are read by several branches.
-    counts = counts.checkpoint(eager=True)
+    counts = materialize(counts)
     spark = df.sparkSession
     large = spark.createDataFrame(large_rows, sizes.select(*groups).schema)
     direct = quantiles_from_counts(

@@ -30,6 +30,7 @@ from churnlab.functions.draws import uniform
 from churnlab.functions.ranking import exact_rank
 from churnlab.operators.metrics import class_metrics, log_loss, roc_curve
 from churnlab.operators.sampling import class_counts, oversample_minority
+from churnlab.session import materialize
 
 log = logging.getLogger(__name__)
 
@@ -64,7 +65,7 @@ def right_sized(df: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION) ->
     cluster.  Checkpointing also cuts lineage, so a lost executor re-reads
     the table instead of recomputing it.
     """
-    saved = df.checkpoint()
+    saved = materialize(df)
     n = saved.count()
     parts = max(1, -(-n // rows_per_partition))
     if parts < saved.rdd.getNumPartitions():

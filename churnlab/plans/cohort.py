@@ -6,13 +6,13 @@ import logging
 import os
 import time
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlab.operators import cohort as C
 from churnlab.operators import labels as L
 from churnlab.plans.context import Tables
-from churnlab.sources.tables import log_observation, read_validated
+from churnlab.sources.tables import read_validated, rejection_counts
 
 log = logging.getLogger(__name__)
 
@@ -101,16 +101,14 @@ def export_cohort_features(spark: SparkSession, tables_dir: str, out_dir: str,
     """
     started = time.time()
     run_stamp = run_stamp or str(int(started))
-    obs = {n: Observation(f"{n}_rows") for n in ("members", "payment_txns", "user_logs")}
-    members = read_validated(spark, tables_dir, "members", obs["members"])
-    payments = read_validated(spark, tables_dir, "payment_txns", obs["payment_txns"])
-    logs = read_validated(spark, tables_dir, "user_logs", obs["user_logs"])
+    names = ("members", "payment_txns", "user_logs")
+    members, payments, logs = (read_validated(spark, tables_dir, n) for n in names)
     rows = C.cohort_feature_rows(members, payments, logs, **params)
     path = os.path.join(out_dir, f"run={run_stamp}")
     (C.spread_method_flags(rows).write.mode("errorifexists")
      .partitionBy("split").parquet(path))
-    for name, o in obs.items():
-        log_observation(name, o)
+    for name in names:
+        rejection_counts(spark, tables_dir, name)
     log.warning("cohort export written to %s in %.1f s", path, time.time() - started)
     return path
 

@@ -12,6 +12,7 @@ from churnlab.operators import encoding as EN
 from churnlab.operators import sampling as S
 from churnlab.plans.cohort import expiry_cohort_feature_export
 from churnlab.plans.context import Tables
+from churnlab.session import materialize
 
 log = logging.getLogger(__name__)
 
@@ -43,7 +44,7 @@ def write_holdout_split(spark: SparkSession, tables_dir: str, out_dir: str,
     partitioned write per table), log the audit and return it."""
     t = Tables(spark, tables_dir)
     assignment = S.user_holdout_split(t.labels, t.members, seed)
-    assignment = assignment.checkpoint()
+    assignment = materialize(assignment)
     tables = {"labels": t.labels, "members": t.members, "user_logs": t.logs,
               "payment_txns": t.payments}
     for name, table in tables.items():
@@ -67,7 +68,7 @@ def write_undersampled_tables(spark: SparkSession, tables_dir: str, out_dir: str
     """Write the undersampled labels and the members, logs and payments of
     the kept users."""
     t = Tables(spark, tables_dir)
-    kept = S.undersampled_user_set(t.labels, ratio, seed).checkpoint()
+    kept = materialize(S.undersampled_user_set(t.labels, ratio, seed))
     kept.write.mode("errorifexists").parquet(os.path.join(out_dir, "labels"))
     for name, table in (("members", t.members), ("user_logs", t.logs), ("payment_txns", t.payments)):
         table.join(kept.select("msno"), "msno", "left_semi") \

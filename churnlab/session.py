@@ -43,15 +43,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Models, run outputs and stream checkpoints go below it so every executor
-    sees them.  Only when the setting is absent (a local run) is a fresh
-    folder made and recorded in the session.
+    sees them.  When the setting is absent, the context's checkpoint folder
+    is used; only when neither exists (a local run) is a fresh folder made
+    and set as the context's checkpoint folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
         root = tempfile.mkdtemp(prefix="churnlab-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(root)
     return root
 
 
@@ -69,4 +70,5 @@ def materialize(df):
     instead of once per action, and its lineage is cut so a lost executor
     re-reads it rather than recomputing it from the raw tables.
     """
+    checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 import os
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
@@ -45,28 +45,25 @@ def rejected_condition(name: str):
     return cond
 
 
-def read_validated(spark: SparkSession, base_dir: str, name: str,
-                   observation: Observation | None = None) -> DataFrame:
-    """Scan a table, count rejected rows through ``observation`` and drop them.
+def read_validated(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    """Scan a table and drop the rows that cannot be used (see
+    :func:`rejected_condition`); :func:`rejection_counts` reports them."""
+    df = read_table(spark, base_dir, name)
+    return df.filter(~rejected_condition(name))
+
 
-    The count is collected as a side metric of whatever action runs the plan,
-    so validation costs no extra pass.  Call :func:`log_observation` after the
-    action to report it.
+def rejection_counts(spark: SparkSession, base_dir: str, name: str) -> dict:
+    """Rows read and rows rejected for one table, logged and returned.
+
+    Only the key and date columns are read (the scan is pruned to them), so
+    the count costs a fraction of a pass over the table.
     """
-    df = read_table(spark, base_dir, name)
-    bad = rejected_condition(name)
-    if observation is not None:
-        df = df.observe(observation,
-                        F.count(F.lit(1)).alias("rows"),
-                        F.count_if(bad).alias("rejected"))
-    return df.filter(~bad)
-
-
-def log_observation(name: str, observation: Observation) -> dict:
-    """Log and return the row and rejection counts of a finished scan."""
-    metrics = dict(observation.get)
-    log.warning("table %s: %s rows read, %s rejected", name,
-                metrics.get("rows"), metrics.get("rejected"))
+    cols = sorted(set(schemas.REQUIRED.get(name, []) + schemas.DATE_COLUMNS.get(name, [])))
+    df = read_table(spark, base_dir, name).select(*cols)
+    row = df.agg(F.count(F.lit(1)).alias("rows"),
+                 F.count_if(rejected_condition(name)).alias("rejected")).first()
+    metrics = {"rows": row["rows"], "rejected": row["rejected"]}
+    log.warning("table %s: %s rows read, %s rejected", name, metrics["rows"], metrics["rejected"])
     return metrics
 
 

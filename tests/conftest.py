@@ -9,9 +9,9 @@ from churnlab.session import build_session
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("local[4]", app_name="churnlab-tests", shuffle_partitions=4)
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="churnlab-test-ckpt-"))
-    session.sparkContext.setCheckpointDir(session.conf.get("spark.checkpoint.dir"))
+    # Only a run without a configured checkpoint folder gets a scratch one.
+    if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="churnlab-test-ckpt-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
