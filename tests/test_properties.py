@@ -164,3 +164,16 @@ def test_payment_gaps_match_a_sequential_scan(spark):
     for policy in ("null", "zero"):
         got = sorted((tuple(r) for r in payment_gaps(df, policy).collect()), key=repr)
         assert got == _scan_gaps(rows, policy), policy
+
+
+def test_new_label_views_agree_with_the_labels(spark, mid_dir):
+    payments = Tables(spark, mid_dir).payments
+    grace = {r.grace_days: r for r in L.grace_period_sensitivity(payments).collect()}
+    labels = L.grace_period_labels(payments)
+    assert grace[30].users == labels.count()
+    assert grace[30].churned == labels.filter("is_churn = 1").count()
+    assert [grace[g].churned for g in sorted(grace)] == sorted(grace[g].churned for g in grace)[::-1]
+    monthly = {r.target_month: r for r in L.monthly_churn_rate(payments).collect()}
+    cal = L.calendar_churn_labels(payments)
+    assert monthly[201702].users == cal.count()
+    assert monthly[201702].churned == cal.filter("is_churn = 1").count()
