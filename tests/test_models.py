@@ -74,3 +74,25 @@ def test_folds_are_balanced_and_cover_users(spark):
     for cls in (0, 1):
         sizes = [v for (f, c), v in per.items() if c == cls]
         assert len(sizes) == 3 and max(sizes) - min(sizes) <= 1
+
+
+def test_glm_matches_numpy_irls(spark):
+    rng = np.random.default_rng(4)
+    x = rng.normal(size=(400, 2))
+    p = 1 / (1 + np.exp(-(0.3 + x @ np.array([1.2, -0.7]))))
+    y = (rng.random(400) < p).astype(float)
+    df = spark.createDataFrame([(float(a), float(b), int(t)) for (a, b), t in zip(x, y)],
+                               "a double, b double, is_churn int")
+    table, _ = MD.glm_inference(df, ["a", "b"])
+    got = {r.term: r for r in table.collect()}
+    xb = np.hstack([np.ones((400, 1)), x])
+    w = np.zeros(3)
+    for _ in range(30):
+        mu = 1 / (1 + np.exp(-xb @ w))
+        h = (xb.T * (mu * (1 - mu))) @ xb
+        w += np.linalg.solve(h, xb.T @ (y - mu))
+    mu = 1 / (1 + np.exp(-xb @ w))
+    se = np.sqrt(np.diag(np.linalg.inv((xb.T * (mu * (1 - mu))) @ xb)))
+    for term, est, s in zip(["(Intercept)", "a", "b"], w, se):
+        assert abs(got[term].estimate - est) < 1e-6
+        assert abs(got[term].std_error - s) < 1e-6
