@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from churnlab.functions.draws import uniform
 from churnlab.functions.ranking import exact_rank
 from churnlab.operators.cohort import split_column
+from churnlab.session import materialize
 
 DEFAULT_SEED = 42
 SPLITS = ("train", "val", "test")
@@ -53,7 +54,8 @@ def user_holdout_split(labels: DataFrame, members: DataFrame, seed: int = DEFAUL
     ranked = exact_rank(users, uniform(F.col("msno"), seed), "msno")
     split = (F.when(F.col("rank") <= test, "test")
              .when(F.col("rank") <= test + val, "val").otherwise("train"))
-    return ranked.select("msno", split.alias("split"), "is_churn")
+    # One small row per user, read by every table the split is carried to.
+    return materialize(ranked.select("msno", split.alias("split"), "is_churn"))
 
 
 def carry_split(table: DataFrame, assignment: DataFrame) -> DataFrame:
