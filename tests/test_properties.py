@@ -177,3 +177,32 @@ def test_new_label_views_agree_with_the_labels(spark, mid_dir):
     cal = L.calendar_churn_labels(payments)
     assert monthly[201702].users == cal.count()
     assert monthly[201702].churned == cal.filter("is_churn = 1").count()
+
+
+def test_approximate_quantiles_meet_their_rank_bound(spark, mid_dir):
+    import numpy as np
+    from churnlab.operators.stats import approx_listening_quantiles
+    logs = Tables(spark, mid_dir).logs
+    frame = logs.toPandas()
+    n = len(frame)
+    for r in approx_listening_quantiles(logs).collect():
+        col = np.sort(frame[r.measure].to_numpy(dtype=float))
+        assert r.value in set(col)
+        below = np.searchsorted(col, r.value, side="left")
+        upto = np.searchsorted(col, r.value, side="right")
+        target = r.q * n
+        assert below - 0.001 * n <= target <= upto + 0.001 * n, (r.measure, r.q)
+
+
+def test_daily_active_users_within_bound(spark, mid_dir):
+    from churnlab.operators.stats import approx_daily_active_users
+    logs = Tables(spark, mid_dir).logs
+    exact = {r.day: r.n for r in logs.groupBy(F.try_to_date(F.col("date").cast("string"),
+                                                            "yyyyMMdd").alias("day"))
+             .agg(F.count_distinct("msno").alias("n")).collect()}
+    for r in approx_daily_active_users(logs).collect():
+        e = exact[r.day]
+        if e < 100:
+            assert r.active_users == e
+        else:
+            assert abs(r.active_users - e) <= 0.05 * e
