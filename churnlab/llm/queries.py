@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from churnlab.llm import byte_bpe, exact_dedup, line_dedup, packing, repetition_rules
-from churnlab.llm.common import read_documents
+from churnlab.llm import byte_bpe, exact_dedup, line_dedup, packing, personal_data, quality_classifier, repetition_rules, toxicity
+from churnlab.llm.common import materialize, read_documents, read_labels
 
 
 def line_deduplication(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -45,3 +45,41 @@ def repetition_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts of words, symbols and repetitions in every document, and whether it
     passes the rules on them."""
     return repetition_rules.repetition_verdicts(read_documents(spark, tables_dir))
+
+#: A document counts as having a label from this probability on.
+LABEL_THRESHOLD = 0.3
+
+
+def _fold(n: int) -> Column:
+    """A document's fold: the checksum of its identifier as text, modulo ``n``."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % n
+
+
+def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's probability of being toxic.  One fold of four (remainder 2)
+    is held out of the fit."""
+    docs, held_out = read_documents(spark, tables_dir), _fold(4) == 2
+    labels = read_labels(spark, tables_dir).filter(~held_out).select(F.col("doc_id").alias("id"), F.col("toxic").alias("label"))
+    model = toxicity.fit_toxicity(toxicity.training_sample(docs, labels))
+    return toxicity.score_toxicity(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= LABEL_THRESHOLD).cast("int").alias("predicted"),
+        "passages")
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's probability of being of good quality.  One fold of five
+    (remainder 0) is held out of the fit."""
+    held_out = _fold(5) == 0
+    statistics = materialize(quality_classifier.text_statistics(read_documents(spark, tables_dir)))
+    labels = read_labels(spark, tables_dir).filter(~held_out).select("doc_id", F.col("quality").alias("label"))
+    rules = quality_classifier.fit_rules(materialize(statistics.join(labels, "doc_id")))
+    return statistics.select("doc_id", held_out.alias("held_out"), rules.probability().alias("score")).withColumn(
+        "predicted", (F.col("score") >= LABEL_THRESHOLD).cast("int"))
+
+
+def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The personal data in every document: what the patterns find, counted and as
+    a digest, and all spans."""
+    docs = read_documents(spark, tables_dir)
+    found = personal_data.find_personal_data(docs, personal_data.fit_field(docs))
+    return found.select("doc_id", "n_email", "n_ip", "n_card", "n_phone", F.sha2("base", 256).alias("base_sha256"), "spans")
