@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from churnlab.llm import byte_bpe, exact_dedup, line_dedup, packing, personal_data, quality_classifier, repetition_rules, toxicity
+from churnlab.llm import byte_bpe, exact_dedup, line_dedup, packing, personal_data, quality_classifier, repetition_rules, shingle_join, toxicity
 from churnlab.llm.common import materialize, read_documents, read_labels
 
 
@@ -83,3 +83,8 @@ def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_documents(spark, tables_dir)
     found = personal_data.find_personal_data(docs, personal_data.fit_field(docs))
     return found.select("doc_id", "n_email", "n_ip", "n_card", "n_phone", F.sha2("base", 256).alias("base_sha256"), "spans")
+
+
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with the group of texts that its near duplicates connect."""
+    return shingle_join.near_duplicate_components(read_documents(spark, tables_dir))
