@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from churnlab.llm import byte_bpe, exact_dedup, line_dedup, packing, personal_data, quality_classifier, repetition_rules, shingle_join, toxicity
+from churnlab.llm import byte_bpe, exact_dedup, line_dedup, packing, personal_data, quality_classifier, repetition_rules, shingle_join, substring_dedup, toxicity
 from churnlab.llm.common import materialize, read_documents, read_labels
 
 
@@ -33,14 +33,19 @@ def byte_token_round_trip(spark: SparkSession, tables_dir: str, tokenizer_dir: s
         F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
-def packed_sequences(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """The place of every document's pieces in training sequences of 4096 tokens.
+def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The place of the documents' pieces in training sequences of 4096 tokens.
     The folder of vocabularies defaults to ``TOKENIZER_DIR``."""
     tokenizer = packing.read_tokenizer(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
-    pieces = packing.token_pieces(read_documents(spark, tables_dir), tokenizer)
+    pieces = packing.token_pieces(docs, tokenizer)
     return packing.pack_pieces(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
 
 
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The place of every document's pieces in training sequences."""
+    return pack_documents(read_documents(spark, tables_dir))
+
+
 def repetition_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts of words, symbols and repetitions in every document, and whether it
     passes the rules on them."""
@@ -55,15 +60,24 @@ def _fold(n: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % n
 
 
+def _toxicity_model(spark: SparkSession, docs: DataFrame, tables_dir: str) -> toxicity.ToxicityModel | None:
+    """The model fitted on labelled documents; one fold of four (remainder 2) is
+    held out."""
+    labels = read_labels(spark, tables_dir).filter(_fold(4) != 2).select(F.col("doc_id").alias("id"), F.col("toxic").alias("label"))
+    return toxicity.fit_toxicity(toxicity.training_sample(docs, labels))
+
+
 def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document's probability of being toxic.  One fold of four (remainder 2)
-    is held out of the fit."""
-    docs, held_out = read_documents(spark, tables_dir), _fold(4) == 2
-    labels = read_labels(spark, tables_dir).filter(~held_out).select(F.col("doc_id").alias("id"), F.col("toxic").alias("label"))
-    model = toxicity.fit_toxicity(toxicity.training_sample(docs, labels))
-    return toxicity.score_toxicity(docs, model).select(
-        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= LABEL_THRESHOLD).cast("int").alias("predicted"),
-        "passages")
+    """Every document's probability of being toxic, and its toxic passages."""
+    docs = read_documents(spark, tables_dir)
+    return toxicity.score_toxicity(docs, _toxicity_model(spark, docs, tables_dir)).select(
+        "doc_id", (_fold(4) == 2).alias("held_out"), "score",
+        (F.col("score") >= LABEL_THRESHOLD).cast("int").alias("predicted"), "passages")
+
+
+def without_toxic_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """``docs`` without those that are toxic."""
+    return toxicity.drop_toxic(docs, _toxicity_model(spark, docs, tables_dir), LABEL_THRESHOLD)
 
 
 def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -88,3 +102,9 @@ def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with the group of texts that its near duplicates connect."""
     return shingle_join.near_duplicate_components(read_documents(spark, tables_dir))
+
+
+def repeated_string_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without the strings that earlier ones have."""
+    left = substring_dedup.remove_repeated_strings(read_documents(spark, tables_dir))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

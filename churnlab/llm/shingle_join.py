@@ -166,14 +166,14 @@ def _verify(group: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"a": names[linked], "b": names[component[linked]]})
 
 
-def near_duplicate_components(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """One row per document: the identifier, ``n_shingles`` (its set's size) and
-    ``component_id``, the smallest identifier that links reach.
+def similarity_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """One row per document: its key ``doc`` (``id`` and ``text_hash``), ``size`` of its
+    set, and ``first``, the key with the smallest identifier that links reach.
 
     ASCII letters are compared in lower case.  A null or empty text has an empty
-    set and links with nothing, so it is its own component.  Documents with the
-    same set link with each other, repeated rows included.  A null identifier is
-    never the smallest unless no other is there.  Other columns are not read.
+    set and links with nothing, so it is its own group.  Documents with the
+    same set link with each other, repeated rows included.  Null identifiers
+    sort last.  Other columns are not read.
     """
     spark = docs.sparkSession
     id_type = docs.schema[id_column].dataType.simpleString()
@@ -223,9 +223,24 @@ def near_duplicate_components(docs: DataFrame, id_column: str = "doc_id", text_c
     roots = connected_components(links)
     joined = (named.join(roots, named["name"] == roots["node"], "left")
               .select("doc", "size", F.coalesce("root", "name").alias("root")))
-    smallest = materialize(joined.filter("size > 0").groupBy("root").agg(F.min("doc.id").alias("component_id"), F.count("*").alias("n"))
+    key = F.struct(F.col("doc.id").isNull().alias("no_id"), "doc.id", "doc.text_hash")
+    smallest = materialize(joined.filter("size > 0").groupBy("root").agg(F.min(key).alias("first"), F.count("*").alias("n"))
                            .filter("n > 1").drop("n"))
-    own = F.col("doc.id")
+    linked = (F.col("size") > 0) & F.col("first").isNotNull()
     return joined.join(smallest, "root", "left").select(
-        own.alias(id_column), F.col("size").alias("n_shingles"),
-        F.when(F.col("size") > 0, F.coalesce("component_id", own)).otherwise(own).alias("component_id"))
+        "doc", "size", F.when(linked, F.struct("first.id", "first.text_hash")).otherwise(F.col("doc")).alias("first"))
+
+
+def near_duplicate_components(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """One row per document: the identifier, ``n_shingles`` and ``component_id``, the
+    smallest identifier that links reach; see ``similarity_groups``."""
+    return similarity_groups(docs, id_column, text_column).select(
+        F.col("doc.id").alias(id_column), F.col("size").alias("n_shingles"), F.col("first.id").alias("component_id"))
+
+
+def keep_one_of_each_group(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """``docs`` with only the document of smallest identifier of each group, once.
+    All columns are carried along, whatever their names."""
+    firsts = similarity_groups(docs, id_column, text_column).select(F.col("first").alias("doc")).distinct()
+    rows = docs.select(document_key(id_column, text_column).alias("doc"), F.struct("*").alias("row"))
+    return rows.join(firsts, "doc").groupBy("doc").agg(F.first("row").alias("row")).select("row.*")

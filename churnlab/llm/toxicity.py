@@ -215,21 +215,14 @@ def _calibrate(sample: DataFrame, model: ToxicityModel) -> ToxicityModel:
     return model
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel | None, id_column: str = "doc_id",
-                   text_column: str = "text") -> DataFrame:
-    """The identifier, ``score`` (probability that the text is toxic) and
-    ``passages`` (start and end in words, and surprise) of every document.
+_SCORED = "score double, passages array<struct<start:int,end:int,surprise:double>>"
 
-    A null or empty text has no passages and the lowest score.  Without a model
-    every score is 0.  Repeated rows and null identifiers stay as they are, and
-    other columns are not read.
-    """
-    kind = "score double, passages array<struct<start:int,end:int,surprise:double>>"
-    if model is None:
-        return docs.select(id_column, F.lit(0.0).alias("score"), F.lit(None).cast(kind.split("passages ")[1]).alias("passages"))
+
+def _scorer(docs: DataFrame, model: ToxicityModel):
+    """The function that scores texts, as a Spark column function."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf(kind)
+    @F.pandas_udf(_SCORED)
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         model = shared.value
         scores = _WordScores(model)
@@ -239,7 +232,29 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel | None, id_column: str
                 best, total, found = _evidence(scores.of_text(text), model)
                 a, b = _features(best, total)
                 odds = model.slope[0] * a + model.slope[1] * b + model.intercept
-                rows.append((1 / (1 + math.exp(-max(-500.0, min(500.0, odds)))), [dict(zip(("start", "end", "surprise"), one)) for one in found]))
+                rows.append((1 / (1 + math.exp(-max(-500.0, min(500.0, odds)))),
+                             [dict(zip(("start", "end", "surprise"), one)) for one in found]))
             yield pd.DataFrame(rows, columns=["score", "passages"])
 
-    return docs.select(F.col(id_column), score(whole_text(text_column)).alias("s")).select(id_column, "s.*")
+    return score
+
+
+def score_toxicity(docs: DataFrame, model: ToxicityModel | None, id_column: str = "doc_id",
+                   text_column: str = "text") -> DataFrame:
+    """The identifier, ``score`` (probability that the text is toxic) and
+    ``passages`` (start and end in words, and surprise) of every document.
+
+    A null or empty text has no passages and the lowest score.  Without a model
+    every score is 0.  Repeated rows and null identifiers stay as they are, and
+    other columns are not read.
+    """
+    if model is None:
+        nothing = F.from_json(F.lit('{"score": 0.0, "passages": []}'), _SCORED)
+        return docs.select(F.col(id_column), nothing.alias("s")).select(id_column, "s.*")
+    return docs.select(F.col(id_column), _scorer(docs, model)(whole_text(text_column)).alias("s")).select(id_column, "s.*")
+
+
+def drop_toxic(docs: DataFrame, model: ToxicityModel | None, threshold: float, text_column: str = "text") -> DataFrame:
+    """``docs`` without texts that score ``threshold`` or more.  Without a model all
+    stay.  All columns are carried along."""
+    return docs if model is None else docs.filter(_scorer(docs, model)(whole_text(text_column))["score"] < threshold)
