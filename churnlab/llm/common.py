@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from churnlab.session import materialize
@@ -9,7 +12,8 @@ from churnlab.session import materialize
 #: The characters that separate words and that comparisons ignore.
 ASCII_SPACES = " \t\n\x0b\f\r"
 
-__all__ = ["ASCII_SPACES", "read_documents", "read_labels", "whole_text", "without_spaces", "document_key", "materialize"]
+__all__ = ["ASCII_SPACES", "read_documents", "read_labels", "whole_text", "without_spaces", "document_key", "slices",
+           "materialize"]
 
 
 def read_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -43,3 +47,11 @@ def document_key(id_column: str = "doc_id", text_column: str = "text") -> Column
     repeat: the identifier together with a hash of the text.  Rows that agree
     in both are the same document."""
     return F.struct(F.col(id_column).alias("id"), F.xxhash64(whole_text(text_column)).alias("text_hash"))
+
+
+def slices(batches: Iterator[pd.DataFrame], rows: int) -> Iterator[pd.DataFrame]:
+    """``batches`` cut into parts of at most ``rows`` rows, for work that needs much
+    memory for each row."""
+    for batch in batches:
+        for start in range(0, len(batch), rows):
+            yield batch.iloc[start:start + rows]
