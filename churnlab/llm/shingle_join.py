@@ -3,10 +3,11 @@
 Two texts link when their sets' Jaccard similarity reaches the threshold.  Sets
 are ordered with common shingles last, so linked sets share a shingle among their
 first ones.  An index lists the sets by those shingles.  Each list is cut into
-blocks by size, and no link goes from one block to the next.  A block's sets are
-gathered around its leader and compared in an order that reuses answers: how far
-sets are from one already compared with all bounds how far they are from each
-other, so few sets need a comparison of their own.
+blocks by size, and no link goes from one block to the next.  Two sets that only
+meet in small blocks must meet in many of them, or they can't link.  What is left
+is gathered around the leader of each block or pair, and compared in an order that
+reuses answers: how far sets are from one already compared with all bounds how far
+they are from each other, so few sets need a comparison of their own.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from churnlab.llm.common import document_key, materialize, whole_text
 from churnlab.llm.components import connected_components
@@ -31,6 +32,9 @@ LEAST_SIMILARITY = 75
 #: never the result.
 COMMON_IN_BATCH, COMMON_SHINGLES = 10, 100_000
 
+#: Blocks of up to so many sets count how often each two of them meet.
+SMALL_BLOCK = 4
+
 #: Hashes of words that a worker remembers.
 MEMO_ENTRIES = 500_000
 
@@ -106,9 +110,10 @@ def size_blocks(key: np.ndarray, size: np.ndarray) -> np.ndarray:
     return np.concatenate(([0], np.cumsum(apart)))
 
 
-def _leaders(entries: pd.DataFrame) -> pd.DataFrame:
-    """For the index entries of a range of shingles: each set with the leaders of
-    its blocks, where a block has two sets or more."""
+def _meetings(entries: pd.DataFrame) -> pd.DataFrame:
+    """For the index entries of a range of shingles: how often each two sets (``leader``
+    and ``name``, with their sizes) meet in small blocks; and each set of a larger
+    block with the block's leader, where ``times`` is null."""
     key, name, size = (np.frombuffer(b"".join(entries[c]), kind) for c, kind in (("keys", "u8"), ("names", "i8"), ("sizes", "i4")))
     order = np.lexsort((name, size, key))
     key, name, size = key[order], name[order], size[order].astype("i8")
@@ -116,9 +121,30 @@ def _leaders(entries: pd.DataFrame) -> pd.DataFrame:
     key, name, size = key[fresh], name[fresh], size[fresh]
     block = size_blocks(key, size)
     starts = np.flatnonzero(np.append(True, block[1:] != block[:-1]))
+    count = np.diff(np.append(starts, len(block)))[block]
     leader = np.minimum.reduceat(name, starts)[block]
-    shared = np.diff(np.append(starts, len(block)))[block] > 1
-    return pd.DataFrame({"name": name[shared], "leader": leader[shared]}).drop_duplicates()
+    large = count > SMALL_BLOCK
+    found = [pd.DataFrame({"leader": leader[large], "name": name[large]}).drop_duplicates()]
+    pairs = []
+    for apart in range(1, SMALL_BLOCK):
+        one = np.flatnonzero((block[apart:] == block[:-apart]) & ~large[apart:])
+        other = one + apart
+        swap = name[one] > name[other]
+        one, other = np.where(swap, other, one), np.where(swap, one, other)
+        pairs.append(pd.DataFrame({"leader": name[one], "name": name[other], "size1": size[one], "size2": size[other]}))
+    found.append(pd.concat(pairs).groupby(["leader", "name", "size1", "size2"]).size().rename("times").reset_index())
+    return pd.concat(found)[["leader", "name", "size1", "size2", "times"]].astype(
+        {"size1": "Int64", "size2": "Int64", "times": "Int64"})
+
+
+def _can_link() -> Column:
+    """Whether two sets met often enough.  Behind the first shingles of a set lie at
+    most ``rest`` that it can share besides those met."""
+    def rest(size: str) -> Column:
+        return F.ceil(F.col(size) * LEAST_SIMILARITY / 100) - 1
+
+    needed = (F.col("size1") + F.col("size2")) * LEAST_SIMILARITY / (100 + LEAST_SIMILARITY)
+    return F.col("times") + F.greatest(rest("size1"), rest("size2")) >= needed
 
 
 def linked_sets(names: np.ndarray, sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -207,7 +233,11 @@ def similarity_groups(docs: DataFrame, id_column: str = "doc_id", text_column: s
 
     around = materialize(
         texts.select("text").mapInPandas(index, "part int, keys binary, names binary, sizes binary")
-        .groupBy("part").applyInPandas(_leaders, "name long, leader long").distinct())
+        .groupBy("part").applyInPandas(_meetings, "leader long, name long, size1 long, size2 long, times long")
+        .groupBy("leader", "name").agg(F.max("size1").alias("size1"), F.max("size2").alias("size2"), F.sum("times").alias("times"),
+                                       F.bool_or(F.isnull("times")).alias("large_block"))
+        .filter(F.col("large_block") | _can_link()).select("leader", "name"))
+    around = around.unionByName(around.select("leader", F.col("leader").alias("name")))
     # One text stands for each set that has a leader.
     chosen = (named.groupBy("name").agg(F.min("doc").alias("doc"))
               .join(around.groupBy("name").agg(F.collect_set("leader").alias("leaders")), "name"))
