@@ -40,10 +40,15 @@ _CHUNK = re.compile(
     f"| ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 
 #: Encoded chunks that a worker remembers, and their greatest length.
-MEMO_ENTRIES = 600_000
+MEMO_ENTRIES = 400_000
 MEMO_CHARS = 40
 
 
+def parse_ranks(rank_file: bytes) -> dict[bytes, int]:
+    """The vocabulary in a rank file: each token's bytes and rank."""
+    return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_file.splitlines())}
+
+
 class PerfectHash:
     """Token bytes to rank, by hash and displace: a first hash picks a bucket, and
     the bucket's seed sends each of its keys to a slot of its own."""
@@ -122,10 +127,9 @@ class Encoder(dict):
 
     def __init__(self, rank_file: bytes):
         super().__init__()
-        self.ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_file.splitlines()) if token}
+        self.ranks = parse_ranks(rank_file)
         self.whole = PerfectHash(self.ranks)
         self.split = regex.compile(SPLIT_PATTERN).findall
-        self.tokens = dict(zip(self.ranks.values(), self.ranks))
 
     def __missing__(self, chunk: str) -> bytes:
         letters = chunk[1:] if chunk[0] == " " else chunk
@@ -144,10 +148,7 @@ class Encoder(dict):
         return packed
 
     def encode(self, text: str) -> np.ndarray:
-        return np.frombuffer(b"".join(map(self.__getitem__, _CHUNK.findall(text))), "<u4").astype("i4")
-
-    def decode(self, ids: np.ndarray) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, ids.tolist()))
+        return np.frombuffer(b"".join(map(self.__getitem__, _CHUNK.findall(text))), "<i4")
 
 
 @lru_cache(maxsize=2)
@@ -156,6 +157,17 @@ def _encoder(rank_file: bytes) -> Encoder:
     return Encoder(rank_file)
 
 
+@lru_cache(maxsize=2)
+def _tokens(rank_file: bytes) -> dict[int, bytes]:
+    """Each rank's bytes; decoding needs no more."""
+    return {rank: token for token, rank in parse_ranks(rank_file).items()}
+
+
+def decode(ids: np.ndarray, rank_file: bytes) -> bytes:
+    """The bytes that ids stand for."""
+    return b"".join(map(_tokens(rank_file).__getitem__, ids.tolist()))
+
+
 def read_rank_file(path: str) -> bytes:
     """A rank file (a token in base64 and its rank on each line), of a few MB at most."""
     with open(path, "rb") as file:
@@ -187,9 +199,8 @@ def decode_ids(encoded: DataFrame, rank_file: bytes) -> DataFrame:
     shared = encoded.sparkSession.sparkContext.broadcast(rank_file)
 
     @F.pandas_udf("binary")
-    def decode(ids: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder = _encoder(shared.value)
+    def decoded(ids: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in ids:
-            yield batch.map(lambda row: None if row is None else encoder.decode(row))
+            yield batch.map(lambda row: None if row is None else decode(row, shared.value))
 
-    return encoded.withColumn("decoded", decode("ids"))
+    return encoded.withColumn("decoded", decoded("ids"))
