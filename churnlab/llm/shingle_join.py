@@ -30,10 +30,10 @@ LEAST_SIMILARITY = 75
 #: Shingles that this many texts of one batch share are counted as common, and so
 #: many of the most common ones go last in the order.  The order changes the work,
 #: never the result.
-COMMON_IN_BATCH, COMMON_SHINGLES = 10, 100_000
+COMMON_IN_BATCH, COMMON_SHINGLES = 3, 500_000
 
 #: Blocks of up to so many sets count how often each two of them meet.
-SMALL_BLOCK = 4
+SMALL_BLOCK = 8
 
 #: Hashes of words that a worker remembers.
 MEMO_ENTRIES = 500_000
