@@ -20,7 +20,7 @@ import regex
 import xxhash
 from pyspark.sql import DataFrame, functions as F
 
-from churnlab.llm.common import whole_text
+from churnlab.llm.common import slices, whole_text
 
 #: How the rank files' tokenizer splits a text before it merges bytes.
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -43,6 +43,9 @@ _CHUNK = re.compile(
 MEMO_ENTRIES = 400_000
 MEMO_CHARS = 40
 
+#: Texts whose ids are handed back together.
+ENCODED_TOGETHER = 500
+
 
 def parse_ranks(rank_file: bytes) -> dict[bytes, int]:
     """The vocabulary in a rank file: each token's bytes and rank."""
@@ -174,8 +177,10 @@ def read_rank_file(path: str) -> bytes:
         return file.read()
 
 
-def encode_texts(docs: DataFrame, rank_file: bytes, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """The identifier, ``ids`` (array of int) and ``n_tokens`` of each text.
+def encode_texts(docs: DataFrame, rank_file: bytes, id_column: str = "doc_id", text_column: str = "text",
+                 and_decode: bool = False) -> DataFrame:
+    """The identifier, ``ids`` (array of int) and ``n_tokens`` of each text, and on
+    request ``decoded``, the bytes that its ids decode to.
 
     Strings that look like special tokens are ordinary text.  A null or empty
     text has no ids.  Repeated rows and null identifiers stay as they are,
@@ -183,14 +188,18 @@ def encode_texts(docs: DataFrame, rank_file: bytes, id_column: str = "doc_id", t
     """
     shared = docs.sparkSession.sparkContext.broadcast(rank_file)
 
-    @F.pandas_udf("array<int>")
-    def encode(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = _encoder(shared.value)
-        for batch in texts:
-            yield batch.map(encoder.encode)
-
-    return docs.select(id_column, encode(whole_text(text_column)).alias("ids")).select(
-        id_column, "ids", F.size("ids").cast("long").alias("n_tokens"))
+        for batch in slices(batches, ENCODED_TOGETHER):
+            ids = batch["text"].map(encoder.encode)
+            columns = {"id": batch["id"], "ids": ids}
+            yield pd.DataFrame(columns | ({"decoded": ids.map(lambda row: decode(row, shared.value))} if and_decode else {}))
+
+    kind = "id string, ids array<int>" + ", decoded binary" * and_decode
+    rows = docs.select(F.col(id_column).cast("string").alias("id"), whole_text(text_column).alias("text"))
+    return rows.mapInPandas(encode, kind).select(
+        F.col("id").cast(docs.schema[id_column].dataType).alias(id_column), "ids", F.size("ids").cast("long").alias("n_tokens"),
+        *["decoded"] * and_decode)
 
 
 def decode_ids(encoded: DataFrame, rank_file: bytes) -> DataFrame:

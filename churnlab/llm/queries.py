@@ -26,8 +26,7 @@ def byte_token_round_trip(spark: SparkSession, tables_dir: str, tokenizer_dir: s
     they decode to.  The folder of vocabularies defaults to ``TOKENIZER_DIR``."""
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     rank_file = byte_bpe.read_rank_file(os.path.join(folder, "byte_bpe_multi_50k.tiktoken"))
-    encoded = byte_bpe.encode_texts(read_documents(spark, tables_dir), rank_file)
-    return byte_bpe.decode_ids(encoded, rank_file).select(
+    return byte_bpe.encode_texts(read_documents(spark, tables_dir), rank_file, and_decode=True).select(
         "doc_id", "n_tokens",
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
