@@ -79,7 +79,7 @@ def undersampled_user_set(labels: DataFrame, ratio: float = 1.0,
     if len(counts) < 2:
         return labels.select("msno", "is_churn")
     minority = min(counts, key=lambda k: (counts[k], k))
-    majority = max(counts, key=lambda k: (counts[k], -k))
+    majority = next(k for k in counts if k != minority)
     keep = min(counts[majority], int(counts[minority] / ratio))
     major = labels.filter(F.col("is_churn") == majority).select("msno", "is_churn")
     drawn = (exact_rank(major, uniform(F.col("msno"), seed), "msno")

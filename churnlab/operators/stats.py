@@ -281,7 +281,8 @@ def age_rank_sum_test(members: DataFrame, labels: DataFrame) -> DataFrame:
     """One-sided rank-sum test that churned members are younger.
 
     Mid-ranks come from cumulative counts over distinct ages; the normal
-    approximation carries the tie and continuity corrections.
+    approximation carries the tie and continuity corrections.  With an empty
+    class, or with one age alone, ``z`` and ``p_value`` are null.
     """
     counts = labelled_ages(members, labels).groupBy("bd").agg(
         F.count_if(F.col("is_churn") == 1).alias("a"),
@@ -298,8 +299,8 @@ def age_rank_sum_test(members: DataFrame, labels: DataFrame) -> DataFrame:
     N = F.col("m") + F.col("nn")
     w_stat = F.col("ra") - F.col("m") * (F.col("m") + 1) / 2
     sigma = F.sqrt(F.col("m") * F.col("nn") / 12
-                   * ((N + 1) - F.col("ties") / (N * (N - 1))))
-    z = (w_stat - F.col("m") * F.col("nn") / 2 + 0.5) / sigma
+                   * ((N + 1) - F.try_divide(F.col("ties"), N * (N - 1))))
+    z = F.try_divide(w_stat - F.col("m") * F.col("nn") / 2 + 0.5, sigma)
     out = agg.select(F.col("m").cast("long").alias("n_churned"),
                      F.col("nn").cast("long").alias("n_retained"),
                      w_stat.alias("w"), z.alias("z"))

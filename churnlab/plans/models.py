@@ -23,7 +23,6 @@ from churnlab.session import scratch_dir
 log = logging.getLogger(__name__)
 
 DEFAULT_C, DEFAULT_TOL = 1.0, 1e-4
-_TRAINED: dict = {}
 
 
 def cohort_rows(spark: SparkSession, tables_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -42,9 +41,6 @@ def train_cohort_model(spark: SparkSession, tables_dir: str, c: float = DEFAULT_
     training rows, save the pipeline with its encoders and scalers, and log
     the elapsed time.  Returns the model, its path, the fold scores and the
     prepared rows."""
-    key = (tables_dir, c, tol, seed, model_dir)
-    if key in _TRAINED:
-        return _TRAINED[key]
     with MD.timed("cohort model training") as timer:
         rows = cohort_rows(spark, tables_dir, seed)
         train = rows.filter(F.col("split") == "train")
@@ -54,10 +50,8 @@ def train_cohort_model(spark: SparkSession, tables_dir: str, c: float = DEFAULT_
     model.write().save(path)
     mean_f1 = sum(f for _, f, _ in folds) / len(folds)
     log.warning("cohort model: mean cross-validated F1 %.4f, saved to %s", mean_f1, path)
-    out = {"model": model, "path": path, "folds": folds, "rows": rows,
-           "elapsed": timer.elapsed, "mean_f1": mean_f1}
-    _TRAINED[key] = out
-    return out
+    return {"model": model, "path": path, "folds": folds, "rows": rows,
+            "elapsed": timer.elapsed, "mean_f1": mean_f1}
 
 
 def score_cohort(model: PipelineModel, rows: DataFrame) -> DataFrame:
@@ -141,15 +135,9 @@ SWEEP = [("l2", c) for c in (0.1, 1.0, 10.0, 100.0, 1000.0)] + \
         [("l1", c) for c in (0.1, 1.0, 10.0, 100.0)]
 
 
-_SWEEPS: dict = {}
-
-
 def _sweep(spark: SparkSession, tables_dir: str, seed: int) -> tuple:
     """Fit every (penalty, C) on the encoded training split and score the
     validation split; encoders are fitted once on train."""
-    key = (tables_dir, seed)
-    if key in _SWEEPS:
-        return _SWEEPS[key]
     from pyspark.ml import Pipeline
     rows, cat, num = merged_split(spark, tables_dir, seed)
     train = rows.filter(F.col("split") == "train")
@@ -166,8 +154,7 @@ def _sweep(spark: SparkSession, tables_dir: str, seed: int) -> tuple:
         return penalty, c, float(m["f1"]), float(m["precision"]), float(m["recall"])
     with ThreadPoolExecutor(max_workers=4) as pool:
         results = list(pool.map(run, SWEEP))
-    _SWEEPS[key] = (results, rows, cat, num, n)
-    return _SWEEPS[key]
+    return results, rows, cat, num, n
 
 
 def lr_validation_sweep(spark: SparkSession, tables_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:

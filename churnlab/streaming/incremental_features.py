@@ -19,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from churnlab.session import materialize
 from churnlab.sources import feed as FD
 from churnlab.sources.sinks import VersionedTable
 from churnlab.streaming.feed_stream import feed_line_stream
@@ -99,7 +100,8 @@ def _process_batch(summary: Summary, logs: DataFrame):
     def process(batch: DataFrame, batch_id: int) -> None:
         if summary.has_batch(batch_id):
             return
-        rows = FD.valid_rows(batch, "user_logs").drop("file_name", "line_no")
+        # Written once: both the date bounds and the sums read it.
+        rows = materialize(FD.valid_rows(batch, "user_logs").drop("file_name", "line_no"))
         bounds = rows.agg(F.min("date"), F.max("date")).first()
         if bounds[0] is None:
             return

@@ -1,67 +1,51 @@
-"""A nine-user scenario whose names say what should happen to each user.
+"""A small scenario of subscribers, each with a story about February and March 2017.
 
-All rows are made up for the tests.  Users are single letters; plans are
-(method, days, list price, paid, auto-renew).
+All rows are made up for the tests, and the expected results are worked out by
+hand from the stories.
 """
 
 from __future__ import annotations
 
 from churnlab import schemas
 
+#: msno, city, age, gender, channel, registration day
 MEMBERS = [
-    ("A", 1, 34, None, 11, 20110911),
-    ("B", 2, 19, None, 9, 20110914),
-    ("C", 3, 63, "female", 9, 20110915),
-    ("D", 4, 0, "male", 7, 20110915),
-    ("E", 5, 18, None, 9, 20110915),
-    ("F", 6, 34, None, 9, 20110915),
-    ("G", 7, 28, None, 11, 20110915),
-    ("H", 7, 28, None, 11, 20110915),
-    ("I", 8, 29, None, 11, 20110915),
+    ("loyal", 13, 41, "female", 3, 20160101),
+    ("lapsed", 1, 0, None, 7, 20160131),
+    ("returned", 5, 25, "male", 4, 20150610),
+    ("cancelled", 22, 52, "", 9, 20161201),
+    ("silent", 1, 33, "female", 7, 20140405),
 ]
 
-P = (32, 90, 298.0, 298.0, 0)
-Q = (36, 30, 180.0, 180.0, 0)
-R = (41, 30, 149.0, 149.0, 0)
-S = (36, 30, 200.0, 180.0, 1)
-
-
-def _tx(user, plan, paid_on, expires, cancel=0):
-    method, days, listed, paid, auto = plan
-    return (user, method, days, listed, paid, auto, paid_on, expires, cancel)
-
-
+#: msno, method, plan days, list price, paid, auto-renew, paid on, expires, cancels
 TRANSACTIONS = [
-    _tx("A", P, 20170131, 20170204),
-    _tx("B", Q, 20170201, 20170202), _tx("B", Q, 20170329, 20170331),
-    _tx("C", P, 20170201, 20170206), _tx("C", R, 20170208, 20190412, cancel=1),
-    _tx("D", R, 20170209, 20190412), _tx("D", R, 20170301, 20190302),
-    _tx("E", R, 20170201, 20170202), _tx("E", R, 20170202, 20170203),
-    _tx("F", R, 20170201, 20170202), _tx("F", R, 20170202, 20170203),
-    _tx("F", R, 20170204, 20170503),
-    _tx("G", Q, 20170201, 20170202), _tx("G", Q, 20170329, 20170331),
-    _tx("I", S, 20170201, 20170202), _tx("I", S, 20170329, 20170331),
+    # Renews on the day after each expiry, at 10 below the list price.
+    ("loyal", 38, 30, 150.0, 140.0, 1, 20170115, 20170214, 0),
+    ("loyal", 38, 30, 150.0, 140.0, 1, 20170215, 20170317, 0),
+    ("loyal", 38, 30, 150.0, 140.0, 1, 20170318, 20170417, 0),
+    # Never pays again.
+    ("lapsed", 20, 30, 99.0, 99.0, 0, 20170110, 20170209, 0),
+    # Is away for 52 days.
+    ("returned", 20, 7, 35.0, 35.0, 0, 20170131, 20170207, 0),
+    ("returned", 12, 30, 120.0, 100.0, 0, 20170331, 20170430, 0),
+    # Renews, but takes it back within the week.
+    ("cancelled", 41, 30, 149.0, 149.0, 1, 20170120, 20170219, 0),
+    ("cancelled", 41, 30, 149.0, 149.0, 1, 20170220, 20170225, 1),
+    # Pays but never listens.
+    ("silent", 9, 30, 80.0, 80.0, 0, 20170125, 20170224, 0),
+    ("silent", 9, 30, 80.0, 80.0, 0, 20170225, 20170327, 0),
 ]
 
-X = (0, 0, 0, 0, 1, 1, 280.335)
-Y = (9, 1, 0, 0, 7, 11, 1658.948)
-Z = (3, 3, 0, 0, 68, 36, 17364.956)
-
-
-def _log(user, pattern, day=20150401):
-    return (user, day, *pattern)
-
-
+#: "cancelled" began to listen a day after the last day that counts as established.
+#: msno, day, songs by share played (five classes), distinct songs, seconds
 LOGS = [
-    _log("A", X),
-    _log("B", Y), _log("B", Z, 20150402),
-    _log("C", X), _log("C", Y, 20150402),
-    _log("D", Z),
-    _log("E", X), _log("E", Y),
-    _log("F", Z), _log("F", X), _log("F", Y),
-    _log("G", Z, 20170101),
-    _log("H", Y),
-    _log("I", Y),
+    ("loyal", 20160201, 2, 0, 1, 0, 20, 15, 5000.0),
+    ("loyal", 20170202, 5, 3, 0, 1, 30, 26, 7400.5),
+    ("lapsed", 20160105, 7, 0, 0, 0, 0, 7, 90.25),
+    ("returned", 20160301, 0, 4, 2, 2, 8, 10, 2100.0),
+    ("returned", 20170205, 1, 0, 0, 0, 1, 2, 260.0),
+    ("returned", 20170401, 1, 1, 1, 1, 1, 5, 700.0),
+    ("cancelled", 20160302, 3, 3, 3, 3, 3, 14, 1500.0),
 ]
 
 
@@ -71,17 +55,13 @@ def frames(spark):
             spark.createDataFrame(LOGS, schemas.USER_LOGS))
 
 
-def flags(*methods):
-    return tuple(1 if k in methods else 0 for k in range(1, 46))
-
+#: User -> (calendar label, grace-period label).
+EXPECTED_LABELS = {"loyal": (0, 0), "lapsed": (1, 1), "returned": (0, 1), "cancelled": (1, 1), "silent": (0, 0)}
 
-#: msno -> (registration_length, feature_autorenew, feature_discount_mean,
-#: is_churn, avg of 25/50/75/985/unq, sum of the same, method flags)
+#: User -> (days registered, always auto-renew, mean discount, churn, means of the five
+#: listening counts, their sums, payment methods).
 EXPECTED_COHORT = {
-    "A": (1970, 0, 0.0, 1, (0, 0, 0, 0, 1), (0, 0, 0, 0, 1), flags(32)),
-    "B": (1967, 0, 0.0, 0, (6, 2, 0, 0, 23), (12, 4, 0, 0, 47), flags(36)),
-    "C": (1966, 0, 0.0, 1, (4, 0, 0, 0, 6), (9, 1, 0, 0, 12), flags(32, 41)),
-    "E": (1966, 0, 0.0, 1, (4, 0, 0, 0, 6), (9, 1, 0, 0, 12), flags(41)),
-    "F": (1966, 0, 0.0, 0, (4, 1, 0, 0, 16), (12, 4, 0, 0, 48), flags(41)),
-    "I": (1966, 1, 20.0, 0, (9, 1, 0, 0, 11), (9, 1, 0, 0, 11), flags(36)),
+    "loyal": (397, 1, 10.0, 0, (3, 1, 0, 0, 20), (7, 3, 1, 1, 41), {38}),
+    "lapsed": (367, 0, 0.0, 1, (7, 0, 0, 0, 7), (7, 0, 0, 0, 7), {20}),
+    "returned": (602, 0, 10.0, 0, (0, 1, 1, 1, 5), (2, 5, 3, 3, 17), {12, 20}),
 }

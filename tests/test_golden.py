@@ -1,4 +1,4 @@
-"""The nine-user scenario through the labels and the cohort table."""
+"""The subscribers' stories through the labels and the cohort table."""
 
 from churnlab.operators.cohort import cohort_feature_rows
 from churnlab.operators.labels import calendar_churn_labels, grace_period_labels
@@ -18,19 +18,13 @@ def test_cohort_table(spark):
         got_avg = tuple(r[f"avg_num_{m}"] for m in ("25", "50", "75", "985", "unq"))
         got_sum = tuple(r[f"sum_num_{m}"] for m in ("25", "50", "75", "985", "unq"))
         assert got_avg == avgs and got_sum == sums
-        assert tuple(r.payment_method_flags) == flags
+        assert {k for k, flag in enumerate(r.payment_method_flags, start=1) if flag} == flags
         assert r.split in ("train", "val", "test")
 
 
-def test_calendar_labels(spark):
+def test_labels(spark):
     _, payments, _ = fixtures.frames(spark)
-    got = {r.msno: r.is_churn for r in calendar_churn_labels(payments).collect()}
-    expected = {u: v[3] for u, v in fixtures.EXPECTED_COHORT.items()}
-    expected["G"] = 0
-    assert got == expected
-
-
-def test_grace_labels(spark):
-    _, payments, _ = fixtures.frames(spark)
-    got = {r.msno: r.is_churn for r in grace_period_labels(payments).collect()}
-    assert got == {"A": 1}
+    calendar = {r.msno: r.is_churn for r in calendar_churn_labels(payments).collect()}
+    grace = {r.msno: r.is_churn for r in grace_period_labels(payments).collect()}
+    assert {user: (calendar[user], grace[user]) for user in calendar} == fixtures.EXPECTED_LABELS
+    assert calendar.keys() == grace.keys()
