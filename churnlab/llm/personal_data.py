@@ -210,8 +210,8 @@ def all_spans(text: str, weights: dict[str, np.ndarray]) -> tuple[list[Span], li
     shapes = np.array([_shape(text[start:end]) for start, end, _ in spans])
     labels = np.array([kind + 1 if kind >= 0 else -1 for _, _, kind in spans])
     belief = label_mentions(shapes, labels, keys, weights)
-    added = [(start, end, int(row[1:].argmax())) for (start, end, kind), row in zip(spans, belief)
-             if kind < 0 and row[0] < MOST_DOUBT]
+    added = [(start, end, int(row[1:].argmax())) for (start, end, kind), key, row in zip(spans, keys, belief)
+             if kind < 0 and key in repeated and row[0] < MOST_DOUBT]  # neighbours alone are no proof
     return given, sorted(given + added, key=lambda span: (span[0], span[2]))
 
 
