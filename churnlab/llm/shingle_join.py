@@ -30,11 +30,16 @@ LEAST_SIMILARITY = 75
 #: Shingles that this many texts of one batch share are counted as common, and so
 #: many of the most common ones go last in the order.  The order changes the work,
 #: never the result.
-COMMON_IN_BATCH, COMMON_SHINGLES = 3, 500_000
+COMMON_IN_BATCH, COMMON_SHINGLES = 2, 500_000
 
 #: Blocks of up to so many sets count how often each two of them meet.
 SMALL_BLOCK = 8
 
+#: Marks (a power of two) that tell most texts without a possible link from the rest
+#: before texts are shuffled.  Their table has one row for 64 marks at most, whatever
+#: the number of texts.
+TEXT_MARKS = 1 << 26
+
 #: Hashes of words that a worker remembers.
 MEMO_ENTRIES = 500_000
 
@@ -114,7 +119,9 @@ def _meetings(entries: pd.DataFrame) -> pd.DataFrame:
     """For the index entries of a range of shingles: how often each two sets (``leader``
     and ``name``, with their sizes) meet in small blocks; and each set of a larger
     block with the block's leader, where ``times`` is null."""
-    key, name, size = (np.frombuffer(b"".join(entries[c]), kind) for c, kind in (("keys", "u8"), ("names", "i8"), ("sizes", "i4")))
+    key, name, size, times = (np.frombuffer(b"".join(entries[c]), kind)
+                              for c, kind in (("keys", "u4"), ("names", "i8"), ("sizes", "i4"), ("times", "i4")))
+    name, size = np.repeat(name, times), np.repeat(size, times)
     order = np.lexsort((name, size, key))
     key, name, size = key[order], name[order], size[order].astype("i8")
     fresh = np.append(True, (key[1:] != key[:-1]) | (name[1:] != name[:-1]))
@@ -137,6 +144,15 @@ def _meetings(entries: pd.DataFrame) -> pd.DataFrame:
         {"size1": "Int64", "size2": "Int64", "times": "Int64"})
 
 
+def _marked(texts: DataFrame, chosen: DataFrame) -> DataFrame:
+    """``texts`` without most of those whose ``doc`` isn't in ``chosen``."""
+    place = F.xxhash64("doc").bitwiseAND(F.lit(TEXT_MARKS - 1))
+    mark = F.expr("shiftleft(1L, cast(place & 63 as int))")
+    marks = chosen.select(place.alias("place")).groupBy(F.shiftright("place", 6).alias("row")).agg(F.bit_or(mark).alias("marks"))
+    return (texts.withColumn("place", place).withColumn("row", F.shiftright("place", 6)).join(F.broadcast(marks), "row")
+            .filter(F.col("marks").bitwiseAND(mark) != 0).drop("place", "row", "marks"))
+
+
 def _can_link() -> Column:
     """Whether two sets met often enough.  Behind the first shingles of a set lie at
     most ``rest`` that it can share besides those met."""
@@ -220,34 +236,42 @@ def similarity_groups(docs: DataFrame, id_column: str = "doc_id", text_column: s
             firsts = [_first_shingles(s, shared.value) for s in sets.values()]
             if not firsts:
                 continue
-            lengths = [len(f) for f in firsts]
             key = np.concatenate(firsts)
-            name = np.repeat(np.fromiter(sets, "i8", len(sets)), lengths)
-            size = np.repeat(np.array([len(s) for s in sets.values()], "i4"), lengths)
+            owner = np.repeat(np.arange(len(firsts)), [len(f) for f in firsts])
             part = (key % np.uint64(ranges)).astype("i4")
             order = np.argsort(part, kind="stable")
-            bounds = np.searchsorted(part[order], np.arange(ranges + 1))
-            cut = [order[a:b] for a, b in zip(bounds[:-1], bounds[1:])]
-            yield pd.DataFrame({"part": np.arange(ranges, dtype="i4"), "keys": [key[c].tobytes() for c in cut],
-                                "names": [name[c].tobytes() for c in cut], "sizes": [size[c].tobytes() for c in cut]})
+            # Within a part, half of a key tells nearly all keys apart; the few that it
+            # doesn't only add comparisons.
+            key, owner, part = (key[order] // np.uint64(ranges)).astype("u4"), owner[order], part[order]
+            runs = np.flatnonzero(np.append(True, (part[1:] != part[:-1]) | (owner[1:] != owner[:-1])))
+            name = np.fromiter(sets, "i8", len(sets))[owner[runs]]
+            size = np.array([len(s) for s in sets.values()], "i4")[owner[runs]]
+            times = np.diff(np.append(runs, len(part))).astype("i4")
+
+            def cut(values: np.ndarray, parts: np.ndarray) -> list[bytes]:
+                bounds = np.searchsorted(parts, np.arange(ranges + 1))
+                return [values[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:])]
+
+            yield pd.DataFrame({"part": np.arange(ranges, dtype="i4"), "keys": cut(key, part), "names": cut(name, part[runs]),
+                                "sizes": cut(size, part[runs]), "times": cut(times, part[runs])})
 
     around = materialize(
-        texts.select("text").mapInPandas(index, "part int, keys binary, names binary, sizes binary")
+        texts.select("text").mapInPandas(index, "part int, keys binary, names binary, sizes binary, times binary")
         .groupBy("part").applyInPandas(_meetings, "leader long, name long, size1 long, size2 long, times long")
         .groupBy("leader", "name").agg(F.max("size1").alias("size1"), F.max("size2").alias("size2"), F.sum("times").alias("times"),
                                        F.bool_or(F.isnull("times")).alias("large_block"))
         .filter(F.col("large_block") | _can_link()).select("leader", "name"))
     around = around.unionByName(around.select("leader", F.col("leader").alias("name")))
     # One text stands for each set that has a leader.
-    chosen = (named.groupBy("name").agg(F.min("doc").alias("doc"))
-              .join(around.groupBy("name").agg(F.collect_set("leader").alias("leaders")), "name"))
+    chosen = materialize(named.groupBy("name").agg(F.min("doc").alias("doc"))
+                         .join(around.groupBy("name").agg(F.collect_set("leader").alias("leaders")), "name"))
 
     @F.pandas_udf("binary")
     def shingles(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in batches:
             yield batch.map(lambda text: shingle_set(text).tobytes())
 
-    sets = texts.join(chosen, "doc").select("name", "leaders", shingles("text").alias("shingles"))
+    sets = _marked(texts, chosen).join(chosen, "doc").select("name", "leaders", shingles("text").alias("shingles"))
     links = (sets.select("name", "shingles", F.explode("leaders").alias("leader"))
              .groupBy("leader").applyInPandas(_verify, "a long, b long"))
     roots = connected_components(links)
