@@ -153,6 +153,20 @@ def _marked(texts: DataFrame, chosen: DataFrame) -> DataFrame:
             .filter(F.col("marks").bitwiseAND(mark) != 0).drop("place", "row", "marks"))
 
 
+def _without_covered(around: DataFrame) -> DataFrame:
+    """``around`` without those pairs of sets that meet again around a common leader
+    which has no leader itself.  Such a leader keeps all of its sets, so the pair is
+    still compared there."""
+    around = around.filter("leader != name")
+    led = around.select(F.col("name").alias("leader")).distinct()
+    top = materialize(around.join(led, "leader", "left_anti"))
+    tops = materialize(top.groupBy("name").agg(F.collect_set("leader").alias("tops")))
+    rest = (around.join(led, "leader", "left_semi").join(tops, "name", "left")
+            .join(tops.select(F.col("name").alias("leader"), F.col("tops").alias("leader_tops")), "leader", "left")
+            .filter(~F.coalesce(F.arrays_overlap("tops", "leader_tops"), F.lit(False))))
+    return materialize(top.unionByName(rest.select("leader", "name")))
+
+
 def _can_link() -> Column:
     """Whether two sets met often enough.  Behind the first shingles of a set lie at
     most ``rest`` that it can share besides those met."""
@@ -261,6 +275,7 @@ def similarity_groups(docs: DataFrame, id_column: str = "doc_id", text_column: s
         .groupBy("leader", "name").agg(F.max("size1").alias("size1"), F.max("size2").alias("size2"), F.sum("times").alias("times"),
                                        F.bool_or(F.isnull("times")).alias("large_block"))
         .filter(F.col("large_block") | _can_link()).select("leader", "name"))
+    around = _without_covered(around)
     around = around.unionByName(around.select("leader", F.col("leader").alias("name")))
     # One text stands for each set that has a leader.
     chosen = materialize(named.groupBy("name").agg(F.min("doc").alias("doc"))

@@ -186,3 +186,10 @@ def test_empty_tables(docs):
     assert personal_data.find_personal_data(none, personal_data.fit_field(none)).isEmpty()
     assert packing.pack_pieces(none.select("doc_id", F.lit(1).alias("length"))).isEmpty()
     assert toxicity.score_toxicity(none, None).isEmpty()
+
+
+def test_pairs_around_a_common_leader_are_compared_once(spark):
+    # 1 leads 2, 3 and 4; 5 and 6 only meet 2 and each other.
+    around = spark.createDataFrame([(1, 1), (1, 2), (1, 3), (1, 4), (2, 3), (3, 4), (2, 5), (5, 6)], "leader long, name long")
+    got = {tuple(r) for r in shingle_join._without_covered(around).collect()}
+    assert got == {(1, 2), (1, 3), (1, 4), (2, 5), (5, 6)}
