@@ -17,6 +17,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
+import zstandard
 from pyspark.sql import Column, DataFrame, functions as F
 
 from churnlab.llm.common import document_key, materialize, whole_text
@@ -217,7 +218,8 @@ def linked_sets(names: np.ndarray, sets: list[np.ndarray]) -> tuple[np.ndarray,
 def _verify(group: pd.DataFrame) -> pd.DataFrame:
     group = group.drop_duplicates("name").sort_values("name", ignore_index=True)
     names = group["name"].to_numpy()
-    component, _ = linked_sets(names, [np.frombuffer(s, "u8") for s in group["shingles"]])
+    unpack = zstandard.ZstdDecompressor().decompress
+    component, _ = linked_sets(names, [shingle_set(unpack(text).decode()) for text in group["packed"]])
     linked = component != np.arange(len(names))
     return pd.DataFrame({"a": names[linked], "b": names[component[linked]]})
 
@@ -282,12 +284,14 @@ def similarity_groups(docs: DataFrame, id_column: str = "doc_id", text_column: s
                          .join(around.groupBy("name").agg(F.collect_set("leader").alias("leaders")), "name"))
 
     @F.pandas_udf("binary")
-    def shingles(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def pack(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        compress = zstandard.ZstdCompressor().compress
         for batch in batches:
-            yield batch.map(lambda text: shingle_set(text).tobytes())
+            yield batch.map(lambda text: compress(text.encode()))
 
-    sets = _marked(texts, chosen).join(chosen, "doc").select("name", "leaders", shingles("text").alias("shingles"))
-    links = (sets.select("name", "shingles", F.explode("leaders").alias("leader"))
+    # A packed text takes about a third of the room of its set.
+    packed = _marked(texts, chosen).select("doc", pack("text").alias("packed"))
+    links = (packed.join(chosen, "doc").select("name", "packed", F.explode("leaders").alias("leader"))
              .groupBy("leader").applyInPandas(_verify, "a long, b long"))
     roots = connected_components(links)
     joined = (named.join(roots, named["name"] == roots["node"], "left")
