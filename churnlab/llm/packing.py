@@ -33,8 +33,36 @@ SHARE_PIECES = 50_000
 MEMO_ENTRIES = 600_000
 MEMO_CHARS = 40
 
-#: How the vocabulary's tokenizer splits printable ASCII, in lower case.
-_ASCII_SPLIT = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^a-z0-9]+")
+#: Lower-case Latin letters, as a range of a pattern.
+_LETTERS = "a-zß-öø-ɏ"
+
+#: Words, in lower case, of printable ASCII and Latin letters, and how the
+#: vocabulary's tokenizer splits them.
+_LATIN_WORD = re.compile(f"[!-~{_LETTERS}]+")
+_LATIN_SPLIT = re.compile(f"'s|'t|'re|'ve|'m|'ll|'d|[{_LETTERS}]+|[0-9]|[^0-9{_LETTERS}]+")
+
+#: The characters that stand for bytes in the vocabulary: printable ones for
+#: themselves, the others for those from 256 on, in order.
+_SHOWN = [*range(33, 127), *range(161, 173), *range(174, 256)]
+_BYTE_CHARACTERS = {byte: 256 + i for i, byte in enumerate(sorted(set(range(256)) - set(_SHOWN)))}
+
+
+class PartIds(dict):
+    """A part of a word, as the tokenizer splits it, to its ids as little-endian
+    32-bit numbers, made when first asked for."""
+
+    def __init__(self, model):
+        super().__init__()
+        self.model = model
+
+    def __missing__(self, part: str) -> bytes:
+        shown = part if part.isascii() else part.encode().decode("latin-1").translate(_BYTE_CHARACTERS)
+        packed = np.array([token.id for token in self.model.tokenize(shown)], "<u4").tobytes()
+        if len(self) >= MEMO_ENTRIES:
+            self.clear()
+        if len(part) <= MEMO_CHARS:
+            self[part] = packed
+        return packed
 
 
 class WordIds(dict):
@@ -42,23 +70,23 @@ class WordIds(dict):
     32-bit numbers, made when first asked for.
 
     The tokenizer drops white space and never joins words across it, so a text's
-    ids are those of its words.  Words of printable ASCII go straight to the
-    merge model, which saves the slower general normalisation.
+    ids are those of its words.  Words of Latin letters and printable ASCII go
+    straight to the merge model, which saves the slower general normalisation.
     """
 
     def __init__(self, tokenizer_json: str):
         super().__init__()
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True
-        self.model = self.tokenizer.model
+        self.parts = PartIds(self.tokenizer.model)
 
     def __missing__(self, word: bytes) -> bytes:
         text = word.decode()
-        if text.isascii() and text.isprintable():
-            ids = [token.id for part in _ASCII_SPLIT.findall(text.lower()) for token in self.model.tokenize(part)]
+        lower = text.lower()
+        if _LATIN_WORD.fullmatch(lower):
+            packed = b"".join(map(self.parts.__getitem__, _LATIN_SPLIT.findall(lower)))
         else:
-            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-        packed = np.array(ids, "<u4").tobytes()
+            packed = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
         if len(self) >= MEMO_ENTRIES:
             self.clear()
         if len(word) <= MEMO_CHARS:
