@@ -264,34 +264,30 @@ def evaluate(scored: DataFrame) -> dict:
 
 # -------------------------------------------------------------- forest
 
-FOREST_DEPTH_CAP = 30
-
-
 def random_forest_trials(n: int, seed: int) -> list[dict]:
-    """Seeded random draws of forest settings."""
+    """Seeded random draws of forest settings that MLlib can run: it grows trees
+    of up to 30 levels, and splits a node only if both sides keep the least
+    number of rows per leaf, so ``min_to_split`` is twice that number."""
     rnd = random.Random(seed)
     trees = [int(round(x)) for x in np.linspace(200, 1000, 50)]
-    depths = list(range(10, 111, 10)) + [None]
+    depths = [10, 15, 20, 25, 30]
     out = []
     for t in range(1, n + 1):
+        per_leaf = rnd.choice([1, 2, 4])
         out.append({"trial": t, "num_trees": rnd.choice(trees), "max_depth": rnd.choice(depths),
-                    "min_to_split": rnd.choice([2, 5, 10]), "min_per_leaf": rnd.choice([1, 2, 4]),
+                    "min_to_split": 2 * per_leaf, "min_per_leaf": per_leaf,
                     "features_per_split": rnd.choice(["sqrt", "all"]),
                     "bootstrap": rnd.choice([True, False])})
     return out
 
 
 def forest(params: dict, seed: int) -> RandomForestClassifier:
-    """MLlib forest for drawn settings: depth is capped at MLlib's 30 (an
-    unlimited depth maps to the cap); the minimum rows to split has no MLlib
-    counterpart and is recorded only."""
-    depth = params["max_depth"]
-    depth = FOREST_DEPTH_CAP if depth is None else min(depth, FOREST_DEPTH_CAP)
+    """MLlib forest for drawn settings."""
     # Larger node groups per pass mean fewer passes over the data when
     # hundreds of trees grow level by level; node ids are cached between
     # levels instead of being recomputed from the tree.
     return RandomForestClassifier(featuresCol="features", labelCol="is_churn",
-                                  numTrees=params["num_trees"], maxDepth=depth,
+                                  numTrees=params["num_trees"], maxDepth=params["max_depth"],
                                   minInstancesPerNode=params["min_per_leaf"],
                                   featureSubsetStrategy=params["features_per_split"],
                                   bootstrap=params["bootstrap"], seed=seed,
