@@ -155,17 +155,24 @@ def _marked(texts: DataFrame, chosen: DataFrame) -> DataFrame:
 
 
 def _without_covered(around: DataFrame) -> DataFrame:
-    """``around`` without those pairs of sets that meet again around a common leader
-    which has no leader itself.  Such a leader keeps all of its sets, so the pair is
-    still compared there."""
+    """``around`` without what is compared again around a common leader which has no
+    leader itself.  Such a leader keeps all of its sets.  A pair from small blocks
+    goes if both its sets are there.  The sets of a leader's large blocks
+    (``large_block``) are also compared with each other, so they only go together, if
+    one such leader has them all."""
     around = around.filter("leader != name")
     led = around.select(F.col("name").alias("leader")).distinct()
-    top = materialize(around.join(led, "leader", "left_anti"))
+    top = materialize(around.join(led, "leader", "left_anti").select("leader", "name"))
     tops = materialize(top.groupBy("name").agg(F.collect_set("leader").alias("tops")))
-    rest = (around.join(led, "leader", "left_semi").join(tops, "name", "left")
-            .join(tops.select(F.col("name").alias("leader"), F.col("tops").alias("leader_tops")), "leader", "left")
-            .filter(~F.coalesce(F.arrays_overlap("tops", "leader_tops"), F.lit(False))))
-    return materialize(top.unionByName(rest.select("leader", "name")))
+    rest = materialize(around.join(led, "leader", "left_semi").join(tops, "name", "left")
+                       .join(tops.select(F.col("name").alias("leader"), F.col("tops").alias("leader_tops")), "leader", "left")
+                       .select("leader", "name", "large_block",
+                               F.coalesce(F.array_intersect("tops", "leader_tops"), F.array().cast("array<long>")).alias("common")))
+    pairs, blocks = rest.filter("not large_block and size(common) = 0"), rest.filter("large_block")
+    covered = (blocks.select("leader", F.explode("common").alias("top")).groupBy("leader", "top").agg(F.count("*").alias("n"))
+               .join(blocks.groupBy("leader").agg(F.count("*").alias("n")), ["leader", "n"]).select("leader").distinct())
+    return materialize(top.unionByName(pairs.select("leader", "name"))
+                       .unionByName(blocks.join(covered, "leader", "left_anti").select("leader", "name")))
 
 
 def _can_link() -> Column:
@@ -276,7 +283,7 @@ def similarity_groups(docs: DataFrame, id_column: str = "doc_id", text_column: s
         .groupBy("part").applyInPandas(_meetings, "leader long, name long, size1 long, size2 long, times long")
         .groupBy("leader", "name").agg(F.max("size1").alias("size1"), F.max("size2").alias("size2"), F.sum("times").alias("times"),
                                        F.bool_or(F.isnull("times")).alias("large_block"))
-        .filter(F.col("large_block") | _can_link()).select("leader", "name"))
+        .filter(F.col("large_block") | _can_link()).select("leader", "name", "large_block"))
     around = _without_covered(around)
     around = around.unionByName(around.select("leader", F.col("leader").alias("name")))
     # One text stands for each set that has a leader.

@@ -190,6 +190,50 @@ def test_empty_tables(docs):
 
 def test_pairs_around_a_common_leader_are_compared_once(spark):
     # 1 leads 2, 3 and 4; 5 and 6 only meet 2 and each other.
-    around = spark.createDataFrame([(1, 1), (1, 2), (1, 3), (1, 4), (2, 3), (3, 4), (2, 5), (5, 6)], "leader long, name long")
+    pairs = [(1, 1), (1, 2), (1, 3), (1, 4), (2, 3), (3, 4), (2, 5), (5, 6)]
+    around = spark.createDataFrame([(*pair, False) for pair in pairs], "leader long, name long, large_block boolean")
     got = {tuple(r) for r in shingle_join._without_covered(around).collect()}
     assert got == {(1, 2), (1, 3), (1, 4), (2, 5), (5, 6)}
+
+
+def test_large_blocks_stay_together(spark):
+    # 1 has all sets of the block of 2, but not 9 from the block of 3.
+    blocks = [(1, 2), (1, 3), (1, 4), (1, 5), (2, 4), (2, 5), (3, 4), (3, 9)]
+    around = spark.createDataFrame([(*pair, True) for pair in blocks], "leader long, name long, large_block boolean")
+    got = {tuple(r) for r in shingle_join._without_covered(around).collect()}
+    assert got == {(1, 2), (1, 3), (1, 4), (1, 5), (3, 4), (3, 9)}
+
+
+def groups_by_comparing_all(texts):
+    """The smallest key that links reach, for each of ``texts``."""
+    sets = {i: shingle_join.shingle_set(text) for i, text in texts.items()}
+    group = {i: i for i in texts}
+    for a in sorted(texts):
+        for b in texts:
+            common = len(np.intersect1d(sets[a], sets[b], True)) if a < b and group[a] != group[b] else 0
+            if common and 100 * common >= 75 * (len(sets[a]) + len(sets[b]) - common):
+                low, high = sorted((group[a], group[b]))
+                group = {i: low if g == high else g for i, g in group.items()}
+    return group
+
+
+def chains_of_copies(seed, n):
+    """Made-up texts of shared passages, many of them edited copies of others."""
+    draw = random.Random(seed)
+    passages = [[f"{draw.choice(WORDS)}{draw.randrange(99)}" for _ in range(25)] for _ in range(6)]
+    found = []
+    for _ in range(n):
+        if found and draw.random() < 0.8:
+            words = list(draw.choice(found))
+            for _ in range(draw.randint(1, 3)):
+                words[draw.randrange(len(words))] = f"new{draw.randrange(10**6)}"
+        else:
+            words = sum(draw.sample(passages, 4), [])
+        found.append(words)
+    return {i: " ".join(words) for i, words in enumerate(found)}
+
+
+def test_links_in_overlapping_large_blocks(spark):
+    texts = chains_of_copies(5, 250)
+    found = by_id(shingle_join.near_duplicate_components(spark.createDataFrame(list(texts.items()), "doc_id long, text string")))
+    assert {i: row.component_id for i, row in found.items()} == groups_by_comparing_all(texts)
