@@ -7,7 +7,9 @@ blocks by size, and no link goes from one block to the next.  Two sets that only
 meet in small blocks must meet in many of them, or they can't link.  What is left
 is gathered around the leader of each block or pair, and compared in an order that
 reuses answers: how far sets are from one already compared with all bounds how far
-they are from each other, so few sets need a comparison of their own.
+they are from each other, so few sets need a comparison of their own.  A leader with
+many sets has them in parts, each compared in a task of its own; then single sets are
+sent to all parts to find the links between those.
 """
 
 from __future__ import annotations
@@ -36,6 +38,12 @@ COMMON_IN_BATCH, COMMON_SHINGLES = 2, 500_000
 #: Blocks of up to so many sets count how often each two of them meet.
 SMALL_BLOCK = 8
 
+#: Shingles of the sets around one leader that are compared in one task.
+PART_SHINGLES = 1 << 18
+
+#: Distances are rounded down to such steps where only their bounds matter.
+DISTANCE_STEPS = 20
+
 #: Marks (a power of two) that tell most texts without a possible link from the rest
 #: before texts are shuffled.  Their table has one row for 64 marks at most, whatever
 #: the number of texts.
@@ -222,15 +230,99 @@ def linked_sets(names: np.ndarray, sets: list[np.ndarray]) -> tuple[np.ndarray,
             return component, compared % 2
 
 
+def _unpacked(texts: pd.Series) -> list[np.ndarray]:
+    unpack = zstandard.ZstdDecompressor().decompress
+    return [shingle_set(unpack(text).decode()) for text in texts]
+
+
 def _verify(group: pd.DataFrame) -> pd.DataFrame:
     group = group.drop_duplicates("name").sort_values("name", ignore_index=True)
     names = group["name"].to_numpy()
-    unpack = zstandard.ZstdDecompressor().decompress
-    component, _ = linked_sets(names, [shingle_set(unpack(text).decode()) for text in group["packed"]])
+    component, _ = linked_sets(names, _unpacked(group["packed"]))
     linked = component != np.arange(len(names))
     return pd.DataFrame({"a": names[linked], "b": names[component[linked]]})
 
 
+def _compare_chosen(group: pd.DataFrame) -> pd.DataFrame:
+    """Links of the ``chosen`` sets with a part's other sets, as pairs of roots; and
+    how far each set is from the last chosen one, in steps."""
+    chosen, group = group[group["chosen"]], group[~group["chosen"]]
+    if not len(chosen) or not len(group):
+        return pd.DataFrame({"leader": [], "a": [], "b": [], "step": []}).astype("i8")
+    sets = _unpacked(group["packed"])
+    sizes = np.array([len(s) for s in sets], "i8")
+    members, flat = np.unique(np.concatenate(sets), return_inverse=True)
+    starts = np.concatenate(([0], np.cumsum(sizes)[:-1]))
+    root, links = group["root"].to_numpy(), set()
+    for own_root, one in zip(chosen["root"], _unpacked(chosen["packed"])):
+        common = np.add.reduceat(np.isin(members, one, assume_unique=True)[flat].astype("i8"), starts)
+        union = sizes + len(one) - common
+        near = (common * 100 >= union * LEAST_SIMILARITY) & (root != own_root)
+        links.update((own_root, other) for other in np.unique(root[near]).tolist())
+    leader = group["leader"].iloc[0]
+    return pd.concat([
+        pd.DataFrame([(leader, a, b, None) for a, b in links], columns=["leader", "a", "b", "step"]).astype({"step": "Int64"}),
+        pd.DataFrame({"leader": leader, "a": group["name"], "b": chosen["name"].iloc[-1],
+                      "step": pd.array((union - common) * DISTANCE_STEPS // union, "Int64")})])
+
+
+def _links_between_parts(sets: DataFrame, links: DataFrame) -> DataFrame:
+    """Links that connect what links between the parts of a leader's sets connect, given
+    the ``links`` within parts.  ``sets`` has ``leader``, ``part``, ``parts``, ``name``,
+    ``size`` and ``packed``.
+
+    A set of the largest component is compared with all others first.  A link between
+    components has an end outside the largest one, so only sets there follow: a few of
+    each component at first, then ever more of those that are still in question.
+    """
+    roots = connected_components(links)
+    state = materialize(sets.select("leader", "name").join(roots, F.col("name") == F.col("node"), "left")
+                        .select("leader", "name", F.coalesce("root", "name").alias("root")))
+    found = steps = compared = None
+    most = 1
+    while True:
+        largest = (state.groupBy("leader", "root").agg(F.count("*").alias("n"), F.min("name").alias("name"))
+                   .groupBy("leader").agg(F.max(F.struct("n", "root", "name")).alias("largest")))
+        if found is None:
+            chosen = materialize(largest.select("leader", "largest.name"))
+            compared = chosen
+        else:
+            # Distances obey the triangle inequality: without another component at a
+            # similar distance from a common set, a set has no link left to find.
+            reach = DISTANCE_STEPS * (100 - LEAST_SIMILARITY) // 100 + 1
+            placed = state.join(steps, ["leader", "name"])
+            others = (placed.groupBy("leader", "step").agg(F.min("root").alias("low"), F.max("root").alias("high"))
+                      .select("leader", F.explode(F.sequence(F.col("step") - reach, F.col("step") + reach)).alias("step"), "low", "high")
+                      .groupBy("leader", "step").agg(F.min("low").alias("low"), F.max("high").alias("high")).filter("low != high"))
+            waiting = materialize(placed.join(largest, "leader").filter("root != largest.root").join(others, ["leader", "step"])
+                                  .join(compared, ["leader", "name"], "left_anti").select("leader", "name", "root"))
+            if waiting.isEmpty():
+                return found
+            counts = waiting.groupBy("leader", "root").agg(F.count("*").alias("n"), F.min("name").alias("first"))
+            chosen = materialize(waiting.join(counts, ["leader", "root"])
+                                 .filter((F.col("name") == F.col("first")) | (F.pmod(F.xxhash64("name"), F.ceil(F.col("n") / most)) == 0))
+                                 .select("leader", "name"))
+            compared = materialize(compared.unionByName(chosen))
+            most *= 16
+        rows = sets.join(state, ["leader", "name"])
+        own = rows.join(chosen, ["leader", "name"], "left_semi")
+        shares = own.groupBy("leader").agg(F.ceil(F.sum("size") / PART_SHINGLES).alias("shares"))
+        columns = ["leader", "part", "share", "name", "root", "packed"]
+        sent = (own.join(shares, "leader").withColumn("share", F.pmod(F.xxhash64("name", F.lit(1)), "shares"))
+                .withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))).select(*columns, F.lit(True).alias("chosen")))
+        there = (rows.join(shares, "leader").withColumn("share", F.explode(F.sequence(F.lit(0).cast("long"), F.col("shares") - 1)))
+                 .select(*columns, F.lit(False).alias("chosen")))
+        answers = materialize(sent.unionByName(there).groupBy("leader", "part", "share")
+                              .applyInPandas(_compare_chosen, "leader long, a long, b long, step long"))
+        if steps is None:
+            steps = answers.filter("step is not null").select("leader", F.col("a").alias("name"), "step")
+        fresh = answers.filter("step is null").select("a", "b")
+        found = fresh if found is None else found.unionByName(fresh)
+        joined = connected_components(fresh).withColumnRenamed("root", "joined")
+        state = materialize(state.join(joined, F.col("root") == F.col("node"), "left")
+                            .select("leader", "name", F.coalesce("joined", "root").alias("root")))
+
+
 def similarity_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row per document: its key ``doc`` (``id`` and ``text_hash``), ``size`` of its
     set, and ``first``, the key with the smallest identifier that links reach.
@@ -287,7 +379,7 @@ def similarity_groups(docs: DataFrame, id_column: str = "doc_id", text_column: s
     around = _without_covered(around)
     around = around.unionByName(around.select("leader", F.col("leader").alias("name")))
     # One text stands for each set that has a leader.
-    chosen = materialize(named.groupBy("name").agg(F.min("doc").alias("doc"))
+    chosen = materialize(named.groupBy("name").agg(F.min("doc").alias("doc"), F.min("size").alias("size"))
                          .join(around.groupBy("name").agg(F.collect_set("leader").alias("leaders")), "name"))
 
     @F.pandas_udf("binary")
@@ -296,10 +388,27 @@ def similarity_groups(docs: DataFrame, id_column: str = "doc_id", text_column: s
         for batch in batches:
             yield batch.map(lambda text: compress(text.encode()))
 
-    # A packed text takes about a third of the room of its set.
-    packed = _marked(texts, chosen).select("doc", pack("text").alias("packed"))
-    links = (packed.join(chosen, "doc").select("name", "packed", F.explode("leaders").alias("leader"))
-             .groupBy("leader").applyInPandas(_verify, "a long, b long"))
+    def with_leaders(chosen: DataFrame) -> DataFrame:
+        # A packed text takes about a third of the room of its set.
+        packed = _marked(texts, chosen).select("doc", pack("text").alias("packed"))
+        return packed.join(chosen, "doc").select("name", "size", "packed", F.explode("leaders").alias("leader"))
+
+    many = materialize(chosen.select("size", F.explode("leaders").alias("leader")).groupBy("leader")
+                       .agg(F.ceil(F.sum("size") / PART_SHINGLES).alias("parts")).filter("parts > 1"))
+    if many.isEmpty():
+        links = with_leaders(chosen).groupBy("leader").applyInPandas(_verify, "a long, b long")
+    else:
+        each = chosen.select("name", "doc", "size", F.explode("leaders").alias("leader"))
+
+        def only(how: str) -> DataFrame:
+            return materialize(each.join(many, "leader", how).groupBy("name").agg(
+                F.min("doc").alias("doc"), F.min("size").alias("size"), F.collect_set("leader").alias("leaders")))
+
+        sets = materialize(with_leaders(only("left_semi")).join(F.broadcast(many), "leader")
+                           .withColumn("part", F.pmod(F.xxhash64("name"), "parts")))
+        links = materialize(with_leaders(only("left_anti")).groupBy("leader").applyInPandas(_verify, "a long, b long").unionByName(
+            sets.groupBy("leader", "part").applyInPandas(_verify, "a long, b long")))
+        links = links.unionByName(_links_between_parts(sets, links))
     roots = connected_components(links)
     joined = (named.join(roots, named["name"] == roots["node"], "left")
               .select("doc", "size", F.coalesce("root", "name").alias("root")))

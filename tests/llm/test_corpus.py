@@ -237,3 +237,19 @@ def test_links_in_overlapping_large_blocks(spark):
     texts = chains_of_copies(5, 250)
     found = by_id(shingle_join.near_duplicate_components(spark.createDataFrame(list(texts.items()), "doc_id long, text string")))
     assert {i: row.component_id for i, row in found.items()} == groups_by_comparing_all(texts)
+
+
+def test_no_task_compares_all_sets_of_a_leader(spark, monkeypatch):
+    texts = chains_of_copies(5, 120)
+    frame = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    monkeypatch.setattr(shingle_join, "PART_SHINGLES", 4000)
+    gathered, verify = spark.sparkContext.accumulator(0), shingle_join._verify
+
+    def watched(group):
+        gathered.add(int(len(group) > 65))
+        return verify(group)
+
+    monkeypatch.setattr(shingle_join, "_verify", watched)
+    found = by_id(shingle_join.near_duplicate_components(frame))
+    assert {i: row.component_id for i, row in found.items()} == groups_by_comparing_all(texts)
+    assert gathered.value == 0
