@@ -12,7 +12,7 @@ from churnlab.session import materialize
 #: The characters that separate words and that comparisons ignore.
 ASCII_SPACES = " \t\n\x0b\f\r"
 
-__all__ = ["ASCII_SPACES", "read_documents", "read_labels", "whole_text", "without_spaces", "document_key", "slices",
+__all__ = ["ASCII_SPACES", "read_documents", "read_embeddings", "read_labels", "whole_text", "without_spaces", "document_key", "slices",
            "materialize"]
 
 
@@ -21,6 +21,11 @@ def read_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/documents.parquet")
 
 
+def read_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The table of embeddings, one vector a row."""
+    return spark.read.parquet(f"{tables_dir}/embeddings.parquet")
+
+
 def read_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The table of hand labels (quality and toxicity) of some documents."""
     return spark.read.parquet(f"{tables_dir}/labels.parquet")

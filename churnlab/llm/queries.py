@@ -6,8 +6,11 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from churnlab.llm import byte_bpe, exact_dedup, line_dedup, packing, personal_data, quality_classifier, repetition_rules, shingle_join, substring_dedup, toxicity
-from churnlab.llm.common import materialize, read_documents, read_labels
+from churnlab.llm import (
+    byte_bpe, centroid_clustering, exact_dedup, line_dedup, packing, personal_data, quality_classifier, repetition_rules,
+    shingle_join, source_mixing, substring_dedup, toxicity, whitening,
+)
+from churnlab.llm.common import materialize, read_documents, read_embeddings, read_labels
 
 
 def line_deduplication(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -107,3 +110,30 @@ def repeated_string_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of every document without the strings that earlier ones have."""
     left = substring_dedup.remove_repeated_strings(read_documents(spark, tables_dir))
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words a training mix takes of every document, and its source's share."""
+    mix = source_mixing.mix_sources(read_documents(spark, tables_dir))
+    return mix.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "copies")
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding along each of the main components, scaled to variance 1.
+    ``deviation`` is null where the exact number doesn't fit 64 bits."""
+    steps = whitening.usable_vectors(read_embeddings(spark, tables_dir))
+    fitted = whitening.fit_whitening(steps)
+    if fitted is None:
+        return spark.createDataFrame([], "vec_id long, component int, n long, deviation long, whitened double, "
+                                         "explained double, identity_error double")
+    error = whitening.identity_error(steps, fitted)
+    explained = F.array(*(F.lit(float(share)) for share in fitted.explained)).cast("array<double>")
+    return whitening.whiten(steps, fitted).select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id", (F.col("place") + 1).alias("component"), F.lit(fitted.n).cast("long").alias("n"),
+        F.col("deviation").try_cast("long").alias("deviation"), "whitened",
+        F.get(explained, F.col("place")).alias("explained"), F.lit(error).alias("identity_error"))
+
+
+def embedding_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding's cluster, with its distance and the cluster's figures."""
+    return centroid_clustering.with_inertia(*centroid_clustering.cluster_vectors(read_embeddings(spark, tables_dir)))
