@@ -1,19 +1,18 @@
 """Exact quantiles from value counts.
 
-Values are first counted per group (partial aggregation shrinks repeats),
-then numbered by a window over each group sorted by value.  A sort spills to
-disk, so a very large group is slow but never runs out of memory, unlike a
-percentile buffer that holds all of a group's values in one object.
-Quantiles use linear interpolation between order statistics.
+Values are first counted per group (partial aggregation shrinks repeats), then
+numbered by running totals that never sort a whole group in one task
+(:func:`churnlab.functions.ranking.running_totals`).  One huge group and many
+small ones take the same path.  Quantiles use linear interpolation between order
+statistics.
 """
 
 from __future__ import annotations
 
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnlab.session import materialize
+from churnlab.functions.ranking import running_totals
 
 
 def counted(df: DataFrame, groups: list[str], value: str) -> DataFrame:
@@ -30,11 +29,9 @@ def quantiles_from_counts(counts: DataFrame, groups: list[str], value: str,
     quantile is x[floor h] + (h - floor h) (x[ceil h] - x[floor h]), with x
     the sorted values numbered from 0.
     """
-    w = Window.partitionBy(*groups).orderBy(value)
-    cum = counts.withColumns({
-        "_end": F.sum(count_col).over(w.rowsBetween(Window.unboundedPreceding, 0)),
-        "_n": F.sum(count_col).over(Window.partitionBy(*groups)),
-    }).withColumn("_start", F.col("_end") - F.col(count_col))
+    cum = running_totals(counts, groups, value, [count_col]).withColumns({
+        "_end": F.col(f"cum_{count_col}"), "_n": F.col(f"all_{count_col}"),
+        "_start": F.col(f"cum_{count_col}") - F.col(count_col)})
     aggs = [F.max("_n").cast("long").alias("n")]
     for name, p in probs.items():
         h = (F.col("_n") - 1) * F.lit(p)
@@ -81,87 +78,14 @@ def box_stats(values: DataFrame, groups: list[str], value: str,
     return q.join(whisk, groups)
 
 
-LARGE_GROUP_ROWS = 5_000_000
-
-
 def exact_quantiles(df: DataFrame, groups: list[str], value: str, probs: dict[str, float],
-                    accuracy: int = 10000, large_group_rows: int = LARGE_GROUP_ROWS,
                     keys: DataFrame | None = None) -> DataFrame:
-    """Exact quantiles of raw ``value`` rows per group that stay cheap for
-    huge groups.
-
-    Values are counted per group first.  Groups up to ``large_group_rows``
-    rows are ranked directly (:func:`quantiles_from_counts`).  For larger
-    groups (at most total rows / ``large_group_rows`` of them, so their keys
-    broadcast with a proven bound) a mergeable ``percentile_approx`` sketch
-    (rank error at most n / accuracy) brackets each target rank between two
-    values; values below a bracket are only counted and values inside it
-    (about 8 n / accuracy) are ranked exactly, so such a group never sorts
-    all of its values in one task.  A large group whose bracket misses its
-    target (not expected, by the sketch's guarantee) is ranked directly, so
-    results are always exact.  ``keys`` (distinct group keys) restricts the
-    result to those groups; it is joined to the counted values, after the
-    map-side aggregation, rather than to the raw rows.
+    """Exact quantiles of raw ``value`` rows per group; nulls are left out.
+
+    ``keys`` (distinct group keys) restricts the result to those groups; it is joined to
+    the counted values, after the map-side aggregation, rather than to the raw rows.
     """
-    names = list(probs)
-    vals = df.filter(F.col(value).isNotNull()).select(*groups, F.col(value).alias("_v"))
-    counts = vals.groupBy(*groups, "_v").agg(F.count(F.lit(1)).alias("_cnt"))
+    counts = counted(df.filter(F.col(value).isNotNull()), groups, value)
     if keys is not None:
-        counts = counts.join(keys, groups)
-    # A map-side combined count per group; at most total rows /
-    # large_group_rows keys reach the driver.
-    sizes = vals.groupBy(*groups).agg(F.count(F.lit(1)).alias("_n"))
-    large_rows = sizes.filter(F.col("_n") > large_group_rows).select(*groups).collect()
-    if not large_rows:
-        return quantiles_from_counts(counts.withColumnRenamed("_v", value), groups, value, probs)
-    # Large groups exist: the counted values are read by several branches.
-    counts = materialize(counts)
-    spark = df.sparkSession
-    large = spark.createDataFrame(large_rows, sizes.select(*groups).schema)
-    direct = quantiles_from_counts(
-        counts.join(F.broadcast(large), groups, "left_anti").withColumnRenamed("_v", value),
-        groups, value, probs)
-    delta = 4.0 / accuracy
-    bounds = []
-    for name in names:
-        p = probs[name]
-        bounds += [max(p - delta, 0.0), min(p + delta, 1.0)]
-    # Bounded by total rows / large_group_rows keys.
-    big_keys = F.broadcast(large)
-    sketch = (vals.join(big_keys, groups).groupBy(*groups)
-              .agg(F.count(F.lit(1)).alias("_n"),
-                   F.percentile_approx("_v", bounds, accuracy).alias("_q")))
-    j = counts.join(big_keys, groups).join(sketch, groups)
-
-    def lo(i):
-        return F.element_at(F.col("_q"), i * 2 + 1)
-    below = j.groupBy(*groups).agg(*[
-        F.coalesce(F.sum(F.when(F.col("_v") < lo(i), F.col("_cnt"))), F.lit(0)).alias(f"_b{i}")
-        for i in range(len(names))])
-    inside = F.filter(F.sequence(F.lit(0), F.lit(len(names) - 1)),
-                      lambda i: (F.col("_v") >= F.element_at(F.col("_q"), i * 2 + 1))
-                      & (F.col("_v") <= F.element_at(F.col("_q"), i * 2 + 2)))
-    kept = (j.select(*groups, "_v", "_cnt", "_n", F.explode(inside).alias("_pi"))
-            .join(below, groups))
-    probs_arr = F.array(*[F.lit(float(probs[n])) for n in names])
-    offset = F.element_at(F.array(*[F.col(f"_b{i}") for i in range(len(names))]), F.col("_pi") + 1)
-    w = (Window.partitionBy(*groups, "_pi").orderBy("_v")
-         .rowsBetween(Window.unboundedPreceding, 0))
-    ranked = kept.withColumns({"_end": offset + F.sum("_cnt").over(w)}) \
-        .withColumn("_start", F.col("_end") - F.col("_cnt")) \
-        .withColumn("_h", (F.col("_n") - 1) * F.element_at(probs_arr, F.col("_pi") + 1))
-    lo_r, hi_r = F.floor("_h"), F.ceil("_h")
-    picked = ranked.groupBy(*groups, "_pi").agg(
-        F.max(F.when((F.col("_start") <= lo_r) & (lo_r < F.col("_end")), F.col("_v"))).alias("_xl"),
-        F.max(F.when((F.col("_start") <= hi_r) & (hi_r < F.col("_end")), F.col("_v"))).alias("_xh"),
-        F.max(F.col("_h") - lo_r).alias("_f"), F.max("_n").alias("_n"))
-    q = (F.col("_xl") + F.col("_f") * (F.col("_xh") - F.col("_xl"))).cast("double")
-    bracketed = picked.groupBy(*groups).agg(
-        F.max("_n").cast("long").alias("n"),
-        *[F.max(F.when(F.col("_pi") == i, q)).alias(n) for i, n in enumerate(names)])
-    for n in names:
-        bracketed = bracketed.filter(F.col(n).isNotNull())
-    missed = large.join(bracketed.select(*groups), groups, "left_anti")
-    fallback = quantiles_from_counts(
-        counts.join(missed, groups).withColumnRenamed("_v", value), groups, value, probs)
-    return direct.unionByName(bracketed).unionByName(fallback)
+        counts = counts.join(keys, keys.columns)
+    return quantiles_from_counts(counts, groups, value, probs)

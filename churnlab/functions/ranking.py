@@ -10,9 +10,13 @@ bucket holds about ``n / buckets`` rows.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from churnlab.session import materialize
+
 DEFAULT_BUCKETS = 4096
 
 
@@ -54,6 +58,51 @@ def exact_rank(df: DataFrame, draw: Column, tie: str, rank_col: str = "rank",
     return ranked.drop("_draw", "_bucket", "_offset")
 
 
+def global_rank(df: DataFrame, order: list[Column], rank_col: str = "rank") -> DataFrame:
+    """Add each row's 1-based position in the given order, without gaps or repeats.
+
+    The rows are sorted over all tasks and written once, with their task's number and
+    their place in it; the tasks' row counts (one number each) give the offsets.
+    """
+    place = materialize(df.orderBy(*order).withColumn("_place", F.monotonically_increasing_id()))
+    part = F.shiftright("_place", 33).cast("int")
+    counts = place.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n")).collect()
+    offsets = _offsets_frame(df.sparkSession, counts, "_part", "_n", "_offset", ascending=True)
+    return (place.withColumn("_part", part).join(F.broadcast(offsets), "_part")
+            .withColumn(rank_col, F.col("_offset") + F.col("_place").bitwiseAND(F.lit((1 << 33) - 1)) + 1)
+            .drop("_part", "_place", "_offset"))
+
+
+#: Classes of values for each doubling; a class spans about a quarter of a percent.
+VALUE_CLASSES = 256
+
+
+def running_totals(rows: DataFrame, groups: list[str], value: str, cols: list[str]) -> DataFrame:
+    """Add, for each of ``cols``, ``cum_<col>`` (the sum over the group's rows up to this
+    one, by rising ``value``) and ``all_<col>`` (the sum over the group).
+
+    A group must hold each value once (count first).  Values are cut into classes on a
+    logarithmic scale; sums per group and class give every class its offset, and rows are
+    only put in order within their class.  So a group of any size spreads over many
+    tasks, and small and large groups take the same path.
+    """
+    number = F.col(value).cast("double")
+    value_class = F.floor(F.signum(number) * F.log2(1 + F.abs(number)) * VALUE_CLASSES)
+    rows = rows.withColumn("_class", value_class)
+    keys = [*groups, "_class"]
+    group = Window.partitionBy(*groups)
+    before = group.orderBy("_class").rowsBetween(Window.unboundedPreceding, -1)
+    sums = rows.groupBy(*keys).agg(*[F.sum(c).alias(f"_sum_{c}") for c in cols])
+    offsets = sums.select(*[F.col(k).alias(f"_of_{k}") for k in keys],
+                          *[F.coalesce(F.sum(f"_sum_{c}").over(before), F.lit(0)).alias(f"_before_{c}") for c in cols],
+                          *[F.sum(f"_sum_{c}").over(group).alias(f"all_{c}") for c in cols])
+    same = reduce(Column.__and__, (F.col(k).eqNullSafe(F.col(f"_of_{k}")) for k in keys))
+    inner = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    return (rows.join(offsets, same)
+            .withColumns({f"cum_{c}": F.col(f"_before_{c}") + F.sum(c).over(inner) for c in cols})
+            .drop("_class", *[f"_of_{k}" for k in keys], *[f"_before_{c}" for c in cols]))
+
+
 def running_totals_desc(df: DataFrame, order_col: str, cols: list[str], buckets: int = 1024,
                         rel_error: float = 1e-3) -> DataFrame:
     """Add running sums ``cum_<col>`` of ``cols`` over rows ordered by

@@ -19,11 +19,11 @@ very active user only contributes one partial row per map task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnlab.functions import aggregates as A
-from churnlab.functions.dates import lit_date, ymd_to_date
+from churnlab.functions.dates import lit_date, month_bounds, ymd_to_date
 from churnlab.functions.draws import uniform
 from churnlab.operators.features import one_member_row, payment_profile_aggs
 from churnlab.operators.labels import (
@@ -44,6 +44,26 @@ def split_column(key: F.Column, seed: int, shares=SPLIT_SHARES) -> F.Column:
             .otherwise("test"))
 
 
+def log_input_aggs(cutoff: int | None = None) -> list[Column]:
+    """Row count and sums of a user's listening rows, those before ``cutoff`` only."""
+    def only(c: Column) -> Column:
+        return c if cutoff is None else F.when(F.col("date") < cutoff, c)
+    return [F.count(only(F.lit(1))).alias("n_logs"),
+            *[F.sum(only(F.col(m))).cast("long").alias(f"sum_{m}") for m in COHORT_COUNT_MEASURES]]
+
+
+def input_columns(tenure_day: int) -> list[Column]:
+    """The model inputs in training order (payment methods as one array) from a member
+    row joined to the payment profile and the listening sums."""
+    return [F.col("city"), F.col("bd"),
+            F.datediff(lit_date(tenure_day), ymd_to_date(F.col("registration_init_time"))).alias("registration_length"),
+            F.col("feature_autorenew").cast("int").alias("feature_autorenew"), F.col("feature_discount_mean"),
+            # Means truncated toward zero, as ints.
+            *[(F.col(f"sum_{m}") / F.col("n_logs")).cast("int").alias(f"avg_{m}") for m in COHORT_COUNT_MEASURES],
+            *[F.col(f"sum_{m}") for m in COHORT_COUNT_MEASURES],
+            A.mask_to_flags(F.col("method_mask")).alias("payment_method_flags")]
+
+
 def cohort_feature_rows(members: DataFrame, payments: DataFrame, logs: DataFrame,
                         target_start: int = TARGET_START, target_end: int = TARGET_END,
                         renewal_start: int | None = None, renewal_end: int | None = None,
@@ -65,28 +85,11 @@ def cohort_feature_rows(members: DataFrame, payments: DataFrame, logs: DataFrame
            .agg(*[v.alias(k) for k, v in {**label_aggs, **profile}.items()])
            .filter(F.col("in_cohort") & (F.col("feature_rows") > 0)))
 
-    def only(c):
-        return c if feature_cutoff is None else F.when(F.col("date") < feature_cutoff, c)
-    log_aggs = [F.min("date").alias("first_date"), F.count(only(F.lit(1))).alias("n_logs")]
-    log_aggs += [F.sum(only(F.col(m))).cast("long").alias(f"sum_{m}") for m in COHORT_COUNT_MEASURES]
-    lg = (logs.groupBy("msno").agg(*log_aggs)
+    lg = (logs.groupBy("msno").agg(F.min("date").alias("first_date"), *log_input_aggs(feature_cutoff))
           .filter((F.col("first_date") <= log_cutoff) & (F.col("n_logs") > 0)))
-
-    mem = one_member_row(members)
-    df = mem.join(pay, "msno").join(lg, "msno")
-    cols = [
-        "msno", "city", "bd",
-        F.datediff(lit_date(target_start), ymd_to_date(F.col("registration_init_time")))
-        .alias("registration_length"),
-        F.col("feature_autorenew").cast("int").alias("feature_autorenew"),
-        "feature_discount_mean",
-        F.when(F.col("renewed"), 0).otherwise(1).alias("is_churn"),
-    ]
-    # Mean truncated toward zero, as an int.
-    cols += [(F.col(f"sum_{m}") / F.col("n_logs")).cast("int").alias(f"avg_{m}")
-             for m in COHORT_COUNT_MEASURES]
-    cols += [f"sum_{m}" for m in COHORT_COUNT_MEASURES]
-    cols.append(A.mask_to_flags(F.col("method_mask")).alias("payment_method_flags"))
+    df = one_member_row(members).join(pay, "msno").join(lg, "msno")
+    inputs = input_columns(target_start)
+    cols = ["msno", *inputs[:5], F.when(F.col("renewed"), 0).otherwise(1).alias("is_churn"), *inputs[5:]]
     if seed is not None:
         cols.append(split_column(F.col("msno"), seed).alias("split"))
     return df.select(*cols)
@@ -101,6 +104,27 @@ def spread_method_flags(df: DataFrame) -> DataFrame:
     return df.select(*keep, *flags)
 
 
+def expiring_memberships(members: DataFrame, payments: DataFrame, logs: DataFrame,
+                         month: int) -> DataFrame:
+    """Users whose membership runs out in ``month`` (yyyyMM), as known before it began:
+    their current expiry, what they paid last, and the model inputs as of that day.
+
+    A user's current payment is the last before the month by payment day, expiry, amount
+    and cancel flag; it must be uncancelled and expire in the month.  Users without a
+    member row or an earlier listening row stay, with ``n_logs`` null.
+    """
+    start, end = month_bounds(month)
+    current = F.max(F.struct("transaction_date", "membership_expire_date", "actual_amount_paid", "is_cancel"))
+    pay = (payments.filter(F.col("transaction_date") < start).groupBy("msno")
+           .agg(current.alias("current"), *[v.alias(k) for k, v in payment_profile_aggs().items()])
+           .filter((F.col("current.is_cancel") == 0) & F.col("current.membership_expire_date").between(start, end)))
+    known = (one_member_row(members)
+             .join(logs.filter(F.col("date") < start).groupBy("msno").agg(*log_input_aggs()), "msno"))
+    return pay.join(known, "msno", "left").select(
+        "msno", F.col("current.membership_expire_date").alias("membership_expire_date"),
+        F.col("current.actual_amount_paid").alias("last_paid"), "n_logs", *input_columns(start))
+
+
 EXPIRY_COHORT_FEATURE_EXPORT_SQL = """
 WITH mem AS (
   SELECT msno, first(city ORDER BY registration_init_time, city) AS city,

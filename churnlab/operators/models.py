@@ -20,7 +20,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (
     LogisticRegression, MultilayerPerceptronClassifier, RandomForestClassifier,
 )
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
@@ -358,23 +358,21 @@ def glm_inference(train: DataFrame, cols: list[str]) -> tuple[DataFrame, dict]:
 
 # -------------------------------------------------------------- sequences
 
-def flatten_sequences(weekly: DataFrame, encoded: DataFrame, monthly: DataFrame) -> DataFrame:
-    """One features vector per user: weekly 31 x 7, encoded member columns
-    and monthly 13 x 4, flattened in that order."""
-    enc_cols = [c for c in encoded.columns if c not in ("msno", "split")]
-    j = weekly.join(encoded, "msno").join(monthly, "msno")
-    flat = F.concat(F.flatten(F.col("weeks")),
-                    F.array(*[F.col(c).cast("double") for c in enc_cols]),
-                    F.flatten(F.col("months")))
-    return j.select("msno", "split", array_to_vector(flat).alias("features"))
-
-
-def sequence_classifier(n_inputs: int, seed: int, hidden: int = 32,
-                        max_iter: int = 200) -> MultilayerPerceptronClassifier:
-    """A feed-forward network with a softmax output trained on cross-entropy."""
-    return MultilayerPerceptronClassifier(featuresCol="features", labelCol="is_churn",
-                                          layers=[n_inputs, hidden, 2], seed=seed,
-                                          maxIter=max_iter, blockSize=128)
+def flatten_sequences(rows: DataFrame, inputs: tuple[str, ...]) -> DataFrame:
+    """``rows`` with one ``features_raw`` vector: the sequences named by ``inputs``,
+    each an array of vectors, one after the other."""
+    flat = array_to_vector(F.concat(*[F.flatten(name) for name in inputs]))
+    return rows.select("msno", "split", "is_churn", flat.alias("features_raw"))
+
+
+def sequence_classifier(n_inputs: int, seed: int, hidden: int = 32, max_iter: int = 200) -> Pipeline:
+    """Scaling fitted on the training rows, then a feed-forward network with a softmax
+    output trained on cross-entropy."""
+    scaler = StandardScaler(inputCol="features_raw", outputCol="features", withMean=True)
+    network = MultilayerPerceptronClassifier(featuresCol="features", labelCol="is_churn",
+                                             layers=[n_inputs, hidden, 2], seed=seed,
+                                             maxIter=max_iter, blockSize=128)
+    return Pipeline(stages=[scaler, network])
 
 
 def timed(label: str):

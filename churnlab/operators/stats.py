@@ -20,7 +20,8 @@ from churnlab.functions.dates import ymd_to_date
 from churnlab.functions.quantiles import (
     QUARTILES, box_stats, exact_quantiles, quantiles_from_counts,
 )
-from churnlab.operators.features import clean_gender, one_member_row
+from churnlab.operators.features import clean_gender, member_features, one_member_row, transaction_features
+from churnlab.functions.ranking import running_totals
 from churnlab.schemas import LOG_MEASURES
 from churnlab.session import materialize
 
@@ -189,15 +190,16 @@ def user_behaviour_by_class(labels: DataFrame, logs: DataFrame, payments: DataFr
                                       F.avg("num_unq").alias("mean_num_unq"),
                                       F.avg("total_secs").alias("mean_total_secs"))
              .join(labelled, "msno"))
-    med_unq = exact_quantiles(logs, ["msno"], "num_unq", {"median_num_unq": 0.5},
-                              keys=labelled).drop("n")
-    med_secs = exact_quantiles(logs, ["msno"], "total_secs", {"median_total_secs": 0.5},
-                               keys=labelled).drop("n")
+    # Both medians come from one pass over the logs.
+    measured = logs.select("msno", F.explode(F.create_map(
+        F.lit("num_unq"), F.col("num_unq").cast("double"), F.lit("total_secs"), F.col("total_secs"))).alias("measure", "value"))
+    medians = exact_quantiles(measured, ["msno", "measure"], "value", {"median": 0.5}, keys=labelled).groupBy("msno").agg(*[
+        F.max(F.when(F.col("measure") == m, F.col("median"))).alias(f"median_{m}") for m in ("num_unq", "total_secs")])
     pay = (payments.groupBy("msno")
            .agg(F.sum("actual_amount_paid").alias("total_paid"),
                 F.avg("payment_plan_days").alias("mean_plan_days")).join(labelled, "msno"))
     out = (labels.select("msno", "is_churn").join(means, "msno", "left")
-           .join(med_unq, "msno", "left").join(med_secs, "msno", "left")
+           .join(medians, "msno", "left")
            .join(pay, "msno", "left"))
     return out.select("msno", "is_churn",
                       F.coalesce(F.col("log_rows"), F.lit(0)).cast("long").alias("log_rows"),
@@ -239,32 +241,45 @@ def labelled_ages(members: DataFrame, labels: DataFrame) -> DataFrame:
             .join(labels.select("msno", "is_churn"), "msno").select("is_churn", "bd"))
 
 
-def kernel_density_by_class(members: DataFrame, labels: DataFrame,
-                            bandwidth: float = 1.0, points: int = 512) -> DataFrame:
-    """Gaussian kernel density of age per churn class on a 512-point grid
-    from min - 3h to max + 3h of the class's ages.
+def gaussian_density(values: DataFrame, groups: list[str], value: str, bandwidth: float | None = None,
+                     points: int = 512) -> DataFrame:
+    """Gaussian kernel density of each group on a grid of ``points`` from three
+    bandwidths below the smallest value to three above the largest.
 
-    Ages are counted first (fewer than 100 distinct values), so the grid is
-    evaluated against value counts, not rows.
+    Without a ``bandwidth`` it follows the data: the sample standard deviation times
+    n^(-1/5); groups with fewer than two different values then have no density.  The
+    grid is evaluated against value counts, so the values should be whole numbers in a
+    bounded range, such as years or days.
     """
-    counts = labelled_ages(members, labels).groupBy("is_churn", "bd").agg(
-        F.count(F.lit(1)).alias("c"))
-    h = float(bandwidth)
-    span = counts.groupBy("is_churn").agg(
-        (F.min("bd") - 3 * h).alias("lo"), (F.max("bd") + 3 * h).alias("hi"),
-        F.sum("c").alias("n"))
-    grid = span.select("is_churn", "n", F.posexplode(F.sequence(F.lit(0), F.lit(points - 1)))
-                       .alias("point", "_k"), "lo", "hi")
-    grid = grid.withColumn("x", F.col("lo") + (F.col("hi") - F.col("lo")) * F.col("point")
-                           / F.lit(points - 1)).select("is_churn", "n", "point", "x")
-    norm = 1.0 / (h * math.sqrt(2 * math.pi))
-    # Per class: points x distinct ages, both bounded.
-    j = grid.join(counts, "is_churn")
-    kernel = F.col("c") * F.exp(-F.pow((F.col("x") - F.col("bd")) / h, 2) / 2)
-    return (j.groupBy("is_churn", "point", "x", "n")
-            .agg((F.sum(kernel) * norm).alias("s"))
-            .select("is_churn", F.col("point").cast("int").alias("point"), "x",
-                    (F.col("s") / F.col("n")).alias("density")))
+    counts = values.groupBy(*groups, value).agg(F.count(F.lit(1)).alias("c"))
+    h = F.lit(bandwidth) if bandwidth else F.stddev_samp(value) * F.pow(F.count(value), F.lit(-0.2))
+    span = (values.groupBy(*groups).agg(F.min(value).alias("least"), F.max(value).alias("most"), F.count(value).alias("n"), h.alias("h"))
+            .filter("h > 0"))
+    low, high = F.col("least") - 3 * F.col("h"), F.col("most") + 3 * F.col("h")
+    grid = span.withColumn("point", F.explode(F.sequence(F.lit(0), F.lit(points - 1)))).select(
+        *groups, "n", "h", "point", (low + (high - low) * F.col("point") / (points - 1)).alias("x"))
+    # Per group: points x distinct values, both bounded.
+    kernel = F.col("c") * F.exp(-F.pow((F.col("x") - F.col(value)) / F.col("h"), 2) / 2)
+    return (grid.join(counts, groups).groupBy(*groups, "point", "x", "n", "h").agg(F.sum(kernel).alias("s"))
+            .select(*groups, "point", "x", (F.col("s") / (F.col("n") * F.col("h") * math.sqrt(2 * math.pi))).alias("density")))
+
+
+def kernel_density_by_class(members: DataFrame, labels: DataFrame, bandwidth: float = 1.0) -> DataFrame:
+    """Density of age per churn class."""
+    return gaussian_density(labelled_ages(members, labels), ["is_churn"], "bd", bandwidth)
+
+
+def tenure_density_by_class(labels: DataFrame, members: DataFrame, payments: DataFrame) -> DataFrame:
+    """Density per churn class of labelled users' membership days (below 1000) and of the
+    days from registration to the first payment."""
+    paid = transaction_features(payments).select("msno", "membership_days", "transaction_date_first")
+    users = (labels.select("msno", "is_churn").join(member_features(members).select("msno", "registration_date"), "msno")
+             .join(paid, "msno"))
+    days = F.when(F.col("membership_days") < 1000, F.col("membership_days").cast("int"))
+    delay = F.datediff("transaction_date_first", "registration_date")
+    measured = users.select("is_churn", F.explode(F.create_map(
+        F.lit("membership_days"), days, F.lit("register_member_sub"), delay)).alias("measure", "value"))
+    return gaussian_density(measured.filter("value is not null"), ["measure", "is_churn"], "value")
 
 
 def age_ecdf_by_class(members: DataFrame, labels: DataFrame) -> DataFrame:
@@ -453,6 +468,38 @@ def outlier_counts(members: DataFrame, logs: DataFrame) -> DataFrame:
     return _union(frames)
 
 
+def plausible_rows(members: DataFrame, logs: DataFrame) -> DataFrame:
+    """The member and listening rows that pass the plausibility rules, unchanged and in
+    one table; columns that a row's table lacks are null."""
+    tables = {"members": (members, "age_kept"), "user_logs": (logs, "secs_kept")}
+    kept = [table.filter(outlier_rules()[rule][1]).select(F.lit(name).alias("source"), "*") for name, (table, rule) in tables.items()]
+    return kept[0].unionByName(kept[1], allowMissingColumns=True)
+
+
+def input_drift(training: DataFrame, incoming: DataFrame, names: list[str]) -> DataFrame:
+    """How far the inputs of ``incoming`` rows are from those of ``training``: per input
+    its place, name, rows, means, and ``ks``, the largest gap between the shares of both
+    sides at or below any value (the Kolmogorov-Smirnov distance).
+
+    Both tables hold the inputs as one array ``inputs`` in the order of ``names``.  All
+    inputs are compared in one pass over value counts.  An empty side has no mean and no
+    gap.
+    """
+    sides = {"training": training, "request": incoming}
+    values = _union([table.select(F.posexplode("inputs").alias("place", "value"),
+                                  *[F.lit(int(side == name)).alias(name) for name in sides]) for side, table in sides.items()])
+    counts = values.groupBy("place", "value").agg(*[F.sum(name).alias(name) for name in sides])
+    rows = {name: F.max(f"all_{name}") for name in sides}
+    gap = F.abs(F.try_divide("cum_training", "all_training") - F.try_divide("cum_request", "all_request"))
+    found = running_totals(counts, ["place"], "value", list(sides)).groupBy("place").agg(
+        *[n.alias(f"{name}_rows") for name, n in rows.items()],
+        *[F.try_divide(F.sum(F.col("value") * F.col(name)), n).alias(f"{name}_mean") for name, n in rows.items()], F.max(gap).alias("ks"))
+    inputs = training.sparkSession.createDataFrame(list(enumerate(names)), "place int, feature string")
+    return inputs.join(found, "place", "left").select(
+        (F.col("place") + 1).alias("position"), "feature",
+        *[F.coalesce(F.col(f"{name}_rows"), F.lit(0)).alias(f"{name}_rows") for name in sides], "training_mean", "request_mean", "ks")
+
+
 def user_history(members: DataFrame, payments: DataFrame, logs: DataFrame, msno: str) -> DataFrame:
     """Every member, payment and log row of one user, as (source, date,
     JSON text of the other columns).  The key filter reaches the scans."""

@@ -214,3 +214,9 @@ SELECT 'user_logs', date,
                 'num_100': num_100, 'num_unq': num_unq, 'total_secs': total_secs})::VARCHAR
 FROM user_logs WHERE msno = (SELECT msno FROM k)
 """
+
+PLAUSIBLE_ROWS_EXPORT_SQL = """
+SELECT 'members' AS source, * FROM members WHERE bd > 10 AND bd < 100
+UNION ALL BY NAME
+SELECT 'user_logs' AS source, * FROM user_logs WHERE abs(total_secs) < 100000
+"""

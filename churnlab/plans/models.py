@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -16,9 +17,11 @@ from churnlab.operators.features import (
     logs_only_training_table, members_without_logs_table, merged_training_table,
 )
 from churnlab.operators.sampling import DEFAULT_SEED, undersampled_user_set, user_holdout_split
-from churnlab.operators.sequences import monthly_payment_sequences, weekly_activity_sequences
+from churnlab.operators.sequences import (
+    daily_activity_sequences, monthly_payment_sequences, weekly_activity_sequences,
+)
 from churnlab.plans.context import Tables
-from churnlab.session import scratch_dir
+from churnlab.session import materialize, scratch_dir
 
 log = logging.getLogger(__name__)
 
@@ -196,7 +199,7 @@ def feature_set_comparison(spark: SparkSession, tables_dir: str, seed: int = DEF
     sets = {
         "all": (merged_training_table(t.labels, t.members, t.logs, t.payments), 1000.0),
         "logs": (logs_only_training_table(t.labels, t.members, t.logs), 1.0),
-        "no_logs": (members_without_logs_table(t.labels, t.members, t.payments, t.logs), 1000.0),
+        "no_logs": (members_without_logs_table(t.labels, t.members, t.payments, t.logs), 1.0),
     }
     def run(item):
         name, (table, c) = item
@@ -220,6 +223,39 @@ def feature_set_comparison(spark: SparkSession, tables_dir: str, seed: int = DEF
                                       "precision double, recall double, log_loss double, auc double")
 
 
+LOGS_ONLY_SWEEP = [("l2", c) for c in (0.01, 0.1, 1.0, 10.0, 100.0, 1000.0)] + \
+                  [("l1", c) for c in (0.1, 1.0, 10.0, 100.0)]
+
+
+def logs_only_model_selection(spark: SparkSession, tables_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Choose the listening-only model's penalty and C by validation F1 (of equals the
+    smallest C, then L2) and report how the chosen model does on test users, which no
+    other figure depends on."""
+    t = Tables(spark, tables_dir)
+    split = user_holdout_split(t.labels, t.members, seed).select("msno", "split")
+    table = logs_only_training_table(t.labels, t.members, t.logs).join(split, "msno")
+    numeric = MD.merged_numeric(table)
+    rows = MD.right_sized(MD.prepare_inputs(table, [], numeric))
+    parts = {part: rows.filter(F.col("split") == part) for part in ("train", "val", "test")}
+    n = parts["train"].count()
+    fitted = {}
+
+    def scores(model, part: str) -> tuple[float, float, float]:
+        m = MD.f1_of(MD.churn_probability(model.transform(parts[part])))
+        return float(m["f1"]), float(m["precision"]), float(m["recall"])
+
+    def run(setting):
+        fitted[setting] = MD.fit_merged(parts["train"], [], numeric, setting[1], 7e-4, setting[0], 1500, n)
+        return setting, scores(fitted[setting], "val")
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        found = dict(pool.map(run, LOGS_ONLY_SWEEP))
+    best = min(LOGS_ONLY_SWEEP, key=lambda setting: (-found[setting][0], setting[1], setting[0] != "l2"))
+    tested = scores(fitted[best], "test")
+    data = [(*setting, *found[setting], setting == best, *(tested if setting == best else (None,) * 3)) for setting in LOGS_ONLY_SWEEP]
+    return spark.createDataFrame(data, "penalty string, c double, val_f1 double, val_precision double, val_recall double, "
+                                       "chosen boolean, test_f1 double, test_precision double, test_recall double")
+
+
 def forest_random_search(spark: SparkSession, tables_dir: str, trials: int = 10,
                          seed: int = DEFAULT_SEED, model_dir: str | None = None) -> DataFrame:
     """Seeded random search of forest settings with two user folds per
@@ -270,30 +306,83 @@ def member_glm_inference(spark: SparkSession, tables_dir: str, seed: int = DEFAU
     return table
 
 
-def sequence_churn_classifier(spark: SparkSession, tables_dir: str, seed: int = DEFAULT_SEED,
-                              model_dir: str | None = None) -> DataFrame:
-    """Feed-forward classifier on weekly activity, encoded member features
-    and monthly payments; reports validation and test F1 and scores the
-    test users."""
+#: The inputs of each choice for the sequence classifier.
+SEQUENCE_INPUTS = {
+    "weekly": ("weeks",),
+    "daily": ("days",),
+    "members_payments": ("member", "months"),
+    "weekly_all": ("weeks", "member", "months"),
+    "daily_all": ("days", "member", "months"),
+}
+
+
+def sequence_rows(spark: SparkSession, tables_dir: str, inputs: set[str], seed: int = DEFAULT_SEED) -> DataFrame:
+    """Labelled users with their split and the given sequences (``weeks``, ``days``,
+    ``months``) and encoded member features (``member``); users who lack one are left
+    out."""
     t = Tables(spark, tables_dir)
     assignment = user_holdout_split(t.labels, t.members, seed)
-    weekly = weekly_activity_sequences(t.logs, t.members)
-    monthly = monthly_payment_sequences(t.payments, t.members)
-    enc = encoded_member_features(assignment, t.members)
-    flat = MD.flatten_sequences(weekly, enc, monthly).join(
-        assignment.select("msno", "is_churn"), "msno")
-    flat = MD.right_sized(flat)
-    n_inputs = len(flat.select("features").first()[0])
+    rows = assignment.select("msno", "split", "is_churn")
+    if "weeks" in inputs:
+        rows = rows.join(weekly_activity_sequences(t.logs, t.members), "msno")
+    if "days" in inputs:
+        rows = rows.join(daily_activity_sequences(t.logs, t.members), "msno")
+    if "months" in inputs:
+        rows = rows.join(monthly_payment_sequences(t.payments, t.members), "msno")
+    if "member" in inputs:
+        encoded = encoded_member_features(assignment, t.members)
+        values = F.array(*[F.col(c).cast("double") for c in encoded.columns if c not in ("msno", "split")])
+        rows = rows.join(encoded.select("msno", F.array(values).alias("member")), "msno")
+    return rows
+
+
+def fit_sequence_model(rows: DataFrame, inputs: tuple[str, ...], seed: int) -> tuple[PipelineModel, dict]:
+    """The classifier on the chosen inputs, scaled and fitted on the training users, and
+    its churn-class scores on validation and test users."""
+    flat = MD.right_sized(MD.flatten_sequences(rows, inputs), rows_per_partition=20_000)
+    n_inputs = flat.select("features_raw").first().features_raw.size
     model = MD.sequence_classifier(n_inputs, seed).fit(flat.filter(F.col("split") == "train"))
-    for part in ("val", "test"):
-        m = MD.f1_of(MD.churn_probability(model.transform(flat.filter(F.col("split") == part))))
-        log.warning("sequence classifier %s F1 %.4f", part, m["f1"])
-    path = model_dir or scratch_dir(spark, "sequence-model")
-    model.write().save(path)
-    scored = MD.churn_probability(model.transform(flat.filter(F.col("split") == "test")))
-    return scored.select("msno", "is_churn", F.col("p1").alias("probability"),
-                         F.col("pred").alias("prediction"))
+    scored = MD.churn_probability(model.transform(flat))
+    found = {part: MD.f1_of(scored.filter(F.col("split") == part)) for part in ("val", "test")}
+    for part, m in found.items():
+        log.warning("sequence classifier on %s, %s: F1 %.4f, precision %.4f, recall %.4f", "+".join(inputs), part,
+                    m["f1"], m["precision"], m["recall"])
+    return model, found
+
+
+def score_sequences(model: PipelineModel, rows: DataFrame, inputs: tuple[str, ...]) -> DataFrame:
+    """Churn probability and class of every user."""
+    scored = MD.churn_probability(model.transform(MD.flatten_sequences(rows, inputs)))
+    return scored.select("msno", "is_churn", F.col("p1").alias("probability"), F.col("pred").alias("prediction"))
+
+
+def sequence_churn_classifier(spark: SparkSession, tables_dir: str, seed: int = DEFAULT_SEED,
+                              model_dir: str | None = None) -> DataFrame:
+    """Feed-forward classifier on weekly activity, encoded member features and monthly
+    payments; reports validation and test scores, saves the model and scores the test
+    users."""
+    inputs = SEQUENCE_INPUTS["weekly_all"]
+    rows = materialize(sequence_rows(spark, tables_dir, set(inputs), seed))
+    model, _ = fit_sequence_model(rows, inputs, seed)
+    model.write().save(model_dir or scratch_dir(spark, "sequence-model"))
+    return score_sequences(model, rows.filter(F.col("split") == "test"), inputs)
+
+
+def sequence_input_comparison(spark: SparkSession, tables_dir: str, input_sets: tuple[str, ...] = tuple(SEQUENCE_INPUTS),
+                              seed: int = DEFAULT_SEED) -> DataFrame:
+    """The sequence classifier once for each choice of inputs, all trained and scored on
+    the users who have every input, to show which data carries the signal."""
+    every = {name for inputs in SEQUENCE_INPUTS.values() for name in inputs}
+    rows = materialize(sequence_rows(spark, tables_dir, every, seed))
+    test = rows.filter(F.col("split") == "test")
+
+    def run(name: str) -> DataFrame:
+        model, _ = fit_sequence_model(rows, SEQUENCE_INPUTS[name], seed)
+        return score_sequences(model, test, SEQUENCE_INPUTS[name]).select(F.lit(name).alias("input_set"), "*")
+    # The fits are independent; their Spark jobs overlap.
+    with ThreadPoolExecutor(max_workers=len(input_sets)) as pool:
+        return reduce(DataFrame.unionByName, pool.map(run, input_sets))
 
 
 def model_path_for(spark: SparkSession, tables_dir: str) -> str:
-    return train_cohort_model(spark, tables_dir)["path"]
\ No newline at end of file
+    return train_cohort_model(spark, tables_dir)["path"]

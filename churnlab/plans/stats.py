@@ -66,6 +66,12 @@ def kernel_density_by_class(spark: SparkSession, tables_dir: str, bandwidth: flo
     return ST.kernel_density_by_class(t.members, t.labels, bandwidth)
 
 
+def tenure_density_by_class(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long members stay and how soon they first pay, by churn class."""
+    t = Tables(spark, tables_dir)
+    return ST.tenure_density_by_class(t.labels, t.members, t.payments)
+
+
 def age_ecdf_by_class(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return ST.age_ecdf_by_class(t.members, t.labels)
@@ -105,6 +111,12 @@ def outlier_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ST.outlier_counts(t.members, t.logs)
 
 
+def plausible_rows_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Member and listening rows with plausible values, as one table."""
+    t = Tables(spark, tables_dir)
+    return ST.plausible_rows(t.members, t.logs)
+
+
 def write_plausible_rows(spark: SparkSession, tables_dir: str, out_dir: str) -> str:
     """Write the member rows with 10 < bd < 100 and the log rows with
     |total_secs| < 1e5."""

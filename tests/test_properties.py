@@ -97,30 +97,32 @@ def test_padding_length_and_last_value(spark, small_dir):
         assert r.recent[-1] == last[r.msno]
 
 
-def test_exact_quantiles_on_a_large_group_use_the_bracket(spark, monkeypatch):
+def test_exact_quantiles_of_one_large_and_many_small_groups(spark):
     import numpy as np
     from churnlab.functions import quantiles as Q
     rng = np.random.default_rng(3)
-    big = rng.normal(size=100_000).round(3)  # rounding makes many ties
-    small = np.array([5.0, 1.0, 3.0])
-    rows = [("big", float(v)) for v in big] + [("small", float(v)) for v in small]
+    groups = {"big": rng.normal(size=100_000).round(3) * 1e3,  # rounding makes many ties
+              None: np.array([5.0, 1.0, 3.0]), "one": np.array([-2.5]), "wide": np.array([-1e300, 0.0, -0.5, 1e300]),
+              **{f"g{i}": rng.integers(-50, 50, size=i + 1).astype(float) for i in range(40)}}
+    rows = [(g, float(v)) for g, values in groups.items() for v in values] + [("one", None)]
     df = spark.createDataFrame(rows, "g string, v double").repartition(8)
-    fell_back = []
-    original = Q.quantiles_from_counts
-
-    def spy(counts, *args, **kwargs):
-        fell_back.extend(r.g for r in counts.select("g").distinct().collect())
-        return original(counts, *args, **kwargs)
-    monkeypatch.setattr(Q, "quantiles_from_counts", spy)
     probs = {"q1": 0.25, "median": 0.5, "q3": 0.75, "p99": 0.99}
-    got = {r.g: r for r in Q.exact_quantiles(df, ["g"], "v", probs,
-                                             large_group_rows=1000).collect()}
-    # The small group is ranked directly; the large one never falls back.
-    assert sorted(set(fell_back)) == ["small"]
-    for g, data in (("big", big), ("small", small)):
-        for name, p in probs.items():
-            assert abs(got[g][name] - np.quantile(data, p)) < 1e-9
+    got = {r.g: r for r in Q.exact_quantiles(df, ["g"], "v", probs).collect()}
+    assert set(got) == set(groups)
+    for g, data in groups.items():
         assert got[g].n == len(data)
+        for name, p in probs.items():
+            assert np.isclose(got[g][name], np.quantile(data, p), rtol=1e-9, atol=1e-9)
+
+
+def test_no_window_sorts_a_whole_group(spark):
+    """Of 20,000 different values in one group, no window partition gets over a tenth."""
+    from churnlab.functions.ranking import running_totals
+    df = spark.range(20_000).select((F.col("id") % 1).alias("g"), F.col("id").alias("v"), F.lit(1).alias("n"))
+    plan = running_totals(df, ["g"], "v", ["n"])._jdf.queryExecution().optimizedPlan().toString()
+    assert "windowspecdefinition(g#" in plan and "_class#" in plan
+    classes = df.groupBy(F.floor(F.log2(1 + F.col("v")) * 256)).count()
+    assert classes.agg(F.max("count")).first()[0] < 2_000
 
 
 def _scan_gaps(rows, policy):
