@@ -1,9 +1,9 @@
-"""Classes of equal or no size, and writers that commit at the same time."""
+"""Classes of equal or no size, and tables that grow part by part."""
 
 from churnlab import schemas
 from churnlab.operators.sampling import undersampled_user_set
 from churnlab.operators.stats import age_rank_sum_test
-from churnlab.sources.sinks import VersionedTable
+from churnlab.sources.sinks import read_parts, write_part
 
 
 def test_equal_classes_keep_every_user(spark):
@@ -19,13 +19,8 @@ def test_rank_sum_with_an_empty_class(spark):
     assert (row.n_churned, row.n_retained, row.z, row.p_value) == (0, 2, None, None)
 
 
-def test_two_writers_commit_different_versions(spark, tmp_out):
-    first, second = (VersionedTable(spark, f"{tmp_out}/table") for _ in range(2))
-    known = first._commits()
-    second.commit(spark.range(3), tag="second")
-    real, calls = first._commits, []
-    # The first writer still sees the table as it was before the other's commit.
-    first._commits = lambda: known if len(calls) < 2 and not calls.append(1) else real()
-    first.commit(spark.range(5), tag="first")
-    assert [(version, tag) for version, tag, _ in second.committed()] == [(1, "second"), (2, "first")]
-    assert second.read().count() == 5
+def test_a_repeated_part_replaces_itself_alone(spark, tmp_out):
+    assert read_parts(spark, f"{tmp_out}/table", "id long, batch int").collect() == []
+    for part, n in ((0, 3), (1, 2), (0, 3), (1, 1)):
+        write_part(spark.range(n), f"{tmp_out}/table", "batch", part)
+    assert sorted(map(tuple, read_parts(spark, f"{tmp_out}/table", "id long, batch int").collect())) == [(0, 0), (0, 1), (1, 0), (2, 0)]

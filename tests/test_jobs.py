@@ -1,9 +1,9 @@
-"""Write jobs: run-stamped exports, atomic release merges and split tables."""
+"""Write jobs: run-stamped exports, release merges and split tables."""
 
 import os
 
 from churnlab.plans import cohort, feed, sampling
-from churnlab.sources.sinks import VersionedTable
+from churnlab.sources.sinks import read_parts
 
 
 def test_export_writes_62_columns_per_split(spark, small_dir, tmp_out):
@@ -17,16 +17,15 @@ def test_export_writes_62_columns_per_split(spark, small_dir, tmp_out):
         cohort.expiry_cohort_feature_export(spark, small_dir).count()
 
 
-def test_release_merge_is_atomic_and_idempotent(spark, small_dir, tmp_out):
-    root = os.path.join(tmp_out, "payments")
-    first = feed.commit_release(spark, small_dir, "transactions", root)
-    second = feed.commit_release(spark, small_dir, "transactions", root)
-    a = spark.read.parquet(first)
-    b = spark.read.parquet(second)
-    assert a.count() == b.count() and a.exceptAll(b).count() == 0
-    assert VersionedTable(spark, root).current_path() == second
-    base = spark.read.parquet(os.path.join(small_dir, "payment_txns.parquet"))
-    assert base.exceptAll(a).count() == 0
+def test_release_merge_is_idempotent(spark, small_dir, tmp_out):
+    expected = feed.release_transaction_merge(spark, small_dir)
+    # Once more under its own name, and once more as if it were another release.
+    for release in ("201704", "201704", "201704-again"):
+        merged = feed.commit_release(spark, small_dir, "transactions", tmp_out, release)
+        assert merged.exceptAll(expected).isEmpty() and expected.exceptAll(merged).isEmpty()
+    files = read_parts(spark, os.path.join(tmp_out, "files"), "file_name string, landed_at timestamp, release string")
+    assert files.filter("release = '201704'").count() == spark.read.parquet(
+        os.path.join(small_dir, "feed_lines.parquet")).filter("feed = 'transactions'").select("file_name").distinct().count()
 
 
 def test_holdout_tables_follow_their_users(spark, small_dir, tmp_out):

@@ -3,7 +3,7 @@ parameterised SQL, CSV sink round trip, versioned commits."""
 
 import os
 
-from churnlab.sources.sinks import VersionedTable, write_csv
+from churnlab.sources.sinks import write_csv
 from churnlab.sources.tables import head, read_csv, read_table, sql_source
 
 
@@ -30,12 +30,3 @@ def test_sql_source_binds_parameters(spark, small_dir):
                     t="user_logs", cutoff=20160301)
     expected = read_table(spark, small_dir, "user_logs").filter("date <= 20160301").count()
     assert df.first().n == expected
-
-
-def test_versioned_table_keeps_old_versions(spark, tmp_out):
-    vt = VersionedTable(spark, os.path.join(tmp_out, "t"))
-    assert vt.read() is None
-    first = vt.commit(spark.range(3), tag="a")
-    second = vt.commit(spark.range(5), tag="b")
-    assert vt.read().count() == 5 and vt.has_tag("a") and vt.has_tag("b")
-    assert spark.read.parquet(first).count() == 3 and vt.current_path() == second
