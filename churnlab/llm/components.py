@@ -13,15 +13,17 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Each round gives every node the smallest root among its neighbours' and then
     follows that root's own root, so long chains shrink by more than half.  Every
-    round is written to the shared checkpoint folder.  No links give no rows.
+    round is written to the shared checkpoint folder.  The rounds' joins are all shuffled:
+    broadcasts, even of small tables, would pile up in the driver's memory.  No links give
+    no rows.
     """
     both = materialize(links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct())
     roots = materialize(both.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.col("a")).alias("root")))
     while True:
-        offered = both.join(roots, F.col("b") == F.col("node")).groupBy(F.col("a").alias("node")).agg(F.min("root").alias("offer"))
-        lower = roots.join(offered, "node").select("node", F.col("root").alias("old"), F.least("root", "offer").alias("root"))
+        offered = both.join(roots.hint("merge"), F.col("b") == F.col("node")).groupBy(F.col("a").alias("node")).agg(F.min("root").alias("offer"))
+        lower = roots.join(offered.hint("merge"), "node").select("node", F.col("root").alias("old"), F.least("root", "offer").alias("root"))
         above = roots.select(F.col("node").alias("root"), F.col("root").alias("above"))
-        following = materialize(lower.join(above, "root").select("node", "old", F.least("root", "above").alias("root")))
+        following = materialize(lower.join(above.hint("merge"), "root").select("node", "old", F.least("root", "above").alias("root")))
         roots = following.select("node", "root")
         if following.filter("root < old").isEmpty():
             return roots

@@ -45,8 +45,7 @@ PART_SHINGLES = 1 << 18
 DISTANCE_STEPS = 20
 
 #: Marks (a power of two) that tell most texts without a possible link from the rest
-#: before texts are shuffled.  Their table has one row for 64 marks at most, whatever
-#: the number of texts.
+#: before texts are shuffled.
 TEXT_MARKS = 1 << 26
 
 #: Hashes of words that a worker remembers.
@@ -130,10 +129,15 @@ def _meetings(entries: pd.DataFrame) -> pd.DataFrame:
     block with the block's leader, where ``times`` is null."""
     key, name, size, times = (np.frombuffer(b"".join(entries[c]), kind)
                               for c, kind in (("keys", "u4"), ("names", "i8"), ("sizes", "i4"), ("times", "i4")))
+    batch = np.repeat(np.arange(len(entries)), entries["keys"].map(len) // 4)
     name, size = np.repeat(name, times), np.repeat(size, times)
-    order = np.lexsort((name, size, key))
-    key, name, size = key[order], name[order], size[order].astype("i8")
-    fresh = np.append(True, (key[1:] != key[:-1]) | (name[1:] != name[:-1]))
+    order = np.lexsort((batch, name, size, key))
+    key, name, size, batch = key[order], name[order], size[order].astype("i8"), batch[order]
+    fresh = np.flatnonzero(np.append(True, (key[1:] != key[:-1]) | (name[1:] != name[:-1]))[:len(key)])
+    # Several shingles of a set can share half a key; copies of the set in other batches
+    # only repeat them.
+    first_batch = np.repeat(batch[fresh], np.diff(np.append(fresh, len(key))))
+    shingles = np.add.reduceat((batch == first_batch).astype("i8"), fresh) if len(fresh) else fresh
     key, name, size = key[fresh], name[fresh], size[fresh]
     block = size_blocks(key, size)
     starts = np.flatnonzero(np.append(True, block[1:] != block[:-1]))
@@ -147,19 +151,23 @@ def _meetings(entries: pd.DataFrame) -> pd.DataFrame:
         other = one + apart
         swap = name[one] > name[other]
         one, other = np.where(swap, other, one), np.where(swap, one, other)
-        pairs.append(pd.DataFrame({"leader": name[one], "name": name[other], "size1": size[one], "size2": size[other]}))
-    found.append(pd.concat(pairs).groupby(["leader", "name", "size1", "size2"]).size().rename("times").reset_index())
+        pairs.append(pd.DataFrame({"leader": name[one], "name": name[other], "size1": size[one], "size2": size[other],
+                                   "times": np.minimum(shingles[one], shingles[other])}))
+    found.append(pd.concat(pairs).groupby(["leader", "name", "size1", "size2"])["times"].sum().reset_index())
     return pd.concat(found)[["leader", "name", "size1", "size2", "times"]].astype(
         {"size1": "Int64", "size2": "Int64", "times": "Int64"})
 
 
 def _marked(texts: DataFrame, chosen: DataFrame) -> DataFrame:
-    """``texts`` without most of those whose ``doc`` isn't in ``chosen``."""
+    """``texts`` without most of those whose ``doc`` isn't in ``chosen``.  The marks are
+    bitmaps of 4 KB; all together they take 8 MB, whatever the number of texts."""
     place = F.xxhash64("doc").bitwiseAND(F.lit(TEXT_MARKS - 1))
-    mark = F.expr("shiftleft(1L, cast(place & 63 as int))")
-    marks = chosen.select(place.alias("place")).groupBy(F.shiftright("place", 6).alias("row")).agg(F.bit_or(mark).alias("marks"))
-    return (texts.withColumn("place", place).withColumn("row", F.shiftright("place", 6)).join(F.broadcast(marks), "row")
-            .filter(F.col("marks").bitwiseAND(mark) != 0).drop("place", "row", "marks"))
+    marks = (chosen.select(place.alias("place")).groupBy(F.shiftright("place", 15).alias("row"))
+             .agg(F.bitmap_construct_agg(F.col("place").bitwiseAND(F.lit((1 << 15) - 1))).alias("marks")))
+    byte = F.conv(F.hex(F.substring(F.col("marks"), (F.shiftright("place", 3).bitwiseAND(F.lit(4095)) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    marked = F.getbit(byte, F.col("place").bitwiseAND(F.lit(7)).cast("int")) == 1
+    return (texts.withColumn("place", place).withColumn("row", F.shiftright("place", 15)).join(F.broadcast(marks), "row")
+            .filter(marked).drop("place", "row", "marks"))
 
 
 def _without_covered(around: DataFrame) -> DataFrame:
@@ -172,7 +180,7 @@ def _without_covered(around: DataFrame) -> DataFrame:
     led = around.select(F.col("name").alias("leader")).distinct()
     top = materialize(around.join(led, "leader", "left_anti").select("leader", "name"))
     tops = materialize(top.groupBy("name").agg(F.collect_set("leader").alias("tops")))
-    rest = materialize(around.join(led, "leader", "left_semi").join(tops, "name", "left")
+    rest = materialize(around.join(led, "leader", "left_semi").join(tops.hint("merge"), "name", "left")
                        .join(tops.select(F.col("name").alias("leader"), F.col("tops").alias("leader_tops")), "leader", "left")
                        .select("leader", "name", "large_block",
                                F.coalesce(F.array_intersect("tops", "leader_tops"), F.array().cast("array<long>")).alias("common")))
@@ -276,7 +284,7 @@ def _links_between_parts(sets: DataFrame, links: DataFrame) -> DataFrame:
     each component at first, then ever more of those that are still in question.
     """
     roots = connected_components(links)
-    state = materialize(sets.select("leader", "name").join(roots, F.col("name") == F.col("node"), "left")
+    state = materialize(sets.select("leader", "name").join(roots.hint("merge"), F.col("name") == F.col("node"), "left")
                         .select("leader", "name", F.coalesce("root", "name").alias("root")))
     found = steps = compared = None
     most = 1
@@ -319,7 +327,7 @@ def _links_between_parts(sets: DataFrame, links: DataFrame) -> DataFrame:
         fresh = answers.filter("step is null").select("a", "b")
         found = fresh if found is None else found.unionByName(fresh)
         joined = connected_components(fresh).withColumnRenamed("root", "joined")
-        state = materialize(state.join(joined, F.col("root") == F.col("node"), "left")
+        state = materialize(state.join(joined.hint("merge"), F.col("root") == F.col("node"), "left")
                             .select("leader", "name", F.coalesce("joined", "root").alias("root")))
 
 
@@ -355,8 +363,8 @@ def similarity_groups(docs: DataFrame, id_column: str = "doc_id", text_column: s
             owner = np.repeat(np.arange(len(firsts)), [len(f) for f in firsts])
             part = (key % np.uint64(ranges)).astype("i4")
             order = np.argsort(part, kind="stable")
-            # Within a part, half of a key tells nearly all keys apart; the few that it
-            # doesn't only add comparisons.
+            # Within a part, half of a key tells nearly all keys apart.  The few that it
+            # doesn't count as shared, which only adds comparisons.
             key, owner, part = (key[order] // np.uint64(ranges)).astype("u4"), owner[order], part[order]
             runs = np.flatnonzero(np.append(True, (part[1:] != part[:-1]) | (owner[1:] != owner[:-1])))
             name = np.fromiter(sets, "i8", len(sets))[owner[runs]]
@@ -410,13 +418,13 @@ def similarity_groups(docs: DataFrame, id_column: str = "doc_id", text_column: s
             sets.groupBy("leader", "part").applyInPandas(_verify, "a long, b long")))
         links = links.unionByName(_links_between_parts(sets, links))
     roots = connected_components(links)
-    joined = (named.join(roots, named["name"] == roots["node"], "left")
+    joined = (named.join(roots.hint("merge"), named["name"] == roots["node"], "left")
               .select("doc", "size", F.coalesce("root", "name").alias("root")))
     key = F.struct(F.col("doc.id").isNull().alias("no_id"), "doc.id", "doc.text_hash")
     smallest = materialize(joined.filter("size > 0").groupBy("root").agg(F.min(key).alias("first"), F.count("*").alias("n"))
                            .filter("n > 1").drop("n"))
     linked = (F.col("size") > 0) & F.col("first").isNotNull()
-    return joined.join(smallest, "root", "left").select(
+    return joined.join(smallest.hint("merge"), "root", "left").select(
         "doc", "size", F.when(linked, F.struct("first.id", "first.text_hash")).otherwise(F.col("doc")).alias("first"))
 
 
