@@ -1,8 +1,9 @@
 """Removal of passages of three or more lines that appeared before.
 
-Every three consecutive lines make a window.  A window's first occurrence in the
-corpus (smallest document, then position) stays; the lines that later
-occurrences cover are merged into runs and cut out.
+Every three consecutive lines make a window.  The lines that a window's later
+occurrences in the corpus (after the smallest document, then position) cover are merged
+into runs and cut out.  The first occurrence stays, but for lines that a later one, which
+overlaps it, covers too: of four equal lines the first is left.
 """
 
 from __future__ import annotations
@@ -45,7 +46,7 @@ def remove_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_colum
     Lines are compared without surrounding white space.  A text of fewer than
     three lines has no window and stays as it is, and so does a null text.
     Rows that repeat both identifier and text are one document: both keep
-    what is the first occurrence.  Null identifiers sort first.  All other
+    the same lines.  Null identifiers sort first.  All other
     columns are carried along unchanged, whatever their names; an input column
     ``lines_removed`` is replaced.  An empty table gives an empty result.
     """

@@ -27,10 +27,12 @@ MOST_REPEATED = 0.5
 #: A repeated passage has this many words at least.
 PASSAGE_WORDS = 10
 
-#: Greatest share of words in repeated passages, and greatest length of one
-#: passage as a share of the text.
+#: Greatest share of words in repeated passages, and greatest length of one passage as
+#: a share of the text.  A passage that occurs twice covers twice its length, so the
+#: second limit only tells something below half of the first.  Of labelled good texts
+#: 99.9% have no passage over 0.15.
 MOST_COVERED = 0.4
-LONGEST_PASSAGE = 0.4
+LONGEST_PASSAGE = 0.17
 
 #: Words whose suffixes are sorted at once.
 SORTED_WORDS = 1_000_000

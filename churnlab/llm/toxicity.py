@@ -19,7 +19,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 
-from churnlab.llm.common import whole_text
+from churnlab.llm.common import materialize, whole_text
 
 #: Labelled documents that the model is fitted on, at most.
 TRAINING_DOCUMENTS = 20_000
@@ -103,6 +103,7 @@ def maximal_segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
     totals = np.add.reduceat(scores, starts)
     ends = np.append(turns, len(scores))
     stack: list[tuple[int, int, float, float]] = []  # start, end, sum before, sum up to its end
+    lower: list[int] = []  # for each candidate the last one before it that begins lower
     total = 0.0
     for start, end, value in zip(starts.tolist(), ends.tolist(), totals.tolist()):
         if value <= 0:
@@ -110,16 +111,16 @@ def maximal_segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
             continue
         one = (start, end, total, total + value)
         total += value
+        k = len(stack) - 1
+        while k >= 0 and stack[k][2] >= one[2]:
+            k = lower[k]
         # Join with earlier candidates as long as one begins lower and ends lower.
-        while True:
-            k = len(stack) - 1
-            while k >= 0 and stack[k][2] >= one[2]:
-                k -= 1
-            if k < 0 or stack[k][3] >= one[3]:
-                break
-            one = (stack[k][0], one[1], stack[k][2], one[3])
-            del stack[k:]
+        while k >= 0 and stack[k][3] < one[3]:
+            one, before = (stack[k][0], one[1], stack[k][2], one[3]), lower[k]
+            del stack[k:], lower[k:]
+            k = before
         stack.append(one)
+        lower.append(k)
     return [(start, end, high - low) for start, end, low, high in stack]
 
 
@@ -188,21 +189,21 @@ def _calibrate(sample: DataFrame, model: ToxicityModel) -> ToxicityModel:
             rows = []
             for text, label in zip(batch["text"], batch["label"]):
                 own = scores.of_text(text)
-                rows.append((int(label), len(own), sorted((s[2] for s in maximal_segments(own)), reverse=True)[:50]))
+                rows.append((int(label), len(own), [s[2] for s in maximal_segments(own)]))
             yield pd.DataFrame(rows, columns=["label", "n", "totals"])
 
-    seen = sample.mapInPandas(best_segments, "label int, n long, totals array<double>").toPandas()
-    seen = seen[seen["n"] > 0]
-    top = seen["totals"].map(lambda totals: totals[0] if len(totals) else 0.0).to_numpy()
-    n, label = seen["n"].to_numpy(), seen["label"].to_numpy()
-    clean = label == 0
+    seen = materialize(sample.mapInPandas(best_segments, "label int, n long, totals array<double>").filter("n > 0"))
+    # One row of numbers for each sampled text.
+    found = seen.select("label", "n", F.coalesce(F.array_max("totals"), F.lit(0.0)).alias("top")).toPandas()
+    clean = found[found["label"] == 0]
     # Gumbel distribution: its spread gives the decay, its mean the scale.
-    model.decay = math.pi / math.sqrt(6) / max(float(np.std(top[clean])), 0.1)
-    model.scale = float(np.exp(np.mean(model.decay * top[clean] - np.log(n[clean])) - np.euler_gamma))
-    rows = []
-    for totals, words in zip(seen["totals"], n):
-        surprise = [model.decay * t - math.log(model.scale * words) for t in totals]
-        rows.append(_features(max(surprise, default=-5.0), sum(s for s in surprise if s > 0)))
+    model.decay = math.pi / math.sqrt(6) / max(float(np.std(clean["top"])), 0.1)
+    model.scale = float(np.exp(np.mean(model.decay * clean["top"] - np.log(clean["n"])) - np.euler_gamma))
+    surprise = F.transform("totals", lambda one: one * model.decay - F.log(F.col("n") * model.scale))
+    evidence = seen.select("label", F.coalesce(F.array_max(surprise), F.lit(-5.0)).alias("best"),
+                           F.aggregate(surprise, F.lit(0.0), lambda total, one: total + F.greatest(one, F.lit(0.0))).alias("total")).toPandas()
+    label = evidence["label"].to_numpy()
+    rows = [_features(best, total) for best, total in zip(evidence["best"], evidence["total"])]
     x = np.column_stack([np.array(rows), np.ones(len(rows))])
     weights = np.zeros(3)
     for _ in range(50):  # Newton steps of a slightly ridged logistic regression

@@ -5,9 +5,11 @@ All texts are made up for the tests, personal data included.
 
 import os
 import random
+import time
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -84,6 +86,33 @@ def test_repeated_strings(docs, texts):
         assert found[i].n_spans == sum(k - 1 not in gone for k in gone)
 
 
+def test_a_shared_phrase_removes_nothing_around_it(spark):
+    """Two texts that share 20 bytes, and whose blocks around them once had the same
+    fingerprint of 32 bits."""
+    texts = {1: "ckwms cpmqidrfirvqlppvfhlhyetarwkgvpueokhrlpjiijbpbzqwu p vieghdbfqgheehby rpvau",
+             2: "lxteffupbslxhm gajg pewsflyvuorwkgvpueokhrlpjiijbpijagaflmlftmxhbtuukwzffnpdkmld"}
+    rows = substring_dedup.remove_repeated_strings(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.n_removed, bytes(r.kept).decode()) for r in rows} == {i: (0, text) for i, text in texts.items()}
+
+
+def test_shingles_with_half_a_key_in_common_all_count():
+    """Two sets share three shingles, two of which have the same half of their key; one
+    set is listed by a second batch again."""
+    def entry(keys, owners):
+        names, times = zip(*((name, owners.count(name)) for name in dict.fromkeys(owners)))
+        return {"keys": np.array(keys, "u4").tobytes(), "names": np.array(names, "i8").tobytes(),
+                "sizes": np.array([8] * len(names), "i4").tobytes(), "times": np.array(times, "i4").tobytes()}
+    found = shingle_join._meetings(pd.DataFrame([entry([7, 7, 9, 7, 7, 9], [1, 1, 1, 2, 2, 2]), entry([7, 7, 9], [2, 2, 2])]))
+    assert found[["leader", "name", "times"]].values.tolist() == [[1, 2, 3]]
+
+
+def test_marks_keep_every_chosen_text(spark):
+    texts = spark.range(3000).select(F.struct("id").alias("doc"))
+    chosen = texts.filter("doc.id % 3 = 0")
+    kept = shingle_join._marked(texts, chosen)
+    assert chosen.join(kept, "doc", "left_anti").isEmpty() and kept.count() < 1010
+
+
 def test_near_duplicates(docs, texts):
     sets = {}
     for i, text in texts.items():
@@ -141,6 +170,15 @@ def test_repetition(docs, texts):
     assert not found[48].kept and not found[44].kept
 
 
+def test_one_long_passage_is_enough(spark):
+    """Two passages of 18 words, alike, in 100 cover 36% of the text; two of 15 words pass."""
+    words = [f"w{i}" for i in range(100)]
+    rows = [(n, " ".join(words[:100 - n] + words[:n])) for n in (15, 18)]
+    found = by_id(repetition_rules.repetition_verdicts(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert (found[15].kept, found[18].kept) == (True, False)
+    assert not found[18].base_failed and found[18].passage_words == 36
+
+
 def test_personal_data(spark):
     text = "Call +1 (887) 555-0123 or 887 555 0123, mail jo.81@example.org; 10.0.0.256 and 10.0.0.7, card 4111 1111 1111 1111."
     rows = spark.createDataFrame([(1, text), (2, None), (3, "nothing 12")], "doc_id long, text string")
@@ -176,6 +214,36 @@ def test_segments_are_maximal():
     assert toxicity.maximal_segments(scores) == [(0, 1, 4.0), (2, 3, 3.0), (4, 11, 7.0)]
 
 
+def plain_segments(scores):
+    """Maximal segments by their definition: the best one, then those left and right."""
+    sums = np.concatenate(([0.0], np.cumsum(scores)))
+    best = max(((sums[j] - sums[i], i - j, -i, j) for i in range(len(scores)) for j in range(i + 1, len(scores) + 1)), default=(0,))
+    if best[0] <= 0:
+        return []
+    start, end = -best[2], best[3]
+    after = [(a + end, b + end, total) for a, b, total in plain_segments(scores[end:])]
+    return [*plain_segments(scores[:start]), (start, end, best[0]), *after]
+
+
+def test_segments_agree_with_their_definition():
+    draw = np.random.default_rng(8)
+    for _ in range(60):
+        scores = draw.normal(-0.1, 1, draw.integers(0, 40))
+        found, expected = toxicity.maximal_segments(scores), plain_segments(scores)
+        assert [one[:2] for one in found] == [one[:2] for one in expected]
+        assert np.allclose([one[2] for one in found], [one[2] for one in expected])
+
+
+def test_long_texts_are_scanned_in_linear_time():
+    # Falling sums leave every segment open to the end.
+    scores = np.tile([1.0, -1.5], 500_000)
+    start = time.perf_counter()
+    assert len(toxicity.maximal_segments(scores)) == 500_000
+    assert len(toxicity.maximal_segments(scores[::-1])) == 500_000
+    assert len(toxicity.maximal_segments(np.append(np.tile([1.0, -0.5], 500_000), 3.0))) == 1
+    assert time.perf_counter() - start < 30
+
+
 def test_empty_tables(docs):
     none = docs.limit(0)
     assert exact_dedup.exact_duplicates(none).isEmpty()
