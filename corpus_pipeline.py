@@ -1,7 +1,8 @@
 """The corpus pipeline: from raw documents to packed training sequences.
 
 Each stage takes the session, the documents that the stage before it kept, and the
-folder of tables, and returns a DataFrame.  All but the last return documents.
+folder of tables, and returns a DataFrame.  All but the last return documents.  An empty
+table passes through as one.
 """
 
 from __future__ import annotations
@@ -21,29 +22,32 @@ def _measured(docs: DataFrame) -> DataFrame:
 
 
 def drop_toxic_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that aren't rejected as toxic."""
+    """Documents that aren't rejected as toxic.  Null and empty texts stay, and repeated
+    rows share their fate."""
     return queries.without_toxic_documents(spark, docs, tables_dir)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without the passages of lines that appeared before.  A document of
-    which nothing is left goes."""
+    which nothing is left goes; one that was null or empty before stays."""
     left = line_dedup.remove_repeated_lines(docs)
     return _measured(left.filter("lines_removed = 0 or trim(text) != ''").drop("lines_removed"))
 
 
 def keep_one_near_duplicate(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group of near duplicates."""
+    """One document of each group of near duplicates.  Null and empty texts are no
+    duplicates; of rows that repeat identifier and text one stays."""
     return shingle_join.keep_one_of_each_group(docs)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents with personal data replaced by its kind."""
+    """Documents with personal data replaced by its kind.  A null text stays null."""
     return _measured(personal_data.mask_personal_data(docs, personal_data.fit_field(docs)))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The place of each piece of the documents in training sequences."""
+    """The place of each piece of the documents in training sequences.  A null or empty
+    text is a piece of its end mark alone."""
     return queries.pack_documents(docs)
 
 
