@@ -117,7 +117,11 @@ def payment_gaps(payments: DataFrame, gap_policy: str = "null") -> DataFrame:
     """
     td, exp = F.col("transaction_date"), F.col("membership_expire_date")
     rest = PAYMENT_ORDER[2:]
-    copies = payments.groupBy("msno", *PAYMENT_ORDER).agg(F.count(F.lit(1)).alias("_k"))
+    # The joins below would drop rows without a user or date anyway, and the count is never
+    # 0.  Said here, both hold for all three uses, so that their plans agree and Spark reads
+    # and shuffles the payments once.
+    copies = (payments.filter("msno is not null and transaction_date is not null and membership_expire_date is not null")
+              .groupBy("msno", *PAYMENT_ORDER).agg(F.count(F.lit(1)).alias("_k")).filter("_k > 0"))
     # Day and expiry summaries come from the distinct rows, not the raw table.
     by_day = copies.groupBy("msno", "transaction_date").agg(
         F.min("membership_expire_date").alias("_min_exp"),

@@ -34,3 +34,12 @@ def test_fact_table_queries_never_gather_into_one_partition(spark, small_dir):
         df = job(spark, small_dir)
         plan = df._jdf.queryExecution().sparkPlan().toString()
         assert "SinglePartition" not in plan, job.__name__
+
+
+def test_payment_features_read_payments_once(spark, small_dir):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        for job in (features.transaction_row_features, features.transaction_feature_table, features.merged_training_table):
+            assert _plan(job(spark, small_dir)).count("payment_txns.parquet") == 1, job.__name__
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
