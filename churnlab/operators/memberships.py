@@ -160,7 +160,74 @@ def rolling_churn_panel(payments: DataFrame, logs: DataFrame, members: DataFrame
         *[F.when(listened, F.col(f"sum_{m}")).alias(f"sum_{m}") for m in COHORT_COUNT_MEASURES])
 
 
+def _month_number(day: Column) -> Column:
+    """Months since year 0 of a ``yyyyMMdd`` day."""
+    return (F.floor(day / 10000) * 12 + F.floor(day / 100) % 100 - 1).cast("int")
+
+
+def monthly_recurring_revenue(payments: DataFrame, first_month: int = 201501, last_month: int = 201703) -> DataFrame:
+    """Members and recurring revenue at the end of each month, and how both changed.
+
+    A user's current payment is the last one made by then; if it is uncancelled and
+    expires after the month, they are a member at its price for 30 days (0 for a plan of
+    no days).  New members never were one before, returning ones not in the month before.
+
+    Only the last payment of each user and month counts, and it is carried on until the
+    next one or its expiry, so a user has one row a month at most.
+    """
+    months = range(first_month // 100 * 12 + first_month % 100 - 1, last_month // 100 * 12 + last_month % 100)
+    order = F.struct("transaction_date", "membership_expire_date", "actual_amount_paid", "is_cancel", "payment_plan_days")
+    current = payments.groupBy("msno", _month_number(F.col("transaction_date")).alias("paid_in")).agg(F.max(order).alias("p"))
+    by_month = Window.partitionBy("msno").orderBy("paid_in")
+    until = F.least(F.lead("paid_in").over(by_month), _month_number(F.col("p.membership_expire_date")), F.lit(months.stop)) - 1
+    rate = F.coalesce(F.try_divide(30 * F.col("p.actual_amount_paid"), "p.payment_plan_days"), F.lit(0.0))
+    members = (current.withColumns({"until": until, "rate": rate})
+               .filter((F.col("p.is_cancel") == 0) & (F.col("until") >= F.col("paid_in")))
+               .select("msno", "rate", F.explode(F.sequence("paid_in", "until")).alias("month")))
+    by_user = Window.partitionBy("msno").orderBy("month")
+    rows = members.select("month", "rate", F.lag("month").over(by_user).alias("before"), F.lag("rate").over(by_user).alias("old"),
+                          F.lead("month").over(by_user).alias("after"))
+    stayed = F.coalesce(F.col("before") == F.col("month") - 1, F.lit(False))
+    new, returning = F.isnull("before"), F.col("before") < F.col("month") - 1
+    change = F.col("rate") - F.col("old")
+    there = rows.groupBy("month").agg(
+        F.count(F.lit(1)).alias("members"), F.sum("rate").alias("mrr"),
+        F.count_if(new).alias("new_members"), F.sum(F.when(new, F.col("rate"))).alias("new_mrr"),
+        F.count_if(returning).alias("returning_members"), F.sum(F.when(returning, F.col("rate"))).alias("returning_mrr"),
+        F.sum(F.when(stayed & (change > 0), change)).alias("expansion"),
+        F.sum(F.when(stayed & (change < 0), -change)).alias("contraction"))
+    lost = (rows.filter(F.coalesce(F.col("after") != F.col("month") + 1, F.lit(True))).groupBy((F.col("month") + 1).alias("month"))
+            .agg(F.count(F.lit(1)).alias("lost_members"), F.sum("rate").alias("lost_mrr")))
+    every = payments.sparkSession.range(months.start, months.stop).select(F.col("id").cast("int").alias("month"))
+    report = every.join(there, "month", "left").join(lost, "month", "left").fillna(0)
+    return report.withColumn("month", (F.floor(F.col("month") / 12) * 100 + F.col("month") % 12 + 1).cast("int"))
+
+
 # Result SQL (DuckDB), over the tables as views.
+MONTHLY_RECURRING_REVENUE_SQL = """
+WITH months AS (
+  SELECT row_number() OVER (ORDER BY d) AS i, (year(d) * 100 + month(d))::INT AS month, (year(d) * 10000 + month(d) * 100 + day(last_day(d)))::INT AS ends
+  FROM (SELECT UNNEST(generate_series(DATE '2015-01-01', DATE '2017-03-01', INTERVAL 1 MONTH))::DATE AS d)),
+current AS (
+  SELECT i, month, ends, msno, arg_max({'c': is_cancel, 'e': membership_expire_date, 'a': actual_amount_paid, 'd': payment_plan_days},
+         (transaction_date, membership_expire_date, actual_amount_paid, is_cancel, payment_plan_days)) AS p
+  FROM months JOIN payment_txns ON transaction_date <= ends GROUP BY ALL),
+m AS (SELECT i, month, msno, CASE WHEN p.d = 0 THEN 0 ELSE 30 * p.a / p.d END AS rate FROM current WHERE p.c = 0 AND p.e > ends),
+seen AS (SELECT *, (SELECT min(i) FROM m f WHERE f.msno = m.msno) AS first FROM m),
+gained AS (
+  SELECT a.month, count(*) AS members, sum(a.rate) AS mrr, count(*) FILTER (WHERE a.i = a.first) AS new_members,
+         sum(a.rate) FILTER (WHERE a.i = a.first) AS new_mrr, count(*) FILTER (WHERE b.msno IS NULL AND a.i > a.first) AS returning_members,
+         sum(a.rate) FILTER (WHERE b.msno IS NULL AND a.i > a.first) AS returning_mrr,
+         sum(a.rate - b.rate) FILTER (WHERE a.rate > b.rate) AS expansion, sum(b.rate - a.rate) FILTER (WHERE a.rate < b.rate) AS contraction
+  FROM seen a LEFT JOIN m b ON a.msno = b.msno AND b.i = a.i - 1 GROUP BY a.month),
+gone AS (
+  SELECT b.i + 1 AS i, count(*) AS lost_members, sum(b.rate) AS lost_mrr
+  FROM m b LEFT JOIN m a ON a.msno = b.msno AND a.i = b.i + 1 WHERE a.msno IS NULL GROUP BY b.i)
+SELECT month, COALESCE(members, 0), COALESCE(mrr, 0), COALESCE(new_members, 0), COALESCE(new_mrr, 0), COALESCE(returning_members, 0),
+       COALESCE(returning_mrr, 0), COALESCE(expansion, 0), COALESCE(contraction, 0), COALESCE(lost_members, 0), COALESCE(lost_mrr, 0)
+FROM months LEFT JOIN gained USING (month) LEFT JOIN gone USING (i)
+"""
+
 MEMBERSHIP_SPELLS_SQL = """
 WITH rows AS (
   SELECT DISTINCT *, TRY_STRPTIME(transaction_date::VARCHAR, '%Y%m%d')::DATE AS paid_on,

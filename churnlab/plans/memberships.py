@@ -25,3 +25,9 @@ def rolling_churn_panel(spark: SparkSession, tables_dir: str, months: tuple[int,
     """Every labelled user of many target months, with what was known before each."""
     t = Tables(spark, tables_dir)
     return MS.rolling_churn_panel(t.payments, t.logs, t.members, months)
+
+
+def monthly_recurring_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Members and recurring revenue month by month, split into new, returning, changed and
+    lost."""
+    return MS.monthly_recurring_revenue(Tables(spark, tables_dir).payments)

@@ -36,3 +36,21 @@ def test_holdout_tables_follow_their_users(spark, small_dir, tmp_out):
     logs = spark.read.parquet(os.path.join(tmp_out, "user_logs"))
     assert logs.groupBy("msno").agg({"split": "count"}).count() == \
         logs.select("msno", "split").distinct().count()
+
+
+def test_reconciliation_agrees_with_the_merge(spark, small_dir):
+    """Each count follows from plain sets of rows, and what only the feed has is what a
+    merge adds."""
+    got = {(r.feed, r.day): tuple(r)[2:] for r in feed.release_reconciliation(spark, small_dir).collect()}
+    for name, table, day_at, rows, merged in (
+            ("transactions", "payment_txns", 6, feed.feed_transaction_ingest, feed.release_transaction_merge),
+            ("user_logs", "user_logs", 1, feed.feed_log_ingest, feed.release_log_merge)):
+        held = spark.read.parquet(os.path.join(small_dir, f"{table}.parquet"))
+        delivered = {tuple(r)[:9] for r in rows(spark, small_dir).select(*held.columns).collect()}
+        days = [r[day_at] for r in delivered]
+        there = {tuple(r) for r in held.collect() if min(days) <= r[day_at] <= max(days)}
+        for day in {r[day_at] for r in there | delivered}:
+            a, b = ({r for r in side if r[day_at] == day} for side in (there, delivered))
+            assert got.pop((name, day)) == (len(a), len(b), len(a & b), len(a - b), len(b - a), len({r[0] for r in a ^ b}))
+        assert merged(spark, small_dir).count() - held.count() == len(delivered - there)
+    assert not got

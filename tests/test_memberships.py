@@ -82,9 +82,24 @@ def test_later_rows_change_labels_only(spark, payments):
     assert (before.pop("is_churn"), after.pop("is_churn")) == (1, 0) and before == after
 
 
+def test_revenue_by_hand(spark):
+    payments = [payment("a", 20150110, 20150209, 100.0), payment("a", 20150210, 20150311, 150.0),  # dearer, then gone in March
+                payment("a", 20150405, 20150505, 90.0),  # and back
+                payment("b", 20150201, 20150601, 60.0), payment("b", 20150401, 20150401, 60.0, cancel=1),
+                payment("b", 20150201, 20150601, 60.0)]  # a repeated row
+    rows = MS.monthly_recurring_revenue(spark.createDataFrame(payments, schemas.PAYMENT_TXNS), 201501, 201505).orderBy("month").collect()
+    assert [tuple(r) for r in rows] == [
+        (201501, 1, 100.0, 1, 100.0, 0, 0.0, 0.0, 0.0, 0, 0.0),
+        (201502, 2, 210.0, 1, 60.0, 0, 0.0, 50.0, 0.0, 0, 0.0),
+        (201503, 1, 60.0, 0, 0.0, 0, 0.0, 0.0, 0.0, 1, 150.0),
+        (201504, 1, 90.0, 0, 0.0, 1, 90.0, 0.0, 0.0, 1, 60.0),
+        (201505, 0, 0.0, 0, 0.0, 0, 0.0, 0.0, 0.0, 1, 90.0)]
+
+
 @pytest.mark.parametrize("job,sql", [
     (jobs.membership_spells, MS.MEMBERSHIP_SPELLS_SQL), (jobs.membership_survival_curve, MS.MEMBERSHIP_SURVIVAL_CURVE_SQL),
-    (jobs.rolling_churn_panel, MS.ROLLING_CHURN_PANEL_SQL)], ids=["spells", "survival", "panel"])
+    (jobs.rolling_churn_panel, MS.ROLLING_CHURN_PANEL_SQL), (jobs.monthly_recurring_revenue, MS.MONTHLY_RECURRING_REVENUE_SQL)],
+    ids=["spells", "survival", "panel", "revenue"])
 def test_matches_result_sql(spark, small_dir, job, sql):
     difference = diff_rows(map(tuple, job(spark, small_dir).collect()), duck(small_dir).execute(sql).fetchall())
     assert difference is None, difference
