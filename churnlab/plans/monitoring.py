@@ -9,6 +9,7 @@ import time
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,13 +18,14 @@ from churnlab.functions.ranking import global_rank
 from churnlab.operators import models as MD
 from churnlab.operators.cohort import cohort_feature_rows, expiring_memberships, spread_method_flags
 from churnlab.operators.labels import LOG_CUTOFF
+from churnlab.operators.metrics import log_loss
 from churnlab.operators.sampling import DEFAULT_SEED
 from churnlab.operators.stats import input_drift
 from churnlab.plans.context import Tables
 from churnlab.plans.feed import release_log_merge, release_transaction_merge
 from churnlab.plans.memberships import rolling_churn_panel
 from churnlab.plans.models import DEFAULT_C, DEFAULT_TOL
-from churnlab.session import scratch_dir
+from churnlab.session import materialize, scratch_dir
 
 log = logging.getLogger(__name__)
 
@@ -102,6 +104,39 @@ def with_probability(model: PipelineModel | float, rows: DataFrame) -> DataFrame
     return MD.churn_probability(model.transform(MD.prepare_cohort(rows)))
 
 
+def fit_calibration(scored: DataFrame) -> IsotonicRegressionModel:
+    """The function that never falls as ``probability`` rises and comes nearest to
+    ``is_churn``, in a straight line between neighbouring probabilities."""
+    return IsotonicRegression(featuresCol="probability", labelCol="is_churn", predictionCol="calibrated").fit(scored)
+
+
+def calibrated_churn_scores(spark: SparkSession, tables_dir: str, c: float = DEFAULT_C, tol: float = DEFAULT_TOL,
+                            seed: int = DEFAULT_SEED, correction_dir: str | None = None) -> DataFrame:
+    """Churn probabilities of validation and test users, as the model gives them and
+    corrected.
+
+    Training on rebalanced classes makes churn look more likely than it is.  The correction
+    is fitted on the validation users, saved for use with the model, and judged by the log
+    loss on the test users.  Without validation users ``calibrated`` is null.
+    """
+    t = Tables(spark, tables_dir)
+    rows = materialize(spread_method_flags(cohort_feature_rows(t.members, t.payments, t.logs, seed=seed)))
+    model = fit_or_constant(rows.filter(F.col("split") == "train"), c, tol, seed)
+    scored = materialize(with_probability(model, rows.filter(F.col("split") != "train")).select(
+        "msno", "split", "is_churn", F.col("p1").alias("probability")))
+    known = scored.filter(F.col("split") == "val")
+    if known.isEmpty():
+        return scored.withColumn("calibrated", F.lit(None).cast("double"))
+    correction = fit_calibration(known)
+    path = correction_dir or scratch_dir(spark, "calibration")
+    correction.write().save(path)
+    corrected = correction.transform(scored)
+    test = corrected.filter(F.col("split") == "test")
+    before, after = (log_loss(test, prob=name).first().log_loss for name in ("probability", "calibrated"))
+    log.warning("log loss on test users: %s before and %s after the correction saved to %s", before, after, path)
+    return corrected
+
+
 def expiring_member_risk_list(spark: SparkSession, tables_dir: str, month: int = 201704, trained_on: int = 201702,
                               seed: int = DEFAULT_SEED) -> DataFrame:
     """Members whose membership runs out in ``month``, ranked by the revenue that their

@@ -90,3 +90,21 @@ def test_logs_only_selection_chooses_one(spark, mid_dir):
     best, = [r for r in rows if r.chosen]
     assert len(rows) == 10 and best.test_f1 is not None and all(r.test_f1 is None for r in rows if not r.chosen)
     assert best == min(rows, key=lambda r: (-r.val_f1, r.c, r.penalty != "l2"))
+
+
+def test_calibration_by_hand(spark):
+    """0.2 and 0.3 are out of order, so they share one value; between neighbours the curve is
+    straight, and beyond the ends flat."""
+    known = spark.createDataFrame([(0.1, 0), (0.2, 1), (0.3, 0), (0.5, 1), (0.5, 0), (0.9, 1)], "probability double, is_churn int")
+    asked = spark.createDataFrame([(p,) for p in (0.0, 0.1, 0.15, 0.25, 0.5, 0.7, 0.99)], "probability double")
+    got = monitoring.fit_calibration(known).transform(asked).orderBy("probability").collect()
+    assert [r.calibrated for r in got] == pytest.approx([0.0, 0.0, 0.25, 0.5, 0.5, 0.75, 1.0])
+
+
+def test_calibrated_scores(spark, mid_dir):
+    rows = monitoring.calibrated_churn_scores(spark, mid_dir).collect()
+    val = [r for r in rows if r.split == "val"]
+    assert {r.split for r in rows} == {"val", "test"}
+    assert sum(r.calibrated for r in val) == pytest.approx(sum(r.is_churn for r in val))
+    order = [r.calibrated for r in sorted(rows, key=lambda r: r.probability)]
+    assert all(0 <= a <= b + 1e-12 <= 1 + 1e-9 for a, b in zip(order, order[1:]))
