@@ -20,6 +20,11 @@ def date_to_ymd(col: Column) -> Column:
     return (F.year(col) * 10000 + F.month(col) * 100 + F.dayofmonth(col)).cast("int")
 
 
+def utc_day(time: Column) -> Column:
+    """The UTC day of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(time) / 86400).cast("int"))
+
+
 def py_date(ymd: int) -> _dt.date:
     """``yyyyMMdd`` integer to a Python date (parameters, not data)."""
     return _dt.date(ymd // 10000, (ymd // 100) % 100, ymd % 100)

@@ -20,7 +20,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (
     LogisticRegression, MultilayerPerceptronClassifier, RandomForestClassifier,
 )
-from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.feature import ElementwiseProduct, OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
@@ -157,6 +157,34 @@ def fit_cohort_model(train: DataFrame, c: float, tol: float, seed: int) -> Pipel
     return cohort_pipeline(c, n, tol).fit(balanced)
 
 
+def score_reasons(model: PipelineModel, rows: DataFrame) -> DataFrame:
+    """Why the cohort model gives each user their churn score: one row per user and model
+    input, with what the input adds to the score's log-odds, compared with its mean over
+    all ``rows``.
+
+    ``value`` is the input as it is in ``rows``.  All levels of an encoded input count
+    together.  ``rank`` puts the inputs that raise a user's score most first.
+    """
+    classifier, names = model.stages[-1], COHORT_SCALED + COHORT_PASSTHROUGH
+    n_levels = classifier.numFeatures - len(names)
+    inputs = F.array(*[F.col(c).cast("double") for c in COHORT_FEATURES])
+    encoded = model.transform(prepare_cohort(rows.withColumn("inputs", inputs)))
+    weighted = ElementwiseProduct(scalingVec=classifier.coefficients, inputCol="features", outputCol="weighted").transform(encoded)
+    slots = weighted.select("msno", "inputs", vector_to_array("rawPrediction")[1].alias("log_odds"),
+                            vector_to_array("weighted").alias("slots"))
+    levels = F.aggregate(F.slice("slots", 1, n_levels), F.lit(0.0), lambda total, x: total + x)
+    added = [levels if c in COHORT_CATEGORICAL else F.col("slots")[n_levels + names.index(c)] for c in COHORT_FEATURES]
+    users = materialize(slots.select("msno", "inputs", "log_odds", F.array(*added).alias("added")))
+    means = users.agg(*[F.avg(F.col("added")[i]) for i in range(len(added))]).first()
+    reasons = F.array(*[
+        F.struct((F.col("added")[i] - F.lit(means[i])).alias("contribution"), F.lit(-i).alias("order"),
+                 F.lit(c).alias("feature"), F.col("inputs")[i].alias("value"))
+        for i, c in enumerate(COHORT_FEATURES)])
+    ranked = users.select("msno", "log_odds", F.posexplode(F.sort_array(reasons, asc=False)).alias("place", "reason"))
+    return ranked.select("msno", "reason.feature", "reason.value", "log_odds", "reason.contribution",
+                         (F.col("place") + 1).alias("rank"))
+
+
 def cohort_encoder() -> Pipeline:
     return Pipeline(stages=encoder_stages(COHORT_CATEGORICAL, COHORT_SCALED, COHORT_PASSTHROUGH))
 

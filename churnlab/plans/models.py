@@ -10,6 +10,8 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from churnlab.functions.draws import uniform
+from churnlab.functions.ranking import exact_rank
 from churnlab.operators import models as MD
 from churnlab.operators.cohort import cohort_feature_rows, spread_method_flags
 from churnlab.operators.encoding import encoded_member_features
@@ -121,6 +123,35 @@ def logistic_hyperparameter_search(spark: SparkSession, tables_dir: str, trials:
                                  "trial int, c double, tol double, mean_f1 double, best boolean")
 
 
+def training_scaling_curve(spark: SparkSession, tables_dir: str, percentages: tuple[int, ...] = (10, 25, 50, 100),
+                           c: float = DEFAULT_C, tol: float = DEFAULT_TOL, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Training time and test scores of the cohort model by the share of training users
+    that it learns from, to show how the training job scales.
+
+    Users are drawn by a seeded order, so each smaller set lies within the next larger
+    one.  The fits run one after the other, as they would compete for the cluster and
+    spoil the times.  Scores are null if the drawn users hold a single class.
+    """
+    t = Tables(spark, tables_dir)
+    rows = materialize(spread_method_flags(cohort_feature_rows(t.members, t.payments, t.logs, seed=seed)))
+    # The split and the resampling use the draws of the seed and the one after it.
+    train = materialize(exact_rank(rows.filter("split = 'train'"), uniform(F.col("msno"), seed + 2), "msno", rank_col="place"))
+    test = MD.right_sized(MD.prepare_cohort(rows.filter("split = 'test'")))
+    n_train, n_test = train.count(), test.count()
+
+    def measure(percentage: int) -> tuple:
+        drawn = train.filter(F.col("place") <= -(-n_train * percentage // 100)).drop("place")
+        users, churned = drawn.agg(F.count(F.lit(1)), F.count_if(F.col("is_churn") == 1)).first()
+        with MD.timed(f"training on {percentage}% of the users") as timer:
+            model = MD.fit_cohort_model(MD.right_sized(MD.prepare_cohort(drawn)), c, tol, seed) if 0 < churned < users else None
+        found = MD.f1_of(MD.churn_probability(model.transform(test))) if model else {}
+        return percentage, users, churned, timer.elapsed, n_test, found.get("precision"), found.get("recall"), found.get("f1")
+
+    return spark.createDataFrame([measure(percentage) for percentage in percentages],
+                                 "percentage int, train_users bigint, train_churned bigint, train_seconds double, "
+                                 "test_users bigint, precision double, recall double, f1 double")
+
+
 # --------------------------------------------------------------- merged table
 
 def merged_split(spark: SparkSession, tables_dir: str, seed: int = DEFAULT_SEED) -> tuple:

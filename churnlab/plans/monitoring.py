@@ -1,5 +1,5 @@
-"""Jobs that keep a churn model useful: backtests, input drift, the monthly refresh and
-the list of members at risk."""
+"""Jobs that keep a churn model useful: backtests, input drift, the monthly refresh, and
+the members at risk with the reasons for their scores."""
 
 from __future__ import annotations
 
@@ -137,6 +137,15 @@ def calibrated_churn_scores(spark: SparkSession, tables_dir: str, c: float = DEF
     return corrected
 
 
+def model_and_expiring_members(spark: SparkSession, tables_dir: str, month: int, trained_on: int,
+                               seed: int) -> tuple[PipelineModel | float, DataFrame]:
+    """The model that learned from the cohort of ``trained_on``, and the members whose
+    membership runs out in ``month`` with their inputs as known before it begins."""
+    t = Tables(spark, tables_dir)
+    model = fit_or_constant(settled_cohort(t.members, t.payments, t.logs, trained_on), DEFAULT_C, DEFAULT_TOL, seed)
+    return model, spread_method_flags(expiring_memberships(t.members, t.payments, t.logs, month))
+
+
 def expiring_member_risk_list(spark: SparkSession, tables_dir: str, month: int = 201704, trained_on: int = 201702,
                               seed: int = DEFAULT_SEED) -> DataFrame:
     """Members whose membership runs out in ``month``, ranked by the revenue that their
@@ -146,9 +155,8 @@ def expiring_member_risk_list(spark: SparkSession, tables_dir: str, month: int =
     known before ``month`` begins.  Members without a member row or any listening have no
     probability and come last.
     """
-    t = Tables(spark, tables_dir)
-    model = fit_or_constant(settled_cohort(t.members, t.payments, t.logs, trained_on), DEFAULT_C, DEFAULT_TOL, seed)
-    scored = with_probability(model, spread_method_flags(expiring_memberships(t.members, t.payments, t.logs, month)))
+    model, members = model_and_expiring_members(spark, tables_dir, month, trained_on, seed)
+    scored = with_probability(model, members)
     probability = F.when(F.col("n_logs").isNotNull(), F.col("p1"))
     rows = scored.select("msno", "membership_expire_date", "last_paid", probability.alias("probability"),
                          (probability * F.col("last_paid")).alias("expected_loss"))
@@ -156,6 +164,20 @@ def expiring_member_risk_list(spark: SparkSession, tables_dir: str, month: int =
     return ranked.withColumn("rank", F.col("rank").cast("int"))
 
 
+def churn_score_reasons(spark: SparkSession, tables_dir: str, month: int = 201704, trained_on: int = 201702,
+                        seed: int = DEFAULT_SEED) -> DataFrame:
+    """How far each model input raises or lowers the score of each member in
+    :func:`expiring_member_risk_list`, so that an offer can address the cause.
+
+    Members without a probability are left out, and there are no rows at all if the
+    training cohort holds a single class.
+    """
+    model, members = model_and_expiring_members(spark, tables_dir, month, trained_on, seed)
+    if isinstance(model, float):
+        return spark.createDataFrame([], "msno string, feature string, value double, log_odds double, contribution double, rank int")
+    return MD.score_reasons(model, members.filter("n_logs is not null"))
+
+
 def refresh_release(spark: SparkSession, tables_dir: str, out_dir: str, train_month: int = 201701, score_month: int = 201703,
                     log_cutoff: int = LOG_CUTOFF, c: float = DEFAULT_C, tol: float = DEFAULT_TOL,
                     seed: int = DEFAULT_SEED, run_stamp: str | None = None) -> str:

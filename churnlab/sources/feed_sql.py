@@ -82,3 +82,18 @@ SELECT msno, count(*) AS user_log_entries,
        {', '.join(f'sum({m})::BIGINT AS sum_{m}' for m in ['num_25', 'num_50', 'num_75', 'num_985', 'num_100', 'num_unq'])}
 FROM a GROUP BY msno
 """
+
+REQUEST_OUTCOMES_SQL = f"""
+WITH pay AS ({FEED_TRANSACTION_INGEST_SQL}),
+req AS (SELECT request_id, arg_min(msno, received_at) AS msno, arg_min(sent_at, received_at) AS sent_at
+        FROM score_requests GROUP BY request_id),
+win AS (SELECT *, CAST(strftime(sent_at, '%Y%m%d') AS INTEGER) AS opens,
+               CAST(strftime(sent_at + INTERVAL 29 DAY, '%Y%m%d') AS INTEGER) AS closes FROM req),
+out AS (SELECT request_id, win.msno, sent_at, closes, min(transaction_date) AS renewed_on
+        FROM win LEFT JOIN pay ON pay.msno = win.msno AND is_cancel = 0 AND transaction_date BETWEEN opens AND closes
+        GROUP BY ALL)
+SELECT request_id, msno, sent_at, renewed_on,
+       CASE WHEN renewed_on IS NOT NULL THEN 1
+            WHEN (SELECT max(transaction_date) FROM pay) >= closes THEN 0 END AS renewed
+FROM out
+"""
