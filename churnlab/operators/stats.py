@@ -383,15 +383,15 @@ def correlated_feature_pairs(df: DataFrame, threshold: float = 0.8,
 def daily_volume_seasonality(members: DataFrame, payments: DataFrame, logs: DataFrame) -> DataFrame:
     """Rows per day, weekday and month for registrations, payments, expiries
     and listening.  Month counts use only whole calendar years inside each
-    series' span.  Everything after the first aggregate works on day counts,
-    whose size is bounded by the calendar."""
-    series = [("registrations", members, "registration_init_time"),
-              ("payments", payments, "transaction_date"),
-              ("expiries", payments, "membership_expire_date"),
-              ("logs", logs, "date")]
-    days = _union([df.groupBy(ymd_to_date(F.col(c)).alias("d"))
-                   .agg(F.count(F.lit(1)).alias("n")).withColumn("series", F.lit(name))
-                   for name, df, c in series]).filter(F.col("d").isNotNull())
+    series' span.  Each table is read once; everything after that works on saved day
+    counts, whose size is bounded by the calendar."""
+    series = [(members, {"registrations": "registration_init_time"}),
+              (payments, {"payments": "transaction_date", "expiries": "membership_expire_date"}),
+              (logs, {"logs": "date"})]
+    days = materialize(_union([
+        df.select(F.explode(F.array(*[F.struct(F.lit(name).alias("series"), F.col(c).alias("d")) for name, c in dates.items()])).alias("x"))
+        .groupBy("x.series", ymd_to_date(F.col("x.d")).alias("d")).agg(F.count(F.lit(1)).alias("n"))
+        for df, dates in series]).filter(F.col("d").isNotNull()))
     day = days.select("series", F.lit("day").alias("period_type"),
                       F.date_format("d", "yyyy-MM-dd").alias("period"), "n")
     weekday = (days.groupBy("series", F.date_format("d", "E").alias("period"))
