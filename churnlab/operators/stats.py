@@ -11,14 +11,14 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from churnlab.functions.binomial import clopper_pearson_pct, normal_cdf
 from churnlab.functions.dates import ymd_to_date
 from churnlab.functions.quantiles import (
-    QUARTILES, box_stats, exact_quantiles, quantiles_from_counts,
+    QUARTILES, box_stats, counted, exact_quantiles, quantiles_from_counts,
 )
 from churnlab.operators.features import clean_gender, member_features, one_member_row, transaction_features
 from churnlab.functions.ranking import running_totals
@@ -186,15 +186,18 @@ def user_behaviour_by_class(labels: DataFrame, logs: DataFrame, payments: DataFr
     # Aggregate first and join labelled keys after, so partial aggregates
     # (not raw log rows) are what the shuffle moves.
     labelled = labels.select("msno").distinct()
-    means = (logs.groupBy("msno").agg(F.count(F.lit(1)).alias("log_rows"),
-                                      F.avg("num_unq").alias("mean_num_unq"),
-                                      F.avg("total_secs").alias("mean_total_secs"))
-             .join(labelled, "msno"))
-    # Both medians come from one pass over the logs.
+    # Counts, means and medians come from value counts, saved after one pass over the logs.
     measured = logs.select("msno", F.explode(F.create_map(
         F.lit("num_unq"), F.col("num_unq").cast("double"), F.lit("total_secs"), F.col("total_secs"))).alias("measure", "value"))
-    medians = exact_quantiles(measured, ["msno", "measure"], "value", {"median": 0.5}, keys=labelled).groupBy("msno").agg(*[
-        F.max(F.when(F.col("measure") == m, F.col("median"))).alias(f"median_{m}") for m in ("num_unq", "total_secs")])
+    counts = materialize(counted(measured, ["msno", "measure"], "value").join(labelled, "msno"))
+
+    def of(measure: str, value: Column) -> Column:
+        return F.when(F.col("measure") == measure, value)
+    n, known = F.col("_cnt"), F.when(F.col("value").isNotNull(), F.col("_cnt"))
+    means = counts.groupBy("msno").agg(F.sum(of("num_unq", n)).alias("log_rows"), *[
+        (F.sum(of(m, F.col("value") * n)) / F.sum(of(m, known))).alias(f"mean_{m}") for m in ("num_unq", "total_secs")])
+    medians = quantiles_from_counts(counts.filter("value is not null"), ["msno", "measure"], "value", {"median": 0.5}).groupBy("msno").agg(*[
+        F.max(of(m, F.col("median"))).alias(f"median_{m}") for m in ("num_unq", "total_secs")])
     pay = (payments.groupBy("msno")
            .agg(F.sum("actual_amount_paid").alias("total_paid"),
                 F.avg("payment_plan_days").alias("mean_plan_days")).join(labelled, "msno"))
