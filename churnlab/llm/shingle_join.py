@@ -22,7 +22,7 @@ import xxhash
 import zstandard
 from pyspark.sql import Column, DataFrame, functions as F
 
-from churnlab.llm.common import document_key, materialize, whole_text
+from churnlab.llm.common import document_key, materialize, packed_text, whole_text
 from churnlab.llm.components import connected_components
 
 SHINGLE_WORDS = 5
@@ -390,15 +390,9 @@ def similarity_groups(docs: DataFrame, id_column: str = "doc_id", text_column: s
     chosen = materialize(named.groupBy("name").agg(F.min("doc").alias("doc"), F.min("size").alias("size"))
                          .join(around.groupBy("name").agg(F.collect_set("leader").alias("leaders")), "name"))
 
-    @F.pandas_udf("binary")
-    def pack(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        compress = zstandard.ZstdCompressor().compress
-        for batch in batches:
-            yield batch.map(lambda text: compress(text.encode()))
-
     def with_leaders(chosen: DataFrame) -> DataFrame:
         # A packed text takes about a third of the room of its set.
-        packed = _marked(texts, chosen).select("doc", pack("text").alias("packed"))
+        packed = _marked(texts, chosen).select("doc", packed_text("text").alias("packed"))
         return packed.join(chosen, "doc").select("name", "size", "packed", F.explode("leaders").alias("leader"))
 
     many = materialize(chosen.select("size", F.explode("leaders").alias("leader")).groupBy("leader")

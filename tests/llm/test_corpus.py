@@ -6,6 +6,7 @@ All texts are made up for the tests, personal data included.
 import os
 import random
 import time
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -95,6 +96,21 @@ def test_a_shared_phrase_removes_nothing_around_it(spark):
     assert {r.doc_id: (r.n_removed, bytes(r.kept).decode()) for r in rows} == {i: (0, text) for i, text in texts.items()}
 
 
+def test_naming_texts_takes_little_room_in_many_ranges(spark, tmp_path, monkeypatch):
+    """With more ranges of minima each text is named in more of them."""
+    draw = random.Random(8)
+    texts = pd.DataFrame({"id": range(10**12, 10**12 + 9000, 9), "text": [" ".join(draw.choices(WORDS, k=150)) for _ in range(1000)], "text_hash": 0})
+    rows = pd.concat(substring_dedup._index(200)(iter([texts])))
+    named = sum(len(planes) for planes in rows["docs"]) // 4
+    assert len(zlib.compress(b"".join(rows["ids"]) + b"".join(rows["hashes"]), 1)) < named
+    # Unique identifiers need no hashes beside them.
+    monkeypatch.setattr(substring_dedup, "scratch_dir", lambda *_: str(tmp_path / "blocks"))
+    copies = pd.concat([texts[:5], texts[:5].assign(id=range(5))])[["id", "text"]]
+    found = substring_dedup.remove_repeated_strings(spark.createDataFrame(copies), "id")
+    assert {r.id: len(r.kept) > 0 for r in found.collect()} == {i: i < 5 for i in copies["id"]}
+    assert {r.text_hash for r in spark.read.parquet(str(tmp_path / "blocks")).collect()} == {0}
+
+
 def test_shingles_with_half_a_key_in_common_all_count():
     """Two sets share three shingles, two of which have the same half of their key; one
     set is listed by a second batch again."""
