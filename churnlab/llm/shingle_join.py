@@ -105,6 +105,25 @@ def _survey(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                             "name": found[starts[common]].view("i8"), "n": counts[common]})
 
 
+def _most_common(counted: DataFrame, most: int) -> np.ndarray:
+    """About ``most`` of the shingles (``name``) with the highest counts (``n``), sorted.
+    Of those with the lowest count that still has room, a hash chooses.  The driver gets
+    them packed, and never sorts or unpacks rows of its own."""
+    counted, chosen = materialize(counted), F.lit(True)
+    for n, shingles in sorted(map(tuple, counted.groupBy("n").count().collect()), reverse=True):
+        if shingles > most:
+            chosen = (F.col("n") > n) | ((F.col("n") == n) & (F.pmod(F.xxhash64("name"), F.lit(shingles)) < most))
+            break
+        most -= shingles
+
+    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield pd.DataFrame({"names": [batch["name"].to_numpy("i8").tobytes()]})
+
+    packed = counted.filter(chosen).select("name").mapInPandas(pack, "names binary").collect()
+    return np.sort(np.frombuffer(b"".join(row.names for row in packed), "u8"))
+
+
 def _first_shingles(shingles: np.ndarray, common: np.ndarray) -> np.ndarray:
     """Those shingles of a set of which any linked set has one."""
     size = len(shingles)
@@ -298,12 +317,12 @@ def _links_between_parts(sets: DataFrame, links: DataFrame) -> DataFrame:
             # Distances obey the triangle inequality: without another component at a
             # similar distance from a common set, a set has no link left to find.
             reach = DISTANCE_STEPS * (100 - LEAST_SIMILARITY) // 100 + 1
-            placed = state.join(steps, ["leader", "name"])
+            placed = state.join(steps.hint("merge"), ["leader", "name"])
             others = (placed.groupBy("leader", "step").agg(F.min("root").alias("low"), F.max("root").alias("high"))
                       .select("leader", F.explode(F.sequence(F.col("step") - reach, F.col("step") + reach)).alias("step"), "low", "high")
                       .groupBy("leader", "step").agg(F.min("low").alias("low"), F.max("high").alias("high")).filter("low != high"))
             waiting = materialize(placed.join(largest, "leader").filter("root != largest.root").join(others, ["leader", "step"])
-                                  .join(compared, ["leader", "name"], "left_anti").select("leader", "name", "root"))
+                                  .join(compared.hint("merge"), ["leader", "name"], "left_anti").select("leader", "name", "root"))
             if waiting.isEmpty():
                 return found
             counts = waiting.groupBy("leader", "root").agg(F.count("*").alias("n"), F.min("name").alias("first"))
@@ -312,8 +331,9 @@ def _links_between_parts(sets: DataFrame, links: DataFrame) -> DataFrame:
                                  .select("leader", "name"))
             compared = materialize(compared.unionByName(chosen))
             most *= 16
-        rows = sets.join(state, ["leader", "name"])
-        own = rows.join(chosen, ["leader", "name"], "left_semi")
+        # Broadcasts of each round would pile up in the driver's memory.
+        rows = sets.join(state.hint("merge"), ["leader", "name"])
+        own = rows.join(chosen.hint("merge"), ["leader", "name"], "left_semi")
         shares = own.groupBy("leader").agg(F.ceil(F.sum("size") / PART_SHINGLES).alias("shares"))
         columns = ["leader", "part", "share", "name", "root", "packed"]
         sent = (own.join(shares, "leader").withColumn("share", F.pmod(F.xxhash64("name", F.lit(1)), "shares"))
@@ -349,8 +369,8 @@ def similarity_groups(docs: DataFrame, id_column: str = "doc_id", text_column: s
         .mapInPandas(_survey, "doc string, size long, name long, n long"))
     named = survey.filter("size is not null").select(
         F.from_json("doc", f"id {id_type}, text_hash long").alias("doc"), "size", "name")
-    common = survey.filter("size is null").groupBy("name").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "name").limit(COMMON_SHINGLES)
-    shared = spark.sparkContext.broadcast(np.sort(common.select("name").toPandas()["name"].to_numpy("i8").view("u8")))
+    shared = spark.sparkContext.broadcast(_most_common(
+        survey.filter("size is null").groupBy("name").agg(F.sum("n").alias("n")), COMMON_SHINGLES))
     ranges = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
 
     def index(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -122,6 +122,16 @@ def test_shingles_with_half_a_key_in_common_all_count():
     assert found[["leader", "name", "times"]].values.tolist() == [[1, 2, 3]]
 
 
+def test_most_common_shingles_are_chosen_by_count(spark):
+    """Names are counted 1, 2 or 3 times, 1,000 each; negative ones sort last, as they are unsigned."""
+    counted = spark.range(-1500, 1500).select(F.col("id").alias("name"), (F.pmod("id", F.lit(3)) + 1).alias("n"))
+    found = shingle_join._most_common(counted, 1500)
+    times = (found.view("i8") % 3 + 1).tolist()
+    assert times.count(3) == 1000 and 400 < times.count(2) < 600 and times.count(1) == 0
+    assert (found[1:] > found[:-1]).all() and len(shingle_join._most_common(counted, 3000)) == 3000
+    assert len(shingle_join._most_common(counted.limit(0), 10)) == 0
+
+
 def test_marks_keep_every_chosen_text(spark):
     texts = spark.range(3000).select(F.struct("id").alias("doc"))
     chosen = texts.filter("doc.id % 3 = 0")
