@@ -1,7 +1,7 @@
 """What the model jobs report and save agrees with the rows and with each other."""
 
 import pytest
-from pyspark.ml import PipelineModel
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import functions as F
 
 from churnlab.operators import models as MD
@@ -100,6 +100,27 @@ def test_forest_search_saves_its_best_trial(spark, mid_dir, tmp_out, monkeypatch
     assert PipelineModel.load(f"{tmp_out}/forest").stages[-1].getNumTrees == best.num_trees
 
 
+def test_forest_of_copies_is_scored_by_one_tree(merged):
+    rows, categorical, numeric = merged
+    data = Pipeline(stages=MD.encoder_stages(categorical, numeric, [], scale=False)).fit(rows).transform(rows)
+    trial = {"num_trees": 4, "max_depth": 6, "min_per_leaf": 1, "features_per_split": "all", "bootstrap": False}
+    whole, one = (MD.forest(params, 3).fit(data) for params in (trial, MD.without_copies(trial)))
+    assert whole.getNumTrees == 4 and one.getNumTrees == 1
+    assert {tree.toDebugString.split("\n", 1)[1] for tree in whole.trees} == {one.trees[0].toDebugString.split("\n", 1)[1]}
+    predicted = [{r.msno: r.prediction for r in model.transform(data).collect()} for model in (whole, one)]
+    assert predicted[0] == predicted[1]
+    for other in ({"bootstrap": True}, {"features_per_split": "sqrt"}):
+        assert MD.without_copies(trial | other) == trial | other
+
+
+def test_rows_of_a_lone_forest_are_spread(spark):
+    rows = spark.range(3_000).select(F.col("id").cast("string").alias("msno"), "id").coalesce(1)
+    spread = MD.spread_for_forest(rows)
+    assert spread.rdd.getNumPartitions() == 3
+    assert sorted(spread.collect()) == sorted(rows.collect())
+    assert MD.spread_for_forest(rows.limit(500)).rdd.getNumPartitions() == 1
+
+
 def test_sequence_classifier_scores_the_test_users(spark, mid_dir, tmp_out):
     scored = {r.msno: r for r in models.sequence_churn_classifier(spark, mid_dir, model_dir=f"{tmp_out}/network").collect()}
     inputs = models.SEQUENCE_INPUTS["weekly_all"]
