@@ -122,6 +122,13 @@ def test_sequence_shapes(spark):
     assert len(months) == 13 and all(len(m) == 4 for m in months)
 
 
+def test_periods_are_gathered_once_per_user(spark):
+    """Each evaluation of the entries draws anew, so equal values mean a single one."""
+    entries = F.flatten(F.transform(F.array(F.rand(1)), lambda r: F.array(*[F.struct(F.lit(i), F.array(r)) for i in (0, 2)])))
+    first, gap, last = spark.range(1).select(SQ._dense(entries, 3, 1).alias("days")).first().days
+    assert first == last and first != gap == [0.0]
+
+
 def test_clopper_pearson_known_values():
     lo, up = clopper_pearson(np.array([3, 1, 0]), np.array([6, 10, 10]))
     assert np.allclose(lo, [0.118117, 0.002529, 0.0], atol=1e-6)
