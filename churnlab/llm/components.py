@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from churnlab.llm.common import materialize
 
@@ -11,19 +11,21 @@ def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``root`` (the smallest node that links reach) for every node in
     ``links``, whose columns ``a`` and ``b`` are of one type without nulls.
 
-    Each round gives every node the smallest root among its neighbours' and then
-    follows that root's own root, so long chains shrink by more than half.  Every
-    round is written to the shared checkpoint folder.  The rounds' joins are all shuffled:
-    broadcasts, even of small tables, would pile up in the driver's memory.  No links give
-    no rows.
+    Each round links the larger neighbours of every node to its smallest neighbour, and
+    then its smaller ones too, until every node is linked with its root alone.  Long
+    chains shrink by half.  Every round is written to the shared checkpoint folder.
+    A round has two shuffles and no join: each stage takes some megabytes of the driver's
+    memory for a moment, and many short ones in a row would pile up.  No links give no rows.
     """
-    both = materialize(links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct())
-    roots = materialize(both.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.col("a")).alias("root")))
+    edges = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
     while True:
-        offered = both.join(roots.hint("merge"), F.col("b") == F.col("node")).groupBy(F.col("a").alias("node")).agg(F.min("root").alias("offer"))
-        lower = roots.join(offered.hint("merge"), "node").select("node", F.col("root").alias("old"), F.least("root", "offer").alias("root"))
-        above = roots.select(F.col("node").alias("root"), F.col("root").alias("above"))
-        following = materialize(lower.join(above.hint("merge"), "root").select("node", "old", F.least("root", "above").alias("root")))
-        roots = following.select("node", "root")
-        if following.filter("root < old").isEmpty():
-            return roots
+        ends = F.array(*(F.struct(F.col(node).alias("node"), F.col(other).alias("other")) for node, other in ("ab", "ba", "bb")))
+        seen = (edges.select(F.explode(ends).alias("end")).select("end.*").repartition("node").distinct()
+                .withColumn("least", F.min("other").over(Window.partitionBy("node"))))
+        larger = (seen.filter("other > node or (other = node and least = node)")
+                  .select(F.col("other").alias("a"), F.col("least").alias("b"), (F.col("least") < F.col("node")).alias("moved"))
+                  .withColumn("least", F.min("b").over(Window.partitionBy("a"))))
+        edges = materialize(larger.select(F.when(F.col("b") == F.col("least"), F.col("a")).otherwise(F.col("b")).alias("a"),
+                                          F.col("least").alias("b"), (F.col("moved") | (F.col("b") != F.col("least"))).alias("moved")))
+        if edges.filter("moved").isEmpty():
+            return edges.select(F.col("a").alias("node"), F.col("b").alias("root"))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from churnlab.llm import (
-    byte_bpe, exact_dedup, line_dedup, packing, personal_data, quality_classifier, repetition_rules, shingle_join,
+    byte_bpe, components, exact_dedup, line_dedup, packing, personal_data, quality_classifier, repetition_rules, shingle_join,
     substring_dedup, toxicity,
 )
 
@@ -347,3 +347,25 @@ def test_no_task_compares_all_sets_of_a_leader(spark, monkeypatch):
     found = by_id(shingle_join.near_duplicate_components(frame))
     assert {i: row.component_id for i, row in found.items()} == groups_by_comparing_all(texts)
     assert gathered.value == 0
+
+
+def test_components_take_few_jobs(spark):
+    """Stars that share leaves, a long chain in random order and a link of a node with itself.
+    Each job takes some of the driver's memory, so their number is bounded too."""
+    draw = random.Random(5)
+    nodes = draw.sample(range(-10**15, 10**15), 900)
+    links = [(draw.choice(nodes[:600]), nodes[i % 37]) for i in range(700)] + list(zip(nodes[600:], nodes[601:])) + [(7, 7)]
+    root = {node: node for link in links for node in link}
+    for a, b in links:
+        low, high = sorted((root[a], root[b]))
+        root = {node: low if old == high else old for node, old in root.items()}
+    context = spark.sparkContext
+    context.setJobGroup("components", "few jobs")
+    try:
+        found = components.connected_components(spark.createDataFrame(links, "a long, b long")).collect()
+        jobs = len(context.statusTracker().getJobIdsForGroup("components"))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+        context.setLocalProperty("spark.job.description", None)
+    assert sorted((row.node, row.root) for row in found) == sorted(root.items())
+    assert jobs <= 45
